@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from wagemill.functions.labels import company_region, normal_labels, remote_category
 from wagemill.functions.numbers import Fractions, convert, finite, parse_decimal
@@ -16,13 +16,17 @@ INPUT_PREFIX = "x_"
 MODEL_INPUTS = tuple(INPUT_PREFIX + name for name in MODEL_FEATURES)
 
 
+def filled_ratio(ratio: Column, source: DataType) -> Column:
+    """A remote ratio of type ``source`` as a double; 0 unless it is a finite number."""
+    number = parse_decimal(ratio) if source == TEXT else finite(ratio.cast(DOUBLE))
+    return F.coalesce(number, F.lit(0.0))
+
+
 def numeric_features(layout: StructType) -> dict[str, Column]:
-    """The year, null unless it is an integer, and the remote ratio, 0 unless it is a number."""
+    """The year, which is null unless it is an integer, and the filled remote ratio."""
     year = convert(F.col("work_year"), layout["work_year"].dataType, LONG, Fractions.REFUSE)
-    ratio = F.col("remote_ratio")
-    is_text = layout["remote_ratio"].dataType == TEXT
-    ratio = parse_decimal(ratio) if is_text else finite(ratio.cast(DOUBLE))
-    return {"work_year": year, "remote_ratio": F.coalesce(ratio, F.lit(0.0))}
+    ratio = filled_ratio(F.col("remote_ratio"), layout["remote_ratio"].dataType)
+    return {"work_year": year, "remote_ratio": ratio}
 
 
 def with_residence_iso3(rows: DataFrame, country_codes: DataFrame) -> DataFrame:

@@ -10,10 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from wagemill.errors import EmptyInputError, JobError
 from wagemill.functions.numbers import Fractions, convert
-from wagemill.schemas import SALARY_FIELDS, pick
-
-# Columns that say where a row came from and are no part of the record itself.
-BOOKKEEPING_COLUMNS = ("row_id", "record_id", "topic_partition", "msg_offset", "load_id")
+from wagemill.schemas import BOOKKEEPING_COLUMNS, SALARY_FIELDS, pick
 
 
 def is_missing(field: StructField) -> Column:

@@ -35,6 +35,7 @@ def run_day(
     prediction_log: DataFrame,
     work_folder: str,
     warehouse: Warehouse,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Run every stage in order and return the report of ``extract_and_load``.
 
@@ -46,7 +47,7 @@ def run_day(
     """
     receipt = f"{work_folder}/published/{checked_load_id(run_id)}"
     if not finished_datasets(spark, receipt):
-        publish_csv(spark, csv_location, topic)
+        publish_csv(spark, csv_location, topic, multi_line)
         write_dataset(small_table(spark, [(csv_location,)], schema(csv_location=TEXT)), receipt)
 
     quarantine = ParquetTable(spark, f"{work_folder}/rejected_messages", REJECTED_DELIVERY)

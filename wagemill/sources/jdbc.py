@@ -8,21 +8,27 @@ from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill.errors import JobError
 from wagemill.functions.numbers import finite
-from wagemill.schemas import DOUBLE
+from wagemill.schemas import BOOKKEEPING_COLUMNS, DOUBLE, LONG, schema
 from wagemill.session import materialize, runs_in_one_process, scratch_folder, small_table
 
 URL_SETTING = "spark.wagemill.jdbc.url"
 
-_ROWS_PER_ROUND_TRIP = "10000"
+_ROWS_PER_CALL = "10000"
 _BINS_PER_CONNECTION = 8
 
 
+class _Span(NamedTuple):
+    low: int
+    high: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class Database:
     """How to reach a database. ``properties`` hold the login and any further JDBC options."""
@@ -32,23 +38,59 @@ class Database:
     connections: int = 8
     identifier_quote: str = '"'
 
-    def read(
-        self, spark: SparkSession, table: str, predicates: list[str] | None = None
-    ) -> DataFrame:
-        """A table or parenthesised query, with one task per predicate."""
-        options = {"fetchsize": _ROWS_PER_ROUND_TRIP, **self.properties}
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+    def read(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
+        """A whole table; over several connections if an integer ``split_column`` is named."""
+        ranges = self._even_ranges(spark, table, split_column) if split_column else None
+        options = {"fetchsize": _ROWS_PER_CALL, **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write in batches. NaN and infinity become null, as not every database holds them."""
-        doubles = [column.name for column in rows.schema if column.dataType == DOUBLE]
+        """Write in batches, over no more than ``connections`` at a time."""
         options = {
-            "batchsize": _ROWS_PER_ROUND_TRIP,
+            "batchsize": _ROWS_PER_CALL,
             "numPartitions": str(self.connections),
             **self.properties,
         }
-        storable = rows.withColumns({name: finite(F.col(name)) for name in doubles})
-        storable.write.jdbc(self.url, table, mode, options)
+        _storable(rows).write.jdbc(self.url, table, mode, options)
+
+    def _even_ranges(self, spark: SparkSession, table: str, split_column: str) -> list[str] | None:
+        """Conditions that cover a table in parts of about equal row count.
+
+        Spark's own ranges are equally wide, so one large gap in the ids would leave nearly all
+        rows to a single connection. Here the database counts rows per bin, and overfull bins are
+        divided again.
+        """
+        column = f"{self.identifier_quote}{split_column}{self.identifier_quote}"
+
+        def count_per_bin(condition: str, bin_number: str) -> list[_Span]:
+            query = (
+                "(SELECT MIN(v) AS low_value, MAX(v) AS high_value, COUNT(*) AS row_total FROM"
+                f" (SELECT {column} AS v, {bin_number} AS b FROM {table} WHERE {condition}) binned"
+                " GROUP BY b) spans"
+            )
+            return sorted(_Span(*map(int, row)) for row in self.read(spark, query).collect())
+
+        spans = count_per_bin(f"{column} IS NOT NULL", "0")
+        share = sum(span.rows for span in spans) / self.connections
+        cuts, filled = [], 0
+        while spans:
+            low, high, rows = spans.pop(0)
+            if rows > share and low < high:
+                width = math.ceil((high - low) / (_BINS_PER_CONNECTION * self.connections))
+                inside = f"{column} BETWEEN {low} AND {high}"
+                spans[:0] = count_per_bin(inside, f"FLOOR({column} / {width})")
+            elif filled >= share:
+                cuts.append(low)
+                filled = rows
+            else:
+                filled += rows
+        if not cuts:
+            return None
+        return [
+            f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
+        ]
 
 
 def session_database(spark: SparkSession) -> Database:
@@ -66,21 +108,17 @@ def session_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{folder.path};create=true")
 
 
-class _Span(NamedTuple):
-    low: int
-    high: int
-    rows: int
-
-
 @dataclass(frozen=True)
 class JdbcTable:
     """An ``AppendTable`` in a database.
 
-    Every task commits by itself, so a failed append may leave some of its rows behind. If
-    ``layout`` has a bigint column ``load_id``, the retry adds only the rest; without one it
-    adds them all again. ``split_column`` is an integer column along which reads are divided
-    among connections. If it ``is_key``, a read also drops the copies left by a task that ran
-    twice because its executor was lost right after the commit.
+    Every task commits by itself, so a failed append may leave some of its rows behind. A table
+    created here has a bigint ``load_id``, by which the retry finds them and adds only the rest.
+    An existing table may lack that or any other bookkeeping column; a retry then adds all again.
+
+    If ``split_column`` ``is_key``, a read also drops the copies left by a task that ran twice
+    because its executor was lost right after the commit. Without a key, those cannot be told
+    from real repeats.
     """
 
     spark: SparkSession
@@ -91,79 +129,35 @@ class JdbcTable:
     is_key: bool = False
 
     def create_if_absent(self) -> None:
-        self.database.write(small_table(self.spark, [], self.layout), self.name, "ignore")
+        empty = small_table(self.spark, [], schema(self.layout, load_id=LONG))
+        self.database.write(empty, self.name, "ignore")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        if "load_id" in self.layout.names:
-            rows = self._not_yet_stored(rows, load_id)
-        self.database.write(rows.select(*self.layout.names), self.name, "append")
+        self.create_if_absent()
+        stored = self.database.read(self.spark, self.name)
+        columns = self._columns_of(stored)
+        pending = _storable(rows.select(*columns))
+        if "load_id" in map(str.lower, stored.columns):
+            # A number can be compared and indexed in every database; unbounded text cannot.
+            number = int.from_bytes(hashlib.sha256(load_id.encode()).digest()[:8], signed=True)
+            attempted = stored.where(F.col("load_id") == number).select(*columns)
+            if not attempted.isEmpty():
+                pending = materialize(pending.exceptAll(attempted))
+            pending = pending.withColumn("load_id", F.lit(number))
+        self.database.write(pending, self.name, "append")
 
     def read(self) -> DataFrame:
-        stored = self._declared(self.database.read(self.spark, self.name, self._even_ranges()))
-        return stored.dropDuplicates([self.split_column]) if self.is_key else stored
-
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(each.name).cast(each.dataType) for each in self.layout))
-
-    def _not_yet_stored(self, rows: DataFrame, load_id: str) -> DataFrame:
-        # A number can be compared, and indexed, in every database; long text cannot.
-        number = int.from_bytes(hashlib.sha256(load_id.encode()).digest()[:8], "big", signed=True)
-        doubles = [each.name for each in self.layout if each.dataType == DOUBLE]
-        marked = rows.withColumns(
-            {"load_id": F.lit(number), **{name: finite(F.col(name)) for name in doubles}}
-        )
-        self.create_if_absent()
-        stored = self.database.read(self.spark, self.name).where(F.col("load_id") == number)
-        if stored.isEmpty():
-            return marked
-        return materialize(self._declared(marked).exceptAll(self._declared(stored)))
+        stored = self.database.read(self.spark, self.name, self.split_column)
+        rows = stored.select(*self._columns_of(stored))
+        return rows.distinct() if self.is_key else rows
 
-    def _even_ranges(self) -> list[str] | None:
-        """Conditions that cover the table in parts of about equal row count.
+    def _columns_of(self, stored: DataFrame) -> list[Column]:
+        lacking = set(BOOKKEEPING_COLUMNS) - set(map(str.lower, stored.columns))
+        kept = [column for column in self.layout if column.name not in lacking]
+        return [F.col(column.name).cast(column.dataType) for column in kept]
 
-        Spark's own ranges are equally wide, so one large gap in the ids would leave nearly all
-        rows to a single connection.
-        """
-        if self.split_column is None:
-            return None
-        spans = self._spans("1 = 1", None)
-        share = sum(span.rows for span in spans) / self.database.connections
-        cuts, filled = [], 0
-        while spans:
-            span = spans.pop(0)
-            if span.rows > share and span.low < span.high:
-                spans[:0] = self._subdivide(span)
-                continue
-            if filled >= share:
-                cuts.append(span.low)
-                filled = 0
-            filled += span.rows
-        if not cuts:
-            return None
-        column = self._quoted_split_column()
-        return [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
 
-    def _subdivide(self, span: _Span) -> list[_Span]:
-        bins = _BINS_PER_CONNECTION * self.database.connections
-        inside = f"{self._quoted_split_column()} BETWEEN {span.low} AND {span.high}"
-        return self._spans(inside, math.ceil((span.high - span.low) / bins))
-
-    def _spans(self, condition: str, width: int | None) -> list[_Span]:
-        """Let the database count the matching rows, in all or per bin of the given width."""
-        column = self._quoted_split_column()
-        bin_number = "0" if width is None else f"FLOOR({column} / {width})"
-        query = (
-            "(SELECT MIN(v) AS low_value, MAX(v) AS high_value, COUNT(*) AS row_total FROM"
-            f" (SELECT {column} AS v, {bin_number} AS b FROM {self.name}"
-            f" WHERE {column} IS NOT NULL AND {condition}) binned GROUP BY b) spans"
-        )
-        counted = self.database.read(self.spark, query).collect()
-        return sorted(_Span(*map(int, row)) for row in counted)
-
-    def _quoted_split_column(self) -> str:
-        quote = self.database.identifier_quote
-        return f"{quote}{self.split_column}{quote}"
+def _storable(rows: DataFrame) -> DataFrame:
+    """``rows`` with null for NaN and infinity, which not every database can hold."""
+    doubles = [column.name for column in rows.schema if column.dataType == DOUBLE]
+    return rows.withColumns({name: finite(F.col(name)) for name in doubles})

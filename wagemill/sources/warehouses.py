@@ -36,11 +36,18 @@ class FolderWarehouse:
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Tables in an existing namespace of the session's catalog, in its default format."""
+    """Tables in a namespace of the session's catalog, in its default format."""
 
     spark: SparkSession
     namespace: str
 
+    @classmethod
+    def create(cls, spark: SparkSession, namespace: str, folder: str) -> "CatalogWarehouse":
+        """The namespace, which is first created with its files in ``folder`` if it is absent."""
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {{folder}}"
+        spark.sql(statement, folder=folder)
+        return cls(spark, namespace)
+
     def write(self, name: str, rows: DataFrame, mode: WriteMode) -> None:
         rows.write.saveAsTable(f"{self.namespace}.{name}", mode=mode)
 
