@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from wagemill.operators.lookup import BROADCAST_SETTING
+from wagemill.operators.ordering import SLICE_SETTING
 from wagemill.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -76,5 +77,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def as_if_large(configure: Callable[[str, str], None]) -> None:
     """Makes small inputs take the paths of large ones: no broadcasts, and groups cut in slices."""
     configure(BROADCAST_SETTING, "-1")
+    configure(SLICE_SETTING, "3")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -68,6 +68,7 @@ def fit_interaction_model(
         .transform(cells)
         .select("tree_inputs", "jobs", (F.col("log_pay") - F.col("additive")).alias("leftover"))
     )
+    # Every split sees all inputs: a branch would end early if it drew only uninformative ones.
     forest = RandomForestRegressor(
         featuresCol="tree_inputs",
         labelCol="leftover",
@@ -76,7 +77,7 @@ def fit_interaction_model(
         numTrees=trees,
         maxDepth=6,
         minInstancesPerNode=50,
-        featureSubsetStrategy="0.5",
+        featureSubsetStrategy="all",
         seed=seed,
     ).fit(materialize(leftovers))
     return PipelineModel([*stages, forest, _to_dollars("additive + correction")])

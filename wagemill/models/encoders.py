@@ -10,6 +10,7 @@ from wagemill.operators.columns import aliased
 from wagemill.operators.lookup import Lookup
 from wagemill.operators.ordering import with_running_total
 from wagemill.schemas import ENCODED_FEATURES, INT, LABEL_ENCODER
+from wagemill.session import materialize
 
 UNKNOWN_LABEL = -1
 
@@ -60,7 +61,7 @@ class LabelEncoders:
 
 def number_labels(salaries: DataFrame) -> DataFrame:
     """Fresh encoders: each feature's distinct labels, numbered from 0 in code point order."""
-    labels = (
+    labels = materialize(
         salaries.select(*ENCODED_FEATURES)
         .distinct()
         .select(*aliased(normal_labels()))

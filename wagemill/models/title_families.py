@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.percentiles import percentile, summarize_histogram
+from wagemill.operators.percentiles import exact_percentiles
 from wagemill.schemas import INT
 from wagemill.session import materialize
 
@@ -17,21 +17,17 @@ _GOOD_ENOUGH = 0.5
 
 def title_profiles(salaries: DataFrame, least_jobs: int = 10) -> DataFrame:
     """Exact median pay, mean remote ratio and senior share of each title with enough rows."""
-    histogram = salaries.groupBy("job_title", "salary_in_usd").agg(
-        F.count("*").alias("count"),
-        F.sum("remote_ratio").alias("remote_sum"),
-        F.count_if(F.col("experience_level").isin(*_SENIOR_LEVELS)).alias("senior_jobs"),
+    medians = exact_percentiles(salaries, ["job_title"], "salary_in_usd", {"median_salary": 0.5})
+    means = salaries.groupBy("job_title").agg(
+        F.count("*").alias("total_jobs"),
+        F.avg("remote_ratio").alias("remote_ratio_mean"),
+        F.avg(F.col("experience_level").isin(*_SENIOR_LEVELS).cast(INT)).alias("senior_share"),
+    )
+    return (
+        means.where(F.col("total_jobs") >= least_jobs)
+        .join(medians, "job_title")
+        .select("job_title", "total_jobs", *_MEASURES)
     )
-    jobs = F.sum("count")
-    return summarize_histogram(
-        histogram,
-        ["job_title"],
-        "salary_in_usd",
-        jobs.alias("total_jobs"),
-        percentile("salary_in_usd", 0.5).alias("median_salary"),
-        (F.sum("remote_sum") / jobs).alias("remote_ratio_mean"),
-        (F.sum("senior_jobs") / jobs).alias("senior_share"),
-    ).where(F.col("total_jobs") >= least_jobs)
 
 
 def assign_families(profiles: DataFrame, families: int = 5, starts: int = 8) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wagemill.session import materialize
+from wagemill.session import materialize, materialize_and_measure
 
 BROADCAST_SETTING = "spark.wagemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -28,10 +28,9 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute a table of text and number columns, and measure it in the same pass."""
-        size = Observation()
-        stored = materialize(table.observe(size, F.sum(_row_bytes(table.schema)).alias("bytes")))
+        stored, size = materialize_and_measure(table, F.sum(_row_bytes(table.schema)))
         budget = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        return cls(stored, (size.get["bytes"] or 0) <= int(budget))
+        return cls(stored, (size or 0) <= int(budget))
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Some of the rows and columns, which need no measuring of their own."""

@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemill.session import materialize
+from wagemill.operators.columns import with_columns_once
+from wagemill.session import materialize_and_measure
+
+SLICE_SETTING = "spark.wagemill.sliceRows"
+_DEFAULT_SLICE_ROWS = 50_000
+# Bounds both broadcasts below. With more data than this many slices hold, the slices grow.
+_MOST_CUTS = 100_000
 
 
 def with_running_total(
@@ -13,47 +19,83 @@ def with_running_total(
 ) -> DataFrame:
     """Add the ``running_total`` of ``weight`` up to each row, and its ``group_total``.
 
-    A window over ``keys`` would sort a whole group in one task. Instead, all rows are cut into
-    evenly filled slices along one order, so a large group is spread over many slices. Each
-    slice is summed on its own and then shifted by what the group's other slices hold.
+    A window over ``keys`` would sort a whole group in one task. So large groups are cut into
+    slices along the order; each slice is summed on its own and then shifted by the weight of
+    the slices before it.
 
-    The ``order`` columns ascend with nulls first and should tell the rows of a group apart,
-    since equal rows share a slice. Null keys form groups like any other value.
+    The ``order`` columns ascend with nulls first and must tell the rows of a group apart. Null
+    keys form groups like any other value. ``rows`` is read up to three times, so materialize it
+    if it is costly to compute or may change meanwhile.
     """
-    # The cuts come from a random sample, so the slices are stored before they are used twice.
-    sliced = materialize(
-        rows.repartitionByRange(F.xxhash64(*keys), *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
-    piece = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = F.sum(weight).over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.sum(weight).over(
-        piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    shifts = F.broadcast(_shifts_of_split_groups(sliced, keys, weight))
-    return sliced.join(shifts, F.struct("_slice", *keys) == F.col("_piece"), "left").select(
+    cuts, most_cuts = materialize_and_measure(_cut_points(rows, keys, order), F.max(F.size("_cuts")))
+    if most_cuts is None:
+        so_far, total = _window_sums(keys, order, weight)
+        return rows.withColumns({"running_total": so_far, "group_total": total})
+
+    sliced = _with_slice(rows, keys, order, cuts, most_cuts)
+    shifts = _slice_shifts(sliced.where(F.col("_group").isNotNull()), keys, weight)
+    so_far, total = _window_sums([*keys, "_slice"], order, weight)
+    is_same_piece = F.struct(*keys, "_slice") == F.col("_piece")
+    return sliced.join(F.broadcast(shifts), is_same_piece, "left").select(
         *rows.columns,
         (so_far + F.coalesce("_earlier", F.lit(0))).alias("running_total"),
-        F.coalesce("_total", whole).alias("group_total"),
+        F.coalesce("_total", total).alias("group_total"),
+    )
+
+
+def _window_sums(keys: Sequence[str], order: Sequence[str], weight: str) -> tuple[Column, Column]:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(weight).over(so_far), F.sum(weight).over(whole)
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each large group, the sorted positions at which a new slice starts.
+
+    The rows with the lowest hashes become cuts. That places them evenly whatever the values are,
+    and needs no counting: if ``rows`` is an aggregate, Spark applies the filter ahead of it.
+    """
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1)
+    return (
+        rows.where(draw <= (2**63 - 1) // slice_rows)
+        .select(F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("cut"), draw.alias("draw"))
+        .orderBy("draw")
+        .limit(_MOST_CUTS)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .where(F.size("_cuts") > 2)
     )
 
 
-def _shifts_of_split_groups(sliced: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """For each piece of a group that spans slices, the weight before it and in the whole group.
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
+) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to a row, and ``_group``, which is null if uncut.
 
-    Only the first and the last group of a slice can reach beyond it, so the result has at most
-    two rows per slice, however many groups there are.
+    It is a binary search. Each step uses the last one three times, so the steps must not be
+    plain projections: merged into one expression, they would grow exponentially.
     """
-    group = Window.partitionBy(*keys)
+    marked = rows.join(F.broadcast(cuts), F.xxhash64(*keys) == F.col("_group"), "left")
+    marked = marked.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("_slice") + 2**bit
+        is_passed = F.try_element_at("_cuts", further) <= F.struct(*order)
+        reached = F.when(is_passed, further).otherwise(F.col("_slice"))
+        marked = with_columns_once(marked, {"_slice": reached})
+    return marked.drop("_cuts")
+
+
+def _slice_shifts(sliced: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """For each slice, the weight of its group's earlier slices and of the whole group."""
+    so_far, total = _window_sums(keys, ["_slice"], weight)
     return (
-        sliced.groupBy("_slice", *keys)
-        .agg(F.sum(weight).alias("_weight"))
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum(weight).alias(weight))
         .select(
-            F.struct("_slice", *keys).alias("_piece"),
-            (F.sum("_weight").over(group.orderBy("_slice")) - F.col("_weight")).alias("_earlier"),
-            F.sum("_weight").over(group).alias("_total"),
-            F.count("*").over(group).alias("_slices"),
+            F.struct(*keys, "_slice").alias("_piece"),
+            (so_far - F.col(weight)).alias("_earlier"),
+            total.alias("_total"),
         )
-        .where("_slices > 1")
     )

@@ -5,11 +5,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of one aggregate over the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature. Fails, rather than truncates, if it is not."""
     collected = rows.take(at_most + 1)
