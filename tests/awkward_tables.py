@@ -78,8 +78,8 @@ _ODD = {
 }
 _ODD_NUMBER_TEXT = [
     *["", " ", "abc", "NaN", " NaN ", "nan", "Infinity", "1e999", "50d", "0x10", "1_000", "85,000"],
-    *[" 42 ", "\t42", "42\n", "+42", "-0", "007", "--1", "33.5", "50.", ".5", "-0.5", "1e2", "1E+2"],
-    *["2147483648", "9223372036854775808", "\N{ARABIC-INDIC DIGIT FIVE}"],
+    *[" 42 ", "\t42", "42\n", "+42", "-0", "007", "--1", "33.5", "50.", ".5", "-0.5"],
+    *["1e2", "1E+2", "2147483648", "9223372036854775808", "\N{ARABIC-INDIC DIGIT FIVE}"],
 ]
 _ODD_JSON_VALUES = [True, 12, 1.5, [1, "a"], {"work_year": 1}]
 _NUMBER_FIELDS = [field.name for field in SALARY if field.dataType != TEXT]
@@ -122,7 +122,8 @@ def _records(chance: random.Random, count: int) -> list[dict]:
     for _ in range(count):
         record = {name: chance.choice(values) for name, values in _USUAL.items()}
         dollars = 500 * chance.randrange(60, 400)
-        record |= {"salary_in_usd": dollars, "salary": dollars * chance.choice([1, 1, 1, 0.95, 2.0])}
+        per_dollar = chance.choice([1, 1, 1, 0.95, 2.0])
+        record |= {"salary_in_usd": dollars, "salary": dollars * per_dollar}
         record |= {name: chance.choice(odd) for name, odd in _ODD.items() if chance.random() < 0.08}
         records.append(copied if chance.random() < 1 / 3 else record)
     return [{name: record[name] for name in SALARY_FIELDS} for record in records]
@@ -189,7 +190,8 @@ def _requests(chance: random.Random, records: list[dict]) -> list[dict]:
     for place, record in enumerate(records):
         sent = _as_sent(chance, record)
         body = _json_text(chance, {name: sent[name] for name in REQUEST_FIELDS})
-        requests.append({"request_id": 3 * place - 9, "received_at": _instant(chance), "body": body})
+        received_at = _instant(chance)
+        requests.append({"request_id": 3 * place - 9, "received_at": received_at, "body": body})
     return requests
 
 

@@ -58,7 +58,8 @@ def request(request_id: int, **changes) -> dict:
 
 
 def table(spark: SparkSession, records: Iterable[Mapping], layout: StructType) -> DataFrame:
-    return small_table(spark, [[each.get(name) for name in layout.names] for each in records], layout)
+    rows = [[record.get(name) for name in layout.names] for record in records]
+    return small_table(spark, rows, layout)
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

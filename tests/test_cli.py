@@ -51,7 +51,8 @@ def test_a_trained_model_answers_alike_in_batch_and_stream(spark, run, tmp_path)
 
 def test_queries_are_listed_and_run_by_name(spark, run, tiny_dir, tmp_path, capsys):
     assert run("list") == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())
     assert run("query --name pay_bands --data {data} --output {out}/bands") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bands"), defined_rows(tiny_dir, "pay_bands"))
 

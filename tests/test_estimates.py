@@ -62,6 +62,7 @@ def test_frequent_titles(spark, data_dir):
 
 
 def test_a_title_just_at_the_threshold_survives_a_long_tail(spark):
-    requests = many_titles(spark, 200_000).select(F.to_json(F.struct(*REQUEST_FIELDS)).alias("body"))
+    body = F.to_json(F.struct(*REQUEST_FIELDS)).alias("body")
+    requests = many_titles(spark, 200_000).select(body)
     [(title, estimate, total)] = estimates.frequent_titles(requests).collect()
     assert (title, total) == ("Common", 200_000) and abs(estimate - 2000) <= 400

@@ -84,7 +84,8 @@ def test_a_refresh_replaces_the_tables_and_quarantines_misfits(spark, log, tmp_p
 
 
 def test_a_staged_export_is_appended_and_no_row_is_lost(spark, awkward_dir, tmp_path):
-    warehouse, export = FolderWarehouse(spark, str(tmp_path)), f"{awkward_dir}/staged_salaries.parquet"
+    warehouse = FolderWarehouse(spark, str(tmp_path))
+    export = f"{awkward_dir}/staged_salaries.parquet"
     for _ in range(2):
         append_staged(spark, export, warehouse, SALARY_TABLE)
     written = [warehouse.read(name).count() for name in ("salary_data", "salary_data_quarantine")]
@@ -117,7 +118,8 @@ def test_every_request_gets_a_reply_and_is_logged_or_quarantined(spark, awkward_
         request(3, job_title="x" * 101),
         request(4, work_year="next year"),
     ]
-    tables, scorer = PredictionTables.in_folder(spark, str(tmp_path)), Scorer.load(spark, awkward_dir)
+    tables = PredictionTables.in_folder(spark, str(tmp_path))
+    scorer = Scorer.load(spark, awkward_dir)
     for _ in range(2):
         predict_batch(table(spark, requests, REQUEST), scorer, tables, "monday")
     assert set(bag(tables.replies.read(), "request_id", "reply", "logged")) == {
@@ -143,7 +145,8 @@ def test_a_merge_counts_copies_and_a_second_one_inserts_nothing(spark, tmp_path)
     salary_table = ParquetTable(spark, str(tmp_path / "salaries"), SALARY_SNAPSHOT)
     salary_table.append(table(spark, [salary(), held, held], SALARY), "history")
     export = write_csv(tmp_path / "a.csv", [salary(), salary(), salary(), held, new])
-    assert bag(merge_csv(spark, export, salary_table), "job_title") == {"Data Scientist": 2, "New": 1}
+    inserted = merge_csv(spark, export, salary_table)
+    assert bag(inserted, "job_title") == {"Data Scientist": 2, "New": 1}
     assert merge_csv(spark, export, salary_table).isEmpty()
     assert salary_table.read().count() == 6
 

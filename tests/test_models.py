@@ -66,7 +66,9 @@ def test_robust_fit(spark, data_dir, salaries):
 
 def test_robust_fit_recovers_when_one_row_ruins_the_starting_point(spark):
     chance = random.Random(3)
-    rows = [[2020 + chance.randrange(6), *(chance.randrange(4) for _ in range(5))] for _ in range(200)]
+    rows = [
+        [2020 + chance.randrange(6), *(chance.randrange(4) for _ in range(5))] for _ in range(200)
+    ]
     rows = [[*row, 50_000 + 9000 * row[1]] for row in rows]
     rows[0][-1] = 10**15
     fit = fit_huber(small_table(spark, rows, EXAMPLE))
@@ -76,7 +78,8 @@ def test_robust_fit_recovers_when_one_row_ruins_the_starting_point(spark):
 
 
 def test_constant_and_duplicated_inputs_still_give_a_best_fit(spark):
-    examples = small_table(spark, [(2024, n, n, 50, -1, 1, 1000 + 10 * n) for n in range(5)], EXAMPLE)
+    rows = [(2024, n, n, 50, -1, 1, 1000 + 10 * n) for n in range(5)]
+    examples = small_table(spark, rows, EXAMPLE)
     model = fit_least_squares(examples).model
     assert (model.intercept, *model.weights) == pytest.approx((1000, 0, 5, 5, 0, 0, 0))
     assert backtest(examples).isEmpty() and cross_validate_ridge(examples).isEmpty()
@@ -89,7 +92,8 @@ def test_backtest(spark, data_dir, salaries):
     assert [row.test_year for row in results] == sorted(set(salaries.work_year))[2:]
     for year, *figures in results:
         earlier, tested = salaries[salaries.work_year < year], salaries[salaries.work_year == year]
-        actual, predicted = tested.salary_in_usd.to_numpy(float), design(tested) @ least_squares(earlier)
+        actual = tested.salary_in_usd.to_numpy(float)
+        predicted = design(tested) @ least_squares(earlier)
         errors = np.abs(predicted - actual)
         means = [actual.mean(), predicted.mean(), errors.mean(), np.sqrt(np.mean(errors**2))]
         assert figures == pytest.approx([len(earlier), len(tested), *means], rel=1e-7)
@@ -120,7 +124,8 @@ def test_retrained_model_scores_with_its_own_codes(spark, data_dir, salaries):
         codes = {text: number for number, text in enumerate(sorted(set(salaries[label])))}
         for rows in (salaries, requests):
             rows[code] = rows[label].map(codes).fillna(-1)
-    expected = dict(zip(requests.request_id, design(requests) @ least_squares(salaries), strict=True))
+    predictions = design(requests) @ least_squares(salaries)
+    expected = dict(zip(requests.request_id, predictions, strict=True))
     assert dict(queries.retrain_and_score(spark, data_dir).collect()) == pytest.approx(expected)
 
 
@@ -150,7 +155,7 @@ def test_title_families_are_a_settled_and_tight_clustering(spark, data_dir, sala
     expected = (
         salaries.assign(senior=salaries.experience_level.isin(["SE", "EX"]))
         .groupby("job_title")
-        .agg({"row_id": "size", "salary_in_usd": "median", "remote_ratio": "mean", "senior": "mean"})
+        .agg(dict(row_id="size", salary_in_usd="median", remote_ratio="mean", senior="mean"))
         .query("row_id >= 10")
     )
     assert found[["total_jobs", *MEASURES]].to_numpy() == pytest.approx(expected.to_numpy())
@@ -174,7 +179,8 @@ def test_few_distinct_profiles_give_as_many_families(spark, distinct):
 def test_category_models_beat_the_mean_on_the_held_out_year(spark, sample_dir):
     rows = defined_rows(sample_dir, "complete_salaries").to_pandas()
     held_out = rows[rows.work_year >= 2025]
-    baseline = (held_out.salary_in_usd - rows[rows.work_year < 2025].salary_in_usd.mean()).abs().mean()
+    training_mean = rows[rows.work_year < 2025].salary_in_usd.mean()
+    baseline = (held_out.salary_in_usd - training_mean).abs().mean()
     errors = []
     for query in (queries.fit_all_features, queries.fit_nonlinear_model):
         scored = held_out.merge(query(spark, sample_dir).toPandas(), "outer", validate="1:1")
@@ -186,14 +192,15 @@ def test_category_models_beat_the_mean_on_the_held_out_year(spark, sample_dir):
 
 def test_the_saved_category_model_answers_even_absurd_requests(spark, awkward_dir):
     scored = dict(queries.score_all_features(spark, awkward_dir).collect())
-    assert set(scored) == set(defined_rows(awkward_dir, "scored_requests")["request_id"].to_pylist())
+    valid = defined_rows(awkward_dir, "scored_requests")["request_id"]
+    assert set(scored) == set(valid.to_pylist())
     assert np.isfinite(list(scored.values())).all()
 
 
 def test_the_saved_challenger_has_learnt_an_interaction(spark, tmp_path):
     pay = {("EN", "S"): 50_000, ("EN", "L"): 50_000, ("SE", "S"): 60_000, ("SE", "L"): 150_000}
     records = [
-        salary(experience_level=level, company_size=size, salary_in_usd=amount, job_title=f"Role {n}")
+        salary(experience_level=level, company_size=size, salary_in_usd=amount, job_title=f"T{n}")
         for (level, size), amount in pay.items()
         for n in range(150)
     ]

@@ -25,7 +25,10 @@ from wagemill.session import collect_small, small_table
 def test_running_totals_do_not_depend_on_where_groups_are_cut(spark, configure, slice_rows):
     configure(SLICE_SETTING, slice_rows)
     chance = random.Random(1)
-    rows = [(chance.choice(["hot"] * 5 + [None, "", str(n)]), n, chance.randint(-2, 5)) for n in range(600)]
+    rows = [
+        (chance.choice(["hot"] * 5 + [None, "", str(place)]), place, chance.randint(-2, 5))
+        for place in range(600)
+    ]
     rows.insert(0, ("hot", None, 7))
     totals, expected = Counter(), []
     for key, place, weight in rows:
@@ -63,7 +66,8 @@ def test_percentiles_are_those_of_numpy(spark, as_if_large):
     assert {row.key for row in found} == set(groups)
     for key, size, *values in found:
         assert size == len(groups[key])
-        assert values == pytest.approx(np.quantile(groups[key], list(fractions.values())), rel=1e-14)
+        expected = np.quantile(groups[key], list(fractions.values()))
+        assert values == pytest.approx(expected, rel=1e-14)
 
 
 def test_a_lookup_is_broadcast_only_within_its_budget(spark, configure):
@@ -90,7 +94,8 @@ def test_conform_matches_by_name_and_sets_misfits_aside(spark):
     assert accepted.dtypes == [("title", "string"), ("absent", "bigint"), ("ratio", "int")]
     assert bag(accepted) == Counter([("kept", None, 3), ("", None, None)])
     [(bad_field, record)] = rejected.collect()
-    assert (bad_field, json.loads(record)) == ("ratio", {"RATIO": 5e9, "a.note": "z", "Title": "huge"})
+    assert bad_field == "ratio"
+    assert json.loads(record) == {"RATIO": 5e9, "a.note": "z", "Title": "huge"}
 
 
 def test_summary_of_a_table_that_holds_only_text(spark):

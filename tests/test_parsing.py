@@ -8,6 +8,7 @@ import io
 import json
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,7 @@ from wagemill.sources.salary_csv import read_csv_files, split_csv_records
 
 HEADER = ",".join(SALARY_FIELDS)
 in_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+json_pieces = st.sampled_from(['{"a":"x"}', '{"a":', '"y"', "}", "]", ",", " ", "{", "'"])
 csv_records = st.lists(
     st.lists(st.text('ab ,"\n\\#é', max_size=4), min_size=2, max_size=13), min_size=20, max_size=40
 )
@@ -78,7 +80,8 @@ def test_numbers_are_read_as_python_reads_them(spark, texts):
 def test_fractions_on_their_way_into_an_integer(spark, fractions, expected):
     texts = ["7", "2.5", "-0.5", "99.9", "NaN", "2147483648"]
     for source, values in [(TEXT, texts), (DOUBLE, [float(text) for text in texts])]:
-        assert evaluate(spark, values, source, lambda v: convert(v, source, INT, fractions)) == expected
+        to_integer = partial(convert, source=source, target=INT, fractions=fractions)
+        assert evaluate(spark, values, source, to_integer) == expected
 
 
 def test_remote_bands_include_their_upper_bound(spark):
@@ -88,13 +91,7 @@ def test_remote_bands_include_their_upper_bound(spark):
 
 
 @in_batches
-@given(
-    st.lists(
-        st.lists(st.sampled_from(['{"a":"x"}', '{"a":', '"y"', "}", "]", ",", " ", "{", "'"]), max_size=5),
-        min_size=100,
-        max_size=200,
-    )
-)
+@given(st.lists(st.lists(json_pieces, max_size=5), min_size=100, max_size=200))
 def test_only_one_standard_object_is_an_object(spark, pieces):
     def is_object(text):
         try:
@@ -122,7 +119,8 @@ def test_deliveries_are_typed_or_get_a_reason(spark):
         None: (None, "not_json_object", None),
     }
     typed = type_deliveries(table(spark, [delivery(0, payload=text) for text in cases], DELIVERY))
-    assert {row.payload: (row.work_year, row.reason, row.bad_field) for row in typed.collect()} == cases
+    found = {row.payload: (row.work_year, row.reason, row.bad_field) for row in typed.collect()}
+    assert found == cases
 
 
 def test_a_null_value_is_present_and_the_first_absent_key_is_named(spark):
@@ -147,7 +145,8 @@ def test_a_null_value_is_present_and_the_first_absent_key_is_named(spark):
 @given(csv_records)
 def test_archived_records_reach_the_message_as_python_wrote_them(spark, records):
     texts = [HEADER, "", *map(csv_line, records)]
-    archive = small_table(spark, [(n, "a.csv", n, text) for n, text in enumerate(texts)], CSV_RECORD)
+    rows = [(place, "a.csv", place, text) for place, text in enumerate(texts)]
+    archive = small_table(spark, rows, CSV_RECORD)
     payloads = bag(encode_salaries(split_csv_records(archive)), "payload").elements()
     messages = [json.loads(payload) for payload in payloads]
     assert {tuple(message) for message in messages} == {SALARY_FIELDS}

@@ -43,7 +43,8 @@ def test_upserts_across_rewrites_and_replays(spark, pairs, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], rewrite_after=2)
     assert stored.version() is None and stored.read().isEmpty()
     expected = {}
-    for version, changes in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {}, {1: "z"}], start=8):
+    steps = [{1: "a", 2: "b"}, {2: None}, {3: "c"}, {}, {1: "z"}]
+    for version, changes in enumerate(steps, start=8):
         for _ in range(2):
             stored.upsert(pairs(*changes.items()), version)
         expected |= changes

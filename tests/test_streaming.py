@@ -39,7 +39,7 @@ def arrive_in_two_parts(source, folder, output, run):
     for part in (0, 1):
         pq.write_table(rows.take(order[part::2]), folder / f"{part}.parquet")
         run()
-    commit_records = [*output.glob("progress/*/commits/1"), *output.glob("progress/*/commits/.1.crc")]
+    commit_records = list(output.glob("progress/*/commits/*1*"))
     assert commit_records
     for record in commit_records:
         record.unlink()
@@ -87,11 +87,12 @@ def test_request_streams_equal_their_definitions(spark, awkward_dir, tmp_path):
         await_all([answering, watch_requests(requests, scorer, str(out))])
 
     arrive_in_two_parts(f"{awkward_dir}/prediction_requests.parquet", arriving, out, run)
+    windows = monitors.prediction_windows_table(spark, f"{out}/windows")
     stored = {
         "stream_predict": tables.replies.read().drop("reply"),
         "prediction_log": tables.log.read(),
         "request_rejects": tables.quarantine.read(),
-        "stream_prediction_monitor": monitors.prediction_windows_table(spark, f"{out}/windows").read(),
+        "stream_prediction_monitor": windows.read(),
     }
     for name, rows in stored.items():
         assert_same_rows(rows, defined_rows(awkward_dir, name))
@@ -126,7 +127,8 @@ def test_with_an_interval_the_consumer_keeps_running(spark, ingest_tables, tmp_p
 
 
 def test_a_late_delivery_joins_two_bursts(spark, tmp_path):
-    topic, bursts = FolderTopic(spark, str(tmp_path / "topic")), burst_table(spark, str(tmp_path / "b"))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    bursts = burst_table(spark, str(tmp_path / "bursts"))
     steps = [
         ([delivery(0, minute=0), delivery(2, minute=20)], {(0, 0, 1), (2, 2, 1)}),
         ([delivery(1, minute=10), delivery(3, minute=30.001)], {(0, 2, 3), (3, 3, 1)}),

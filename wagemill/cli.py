@@ -44,7 +44,7 @@ _OPTION_HELP = {
     "checkpoint": "folder for the stream's progress; reuse it to continue",
     "csv": "CSV files, or a *.parquet archive of their records",
     "data": "folder with the tables as NAME.parquet",
-    "every": "run without end, one batch per interval ('1 minute'); default: stop after the backlog",
+    "every": "keep running, one batch per interval ('1 minute'); default: stop after the backlog",
     "log": f"the prediction log: {_TABLE}",
     "model": "folder with label_encoders.parquet and salary_models.parquet",
     "name": "a name printed by the list command",

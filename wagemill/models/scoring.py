@@ -39,7 +39,7 @@ class Scorer:
         return inputs.withColumn("predicted_salary", self.model.prediction())
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Parse and score every request; exactly one of ``predicted_salary`` and ``error`` is set."""
+        """Give every request either a ``predicted_salary`` or an ``error``."""
         bad_year = F.when(F.col("x_work_year").isNull(), "Invalid field: work_year")
         return self.score(parse_requests(requests)).withColumns(
             {

@@ -60,7 +60,8 @@ def _best_clustering(
     """K-means can end with an empty cluster or in a poor optimum; then it starts again."""
     attempts = []
     for seed in range(starts):
-        model = KMeans(k=families, seed=seed, initSteps=2 + seed, maxIter=200, tol=0.003).fit(points)
+        k_means = KMeans(k=families, seed=seed, initSteps=2 + seed, maxIter=200, tol=0.003)
+        model = k_means.fit(points)
         empty = families - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((empty, model.summary.trainingCost, seed, model))
         if not empty and model.summary.trainingCost <= good_cost:

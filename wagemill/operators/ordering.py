@@ -10,7 +10,7 @@ from wagemill.session import materialize_and_measure
 
 SLICE_SETTING = "spark.wagemill.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
-# Bounds both broadcasts below. With more data than this many slices hold, the slices grow.
+# Bounds both broadcasts below. It limits no result: with more data, the slices get longer.
 _MOST_CUTS = 100_000
 
 
@@ -27,7 +27,9 @@ def with_running_total(
     keys form groups like any other value. ``rows`` is read up to three times, so materialize it
     if it is costly to compute or may change meanwhile.
     """
-    cuts, most_cuts = materialize_and_measure(_cut_points(rows, keys, order), F.max(F.size("_cuts")))
+    cuts, most_cuts = materialize_and_measure(
+        _cut_points(rows, keys, order), F.max(F.size("_cuts"))
+    )
     if most_cuts is None:
         so_far, total = _window_sums(keys, order, weight)
         return rows.withColumns({"running_total": so_far, "group_total": total})
@@ -60,7 +62,9 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1)
     return (
         rows.where(draw <= (2**63 - 1) // slice_rows)
-        .select(F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("cut"), draw.alias("draw"))
+        .select(
+            F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("cut"), draw.alias("draw")
+        )
         .orderBy("draw")
         .limit(_MOST_CUTS)
         .groupBy("_group")

@@ -42,7 +42,7 @@ def summarize_histogram(
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group: its ``group_size`` and one named column per fraction. Nulls don't count."""
+    """Per group, the ``group_size`` and one named column per fraction. Nulls don't count."""
     return summarize_histogram(
         rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count(),
         keys,

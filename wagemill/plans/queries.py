@@ -81,7 +81,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the three warehouse tables from fresh snapshots; the validated counts of each."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "refresh")
     warehouse = FolderWarehouse(spark, f"{work}/warehouse")
-    return extract_and_load(data.read("job_salaries"), data.read("new_predictions"), work, warehouse)
+    salary_table, log = data.read("job_salaries"), data.read("new_predictions")
+    return extract_and_load(salary_table, log, work, warehouse)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

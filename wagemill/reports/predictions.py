@@ -1,6 +1,8 @@
 """Predictions held against reported salaries, and against the model now in use."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.labels import first_that_applies, normal_labels
@@ -8,10 +10,10 @@ from wagemill.models.scoring import Scorer
 from wagemill.operators.cleaning import drop_incomplete
 from wagemill.operators.lookup import Lookup
 from wagemill.operators.ordering import with_running_total
-from wagemill.operators.percentiles import percentile, summarize_histogram
+from wagemill.operators.percentiles import exact_percentiles
 from wagemill.operators.requests import well_formed_requests
 from wagemill.schemas import DOUBLE, PREDICTION_LOG, REQUEST_FIELDS, ROLE
-from wagemill.session import materialize
+from wagemill.session import materialize, run_together
 
 # Peer groups from the closest to the widest, with the fields that their members share.
 _PEER_GROUPS = {
@@ -83,36 +85,37 @@ def peer_medians(requests: DataFrame, salaries: DataFrame, least_peers: int = 10
 
     ``basis`` names that group: ``location``, ``title``, ``level`` or, failing those, ``all``.
     """
-    fields = _PEER_GROUPS["location"]
-    medians = materialize(_group_medians(salaries.withColumns(normal_labels())))
-    shared_fields = sum(F.col(name).isNotNull().cast("int") for name in fields)
+    peers = salaries.withColumns(normal_labels())
+    steps = [partial(_group_medians, peers, basis, least_peers) for basis in _PEER_GROUPS]
+    *lookups, (all_peers, overall_median) = run_together(
+        salaries.sparkSession, *steps, partial(_overall_median, salaries)
+    )
 
     matched = well_formed_requests(requests).withColumns(normal_labels())
-    matched = matched.select("request_id", *fields)
-    for basis, keys in _PEER_GROUPS.items():
-        groups = medians.where((shared_fields == len(keys)) & (F.col("peers") >= least_peers))
-        figures = [F.col(name).alias(f"{basis}_{name}") for name in ("peers", "median")]
-        matched = Lookup.of(groups.select(*keys, *figures)).attach_to(matched, keys)
+    matched = matched.select("request_id", *_PEER_GROUPS["location"])
+    for lookup, keys in zip(lookups, _PEER_GROUPS.values(), strict=True):
+        matched = lookup.attach_to(matched, keys)
+
+    def closest(figure: str, fallback: object) -> Column:
+        return F.coalesce(*(f"{basis}_{figure}" for basis in _PEER_GROUPS), F.lit(fallback))
 
-    peers, median = medians.where(shared_fields == 0).select("peers", "median").first() or (0, None)
     found = {basis: F.col(f"{basis}_peers").isNotNull() for basis in _PEER_GROUPS}
     return matched.select(
         "request_id",
         F.coalesce(first_that_applies(found), F.lit("all")).alias("basis"),
-        F.coalesce(*(f"{basis}_peers" for basis in found), F.lit(peers)).alias("peer_count"),
-        F.coalesce(*(f"{basis}_median" for basis in found), F.lit(median)).alias("median_salary"),
+        closest("peers", all_peers).alias("peer_count"),
+        closest("median", overall_median).alias("median_salary"),
     )
 
 
-def _group_medians(salaries: DataFrame) -> DataFrame:
-    """Size and median of every peer group and of all salaries. A field not shared is null."""
-    fields, pay = _PEER_GROUPS["location"], "salary_in_usd"
-    histogram = (
-        salaries.groupBy(*fields, pay)
-        .count()
-        .groupingSets([[*keys, pay] for keys in (*_PEER_GROUPS.values(), ())], *fields, pay)
-        .agg(F.sum("count").alias("count"))
-    )
-    return summarize_histogram(
-        histogram, fields, pay, F.sum("count").alias("peers"), percentile(pay, 0.5).alias("median")
-    )
+def _group_medians(salaries: DataFrame, basis: str, least_peers: int) -> Lookup:
+    keys = _PEER_GROUPS[basis]
+    medians = exact_percentiles(salaries, keys, "salary_in_usd", {f"{basis}_median": 0.5})
+    filled = medians.where(F.col("group_size") >= least_peers)
+    return Lookup.of(filled.withColumnRenamed("group_size", f"{basis}_peers"))
+
+
+def _overall_median(salaries: DataFrame) -> tuple[int, float | None]:
+    as_one = salaries.withColumn("everyone", F.lit(True))
+    overall = exact_percentiles(as_one, ["everyone"], "salary_in_usd", {"median": 0.5}).first()
+    return (overall.group_size, overall.median) if overall else (0, None)

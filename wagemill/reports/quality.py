@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wagemill.functions.labels import COMPANY_SIZES, EMPLOYMENT_CODES, EXPERIENCE_NAMES
 from wagemill.operators.cleaning import is_missing
-from wagemill.schemas import INT, LONG, SALARY_FIELDS, TEXT
+from wagemill.schemas import INT, SALARY_FIELDS, TEXT
 
 _COUNTRY_FIELDS = ("employee_residence", "company_location")
 
@@ -22,9 +22,7 @@ def missing_values(table: DataFrame, table_name: str, fields: StructType) -> Dat
             F.count_if(F.col("gaps") > 0).alias("dropped_rows"),
             F.count_if(is_missing(field)).alias("missing_rows"),
             F.count_if(is_missing(field) & (F.col("gaps") == 1)).alias("sole_cause_rows"),
-            (
-                F.count_if(F.col(field.name) == "") if field.dataType == TEXT else F.lit(0).cast(LONG)
-            ).alias("empty_rows"),
+            F.count_if(_is_empty_text(field)).alias("empty_rows"),
         )
         for field in fields
     ]
@@ -72,3 +70,7 @@ def repeats(salary_table: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("first_row_id", "last_row_id", "copies", *SALARY_FIELDS)
     )
+
+
+def _is_empty_text(field: StructField) -> Column:
+    return F.col(field.name) == "" if field.dataType == TEXT else F.lit(False)

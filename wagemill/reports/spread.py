@@ -1,4 +1,4 @@
-"""How pay is distributed within a group, and which rows lie far outside it. All figures are exact."""
+"""The exact distribution of pay within a group, and the rows that lie far outside it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

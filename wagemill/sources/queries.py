@@ -15,8 +15,8 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a new subscriber to the salary topic receives, unchanged."""
     work = scratch_folder(spark, "subscriber")
     deliveries = FolderTopic(spark, DataFolder(spark, data_dir).path("salary_messages")).subscribe()
-    writer = deliveries.writeStream.trigger(availableNow=True)
-    writer.start(f"{work}/rows", "parquet", checkpointLocation=f"{work}/progress").awaitTermination()
+    writer = deliveries.writeStream.option("checkpointLocation", f"{work}/progress")
+    writer.trigger(availableNow=True).start(f"{work}/rows", "parquet").awaitTermination()
     return spark.read.schema(DELIVERY).parquet(f"{work}/rows")
 
 

@@ -135,7 +135,7 @@ class KeyedTable:
     def _refuse_stale(self, version: int) -> None:
         latest = self.version()
         if latest is not None and version < latest:
-            raise StaleVersionError(f"{self.folder} is at version {latest}, not yet at {version}")
+            raise StaleVersionError(f"{self.folder} is at version {latest}, beyond {version}")
 
     def _write(self, rows: DataFrame, version: int, is_whole: bool) -> None:
         scope = "whole" if is_whole else "changes"

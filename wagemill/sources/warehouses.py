@@ -14,7 +14,7 @@ class Warehouse(Protocol):
     """A set of named tables."""
 
     def write(self, name: str, rows: DataFrame, mode: WriteMode) -> None:
-        """Recreate the table with the layout of ``rows``, or append to it, creating it if absent."""
+        """Recreate the table from ``rows``, or append them, creating the table if absent."""
 
     def read(self, name: str) -> DataFrame:
         """The table with the layout that the warehouse reports."""

@@ -1,5 +1,7 @@
 """Storing each message once, however often and however late it is delivered."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from wagemill.functions.times import utc_date
 from wagemill.schemas import DATE, DELIVERY, MESSAGE_ID, schema
+from wagemill.session import collect_small
 from wagemill.sources.tables import PartitionedTable
 from wagemill.sources.topics import Topic
 from wagemill.streaming.runner import Batch, start_batches
 
+_DAYS_IN_CALENDAR = date.max.toordinal()
+
 
 class MessageArchive:
     """A table with at most one row per message, stored by the day on which it was sent.
@@ -27,13 +32,15 @@ class MessageArchive:
     def add_unseen(self, batch: Batch) -> None:
         """Store the messages of a batch that no other batch has stored."""
         rows = batch.rows.select(*self._layout.names, utc_date(F.col("sent_at")).alias("sent_day"))
-        distinct = rows.distinct().persist()
+        rows.persist()
         try:
-            days = [row.sent_day for row in distinct.select("sent_day").distinct().collect()]
-            stored = self._table.read(days).where(F.col("load_id") != batch.load_id)
-            self._table.append(distinct.join(stored, MESSAGE_ID.names, "left_anti"), batch.load_id)
+            days = collect_small(rows.select("sent_day").distinct(), _DAYS_IN_CALENDAR, "days")
+            stored = self._table.read([day for (day,) in days])
+            by_others = stored.where(F.col("load_id") != batch.load_id)
+            unseen = rows.distinct().join(by_others, MESSAGE_ID.names, "left_anti")
+            self._table.append(unseen, batch.load_id)
         finally:
-            distinct.unpersist()
+            rows.unpersist()
 
     def read(self) -> DataFrame:
         """One row per message."""

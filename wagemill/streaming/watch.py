@@ -19,7 +19,7 @@ from wagemill.streaming.runner import start_upserts
 def watch_topic(
     topic: Topic, salary_table: DataFrame, folder: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Start the streams that fill ``archive``, ``summary``, ``health``, ``bursts`` and ``alerts``."""
+    """Start the streams that fill the tables archive, summary, health, bursts and alerts."""
     spark, progress = salary_table.sparkSession, f"{folder}/progress"
     archive = MessageArchive(spark, f"{folder}/archive")
     summary = monitors.topic_summary_table(spark, f"{folder}/summary")
@@ -40,7 +40,7 @@ def watch_topic(
 def watch_requests(
     requests: DataFrame, scorer: Scorer, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start the stream that fills ``windows``."""
+    """Start the stream that fills the table windows."""
     table = monitors.prediction_windows_table(requests.sparkSession, f"{folder}/windows")
     windows = monitors.prediction_windows(requests, scorer)
     return start_upserts(windows, table, f"{folder}/progress/windows", interval)
