@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wagemill.definitions import sql_definition
-from wagemill.schemas import REQUEST_FIELDS
+from wagemill.schemas import REQUEST_FIELDS, SALARY_FIELDS
 from wagemill.session import small_table
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -62,6 +63,13 @@ def table(spark: SparkSession, records: Iterable[Mapping], layout: StructType) -
     return small_table(spark, rows, layout)
 
 
+def write_csv(path: Path, records: Iterable[Mapping]) -> str:
+    """Write salary records that need no quoting as a headed CSV file."""
+    lines = [SALARY_FIELDS, *(map(str, record.values()) for record in records)]
+    path.write_text("".join(",".join(line) + "\r\n" for line in lines))
+    return str(path)
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, or of plain values if one column is named."""
     collected = (rows.select(*columns) if columns else rows).collect()

@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, bag, defined_rows, salary, write_csv
 from wagemill.cli import main
+from wagemill.plans.incremental import RunningSummary
 from wagemill.registry import named_queries
+from wagemill.streaming.monitors import prediction_windows_table
 
 
 @pytest.fixture
@@ -35,10 +37,8 @@ def test_the_stages_one_by_one_give_what_the_daily_command_gives(spark, run, tmp
 
 
 def test_a_trained_model_answers_alike_in_batch_and_stream(spark, run, tmp_path):
-    shared = (
-        " --requests {data}/prediction_requests.parquet --model {out}/model"
-        " --log {out}/log --quarantine {out}/bad"
-    )
+    inputs = " --requests {data}/prediction_requests.parquet --model {out}/model"
+    shared = inputs + " --log {out}/log --quarantine {out}/bad"
     assert run("train --salaries {data}/job_salaries.parquet --model {out}/model --robust") == 0
     assert run("predict --run-id 1 --replies {out}/batch" + shared) == 0
     assert run("answer --checkpoint {out}/progress --replies {out}/stream" + shared) == 0
@@ -48,6 +48,35 @@ def test_a_trained_model_answers_alike_in_batch_and_stream(spark, run, tmp_path)
     assert not batch.isEmpty()
     assert_same_rows(stream, batch.toArrow())
 
+    assert run("watch-predictions --output {out}/watch" + inputs) == 0
+    windows = prediction_windows_table(spark, f"{tmp_path}/watch/windows").read()
+    assert sum(bag(windows, "predictions").elements()) == 4 * batch.where("error IS NULL").count()
+
+
+def test_a_resent_export_is_merged_into_an_ingested_table(spark, run, tmp_path):
+    write_csv(tmp_path / "first.csv", [salary()])
+    write_csv(tmp_path / "resent.csv", [salary(), salary(remote_ratio=50)])
+    lines = [
+        "publish --csv {out}/first.csv --topic {out}/topic",
+        "ingest --topic {out}/topic --salaries {out}/all --quarantine {out}/q --checkpoint {out}/p",
+        *["merge --csv {out}/resent.csv --salaries {out}/all"] * 2,
+    ]
+    assert [run(line) for line in lines] == [0] * 4
+    assert bag(spark.read.parquet(f"{tmp_path}/all"), "remote_ratio") == {100: 1, 50: 1}
+
+
+def test_backfill_load_and_summarize(spark, run, tiny_dir, tmp_path):
+    assert run("backfill --csv {data}/salary_csv_records.parquet --output {out}") == 0
+    assert run("load --stage {data}/staged_salaries.parquet --warehouse {out}") == 0
+    assert run("summarize --salaries {data}/job_salaries.parquet --output {out}/summary") == 0
+    written = {
+        "csv_backfill": spark.read.parquet(f"{tmp_path}/all_data"),
+        "load_by_name": spark.read.parquet(f"{tmp_path}/salary_data"),
+        "incremental_summary_merge": RunningSummary(spark, f"{tmp_path}/summary").read(),
+    }
+    for name, rows in written.items():
+        assert_same_rows(rows, defined_rows(tiny_dir, name))
+
 
 def test_queries_are_listed_and_run_by_name(spark, run, tiny_dir, tmp_path, capsys):
     assert run("list") == 0

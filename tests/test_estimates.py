@@ -9,7 +9,7 @@ from wagemill.schemas import REQUEST_FIELDS, SALARY_FIELDS
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
+def data_dir(request, as_if_large):
     return request.getfixturevalue(request.param)
 
 
@@ -66,3 +66,4 @@ def test_a_title_just_at_the_threshold_survives_a_long_tail(spark):
     requests = many_titles(spark, 200_000).select(body)
     [(title, estimate, total)] = estimates.frequent_titles(requests).collect()
     assert (title, total) == ("Common", 200_000) and abs(estimate - 2000) <= 400
+    assert estimates.frequent_titles(requests.where("body = ''")).isEmpty()

@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, request, salary, table
-from wagemill.errors import EmptyInputError, RowCountError
+from tests.support import bag, request, salary, table, write_csv
+from wagemill.errors import EmptyInputError, JobError, RowCountError
 from wagemill.models.scoring import Scorer
 from wagemill.plans.backfill import backfill_snapshot, merge_csv
 from wagemill.plans.daily import extract_and_load, run_day
@@ -14,15 +14,7 @@ from wagemill.plans.incremental import RunningSummary, YearlySnapshot
 from wagemill.plans.predict import PredictionTables, predict_batch
 from wagemill.plans.snapshots import write_snapshots
 from wagemill.plans.warehouse import SALARY_TABLE, append_staged, refresh_warehouse
-from wagemill.schemas import (
-    LONG,
-    PREDICTION_LOG,
-    REQUEST,
-    SALARY,
-    SALARY_FIELDS,
-    SALARY_SNAPSHOT,
-    schema,
-)
+from wagemill.schemas import LONG, PREDICTION_LOG, REQUEST, SALARY, SALARY_SNAPSHOT, schema
 from wagemill.session import unique_name
 from wagemill.sources.jdbc import session_database
 from wagemill.sources.tables import ParquetTable
@@ -47,12 +39,6 @@ def log(spark):
     return table(spark, answers, PREDICTION_LOG)
 
 
-def write_csv(path, records):
-    lines = [SALARY_FIELDS, *(map(str, record.values()) for record in records)]
-    path.write_text("".join(",".join(line) + "\r\n" for line in lines))
-    return str(path)
-
-
 def test_no_complete_salary_row_fails_and_keeps_the_last_snapshot(spark, log, tmp_path):
     write_snapshots(table(spark, [salary()], SALARY), log, str(tmp_path))
     with pytest.raises(EmptyInputError):
@@ -151,6 +137,14 @@ def test_a_merge_counts_copies_and_a_second_one_inserts_nothing(spark, tmp_path)
     assert salary_table.read().count() == 6
 
 
+def test_a_merge_refuses_to_alter_a_ratio_for_an_integer_table(spark, tmp_path):
+    salary_table = ParquetTable(spark, str(tmp_path / "salaries"), SALARY)
+    export = write_csv(tmp_path / "a.csv", [salary(), salary(remote_ratio=33.5)])
+    with pytest.raises(JobError, match="cannot hold"):
+        merge_csv(spark, export, salary_table)
+    assert salary_table.read().isEmpty()
+
+
 def test_the_running_summary_continues_from_its_stored_progress(spark, tmp_path):
     layout = schema(SALARY, row_id=LONG)
     records = [

@@ -25,6 +25,8 @@ MEASURES = ["median_salary", "remote_ratio_mean", "senior_share"]
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

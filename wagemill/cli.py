@@ -30,7 +30,8 @@ from wagemill.schemas import (
     REJECTED_REQUEST,
     REPLY,
     REQUEST,
-    SALARY_SNAPSHOT,
+    SALARY_FIELDS,
+    pick,
 )
 from wagemill.session import build_session
 from wagemill.sources.locations import open_table, open_topic, open_warehouse, read_table
@@ -130,13 +131,13 @@ def load(spark: SparkSession, *, stage: str, warehouse: str) -> None:
 
 
 def backfill(spark: SparkSession, *, csv: str, output: str, single_line: bool = False) -> None:
-    """Write a clean salary snapshot straight from a CSV export."""
+    """Write a clean all_data snapshot straight from a CSV export."""
     backfill_snapshot(spark, csv, output, multi_line=not single_line)
 
 
 def merge(spark: SparkSession, *, csv: str, salaries: str, single_line: bool = False) -> None:
-    """Add the records of a resent export that a snapshot-typed salary table lacks."""
-    table = open_table(spark, salaries, SALARY_SNAPSHOT)
+    """Add the records of a resent export that the salary table lacks."""
+    table = open_table(spark, salaries, pick(read_table(spark, salaries).schema, *SALARY_FIELDS))
     print(f"{merge_csv(spark, csv, table, multi_line=not single_line).count()} records inserted")
 
 

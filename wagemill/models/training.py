@@ -12,15 +12,16 @@ from wagemill.models.least_squares import fit_least_squares
 from wagemill.models.linear import Fit, register_model
 from wagemill.models.scoring import Scorer
 from wagemill.operators.cleaning import complete_salaries
+from wagemill.schemas import LABEL_ENCODER
 from wagemill.session import materialize
-from wagemill.sources.files import write_dataset
 
 FitMethod = Callable[[DataFrame], Fit]
 
 
 def train_encoders(salary_table: DataFrame, path: str) -> DataFrame:
-    """Number the labels of the salary table and save them as an encoder table."""
-    return write_dataset(number_labels(complete_salaries(salary_table)), path)
+    """Number the labels of the salary table and save them as encoders under a new path."""
+    number_labels(complete_salaries(salary_table)).write.parquet(path, mode="errorifexists")
+    return salary_table.sparkSession.read.schema(LABEL_ENCODER).parquet(path)
 
 
 def train_linear(

@@ -5,11 +5,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.errors import JobError
+from wagemill.functions.numbers import Fractions, convert
 from wagemill.operators.cleaning import cast_to, complete_salaries, lenient_casts, require_rows
 from wagemill.operators.columns import with_columns_once
 from wagemill.operators.lookup import Lookup
 from wagemill.operators.ordering import with_running_total
-from wagemill.schemas import LONG, SALARY_FIELDS, SALARY_SNAPSHOT
+from wagemill.plans.snapshots import SALARIES
+from wagemill.schemas import DOUBLE, LONG, SALARY_FIELDS, SALARY_SNAPSHOT
 from wagemill.session import materialize
 from wagemill.sources.files import write_dataset
 from wagemill.sources.salary_csv import read_salary_csv
@@ -25,9 +28,9 @@ def clean_csv_records(records: DataFrame) -> DataFrame:
 def backfill_snapshot(
     spark: SparkSession, csv_location: str, folder: str, multi_line: bool = True
 ) -> DataFrame:
-    """Replace a snapshot by the clean records of an export. Fails if there are none."""
+    """Replace ``all_data`` under ``folder`` by an export's clean records. None is an error."""
     records = clean_csv_records(read_salary_csv(spark, csv_location, multi_line))
-    return write_dataset(require_rows(records, "complete CSV records"), folder)
+    return write_dataset(require_rows(records, "complete CSV records"), f"{folder}/{SALARIES}")
 
 
 def missing_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def missing_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     Each record starts at a balance of ``-s`` and every candidate adds one; those that take the
     balance above zero are returned.
     """
-    # Matching on a hash first spares all the stored rows that no candidate equals the sort.
+    # Matching on a hash first keeps stored rows that equal no candidate out of the sort.
     fingerprint = F.xxhash64(*SALARY_FIELDS).alias("fingerprint")
     offered = Lookup.of(candidates.select(fingerprint).distinct())
     comparable = cast_to(complete_salaries(stored), SALARY_SNAPSHOT).select("*", fingerprint)
@@ -61,12 +64,16 @@ def merge_csv(
     """Insert the records of a resent export that the table lacks, and return them.
 
     Every run compares with what is stored at that moment, so a repeat or a retry inserts nothing
-    twice. That needs a table that keeps ``remote_ratio`` as a double, like the records.
+    twice. A record must therefore be stored unchanged: if the table's ``remote_ratio`` is an
+    integer and a missing record's is not, the job fails before it inserts any.
     """
     stored = salary_table.read()
-    if stored.schema["remote_ratio"].dataType != SALARY_SNAPSHOT["remote_ratio"].dataType:
-        raise ValueError("the salary table must hold remote_ratio as a double")
     candidates = materialize(clean_csv_records(read_salary_csv(spark, csv_location, multi_line)))
     missing = materialize(missing_records(candidates, stored))
-    salary_table.append(missing, f"merge-{uuid.uuid4().hex}")
+
+    ratio_type = stored.schema["remote_ratio"].dataType
+    ratio = convert(F.col("remote_ratio"), DOUBLE, ratio_type, Fractions.REFUSE)
+    if ratio_type != DOUBLE and not missing.where(ratio.isNull()).isEmpty():
+        raise JobError("the export has remote ratios that the salary table cannot hold")
+    salary_table.append(missing.withColumn("remote_ratio", ratio), f"merge-{uuid.uuid4().hex}")
     return missing

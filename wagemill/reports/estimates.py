@@ -82,6 +82,8 @@ def frequent_titles(requests: DataFrame, least_share: float = 0.01) -> DataFrame
             F.count("*").alias("requests"),
             F.expr(f"approx_top_k_accumulate(job_title, {tracked})").alias("sketch"),
         )
+        # Without a key, a task that gets no lane would emit a blank sketch, which Spark rejects.
+        .groupBy(F.lit(True).alias("all_lanes"))
         .agg(F.sum("requests").alias("total_requests"), F.expr(top).alias("top"))
         .select(F.inline("top").alias("job_title", "estimated_requests"), "total_requests")
         .where(F.col("estimated_requests") >= cut * F.col("total_requests"))
