@@ -45,7 +45,7 @@ def missing_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     fingerprint = F.xxhash64(*SALARY_FIELDS).alias("fingerprint")
     offered = Lookup.of(candidates.select(fingerprint).distinct())
     comparable = cast_to(complete_salaries(stored), SALARY_SNAPSHOT).select("*", fingerprint)
-    held = (
+    held = materialize(
         offered.attach_to(comparable, ["fingerprint"], "inner")
         .groupBy(*SALARY_FIELDS)
         .agg(F.lit(None).cast(LONG).alias("record_id"), (-F.count("*")).alias("change"))
