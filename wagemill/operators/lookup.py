@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from wagemill.session import materialize, materialize_and_measure
 
@@ -27,7 +27,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute a table of text and number columns, and measure it in the same pass."""
+        """Compute a table of texts, numbers and number arrays, and measure it in the same pass."""
         stored, size = materialize_and_measure(table, F.sum(_row_bytes(table.schema)))
         budget = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         return cls(stored, (size or 0) <= int(budget))
@@ -50,12 +50,13 @@ class Lookup:
 
 
 def _row_bytes(layout: StructType) -> Column:
-    text_bytes = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in layout
-        if isinstance(field.dataType, StringType)
-    ]
-    return sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(layout)).cast("long"))
+    total = F.lit(_BYTES_PER_FIELD * len(layout)).cast("long")
+    for field in layout:
+        if isinstance(field.dataType, StringType):
+            total += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            total += _BYTES_PER_FIELD * F.coalesce(F.array_size(field.name), F.lit(0))
+    return total
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
