@@ -36,16 +36,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with 30,000 realistic salary rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The same kind of data at a tenth of the size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The same kind of data at ten times the size."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -14,6 +14,11 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """How many bytes a table may measure and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A computed table with one row per key, whose size has been measured.
@@ -29,8 +34,7 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute a table of texts, numbers and number arrays, and measure it in the same pass."""
         stored, size = materialize_and_measure(table, F.sum(_row_bytes(table.schema)))
-        budget = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        return cls(stored, (size or 0) <= int(budget))
+        return cls(stored, (size or 0) <= broadcast_budget(table.sparkSession))
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Some of the rows and columns, which need no measuring of their own."""
