@@ -128,9 +128,13 @@ class Deobfuscator:
         spacers = spacers[self._is_spacer.take(codes[spacers], mode="clip")]
         spacers = spacers[:-1][spacers[1:] - spacers[:-1] == 2]
         in_word[spacers] = in_word[spacers + 2] = True
-        spacers = spacers[is_letter[spacers - 1] | is_letter[spacers + 1] | is_letter[spacers + 3]]
+        # Formulas such as "a + b" and rows of digits are no sign.
+        middles = spacers + 1
+        is_digit = (codes[middles] >= ord("0")) & (codes[middles] <= ord("9"))
+        beside_letter = is_letter[middles - 2] | is_letter[middles + 2]
+        middles = middles[is_letter[middles] | is_digit & beside_letter]
 
-        signs = np.concatenate([lookalikes, repeats, spacers])
+        signs = np.concatenate([lookalikes, repeats, middles])
         if not len(signs):
             return []
         stretches = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2)
@@ -180,13 +184,12 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     exclaimed_from = len(stretch.rstrip("!"))
     for place, seen in enumerate(stretch):
         is_out_of_place = seen in LOOKALIKES and place < exclaimed_from
-        is_repeat = place > 0 and stretch[place - 1] == seen
-        readings = [(seen, _LITERAL_IN_WORD_COST if is_out_of_place and not is_repeat else 0.0)]
+        readings = [(seen, _LITERAL_IN_WORD_COST if is_out_of_place else 0.0)]
         if is_out_of_place:
             readings += [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES[seen]]
         if seen in SPACERS:
             readings.append(("", _SPACER_COST))
-        elif is_repeat:
+        elif place > 0 and stretch[place - 1] == seen:
             is_stretched = 3 * seen in stretch[max(0, place - 2) : place + 2]
             readings.append(("", _STRETCHED_COST if is_stretched else _DOUBLED_COST))
         yield readings
