@@ -8,15 +8,12 @@ from wagemill.operators.conform import conform
 from wagemill.operators.messages import encode_salaries, type_deliveries, with_json_fields
 from wagemill.operators.requests import parse_requests
 from wagemill.operators.summary import summarize_pay
-from wagemill.schemas import (
-    MESSAGE_ID,
-    PREDICTION_SNAPSHOT,
-    SALARY_FIELDS,
-    SALARY_SNAPSHOT,
-    WAREHOUSE_SUMMARY,
-)
+from wagemill.plans.warehouse import SUMMARY_TABLE, store
+from wagemill.schemas import MESSAGE_ID, PREDICTION_SNAPSHOT, SALARY_FIELDS, SALARY_SNAPSHOT
+from wagemill.session import scratch_folder
 from wagemill.sources.data_folder import DataFolder
 from wagemill.sources.salary_csv import split_csv_records
+from wagemill.sources.warehouses import FolderWarehouse
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +58,11 @@ def cast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pay summary as its warehouse table would hold it."""
+    """Fit the pay summary to its warehouse table, quarantining misfits; that table."""
     summary = summarize_pay(DataFolder(spark, data_dir).complete_salaries())
-    return conform(summary, WAREHOUSE_SUMMARY).accepted
+    warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
+    store(conform(summary, SUMMARY_TABLE.layout), warehouse, SUMMARY_TABLE.name, "overwrite")
+    return warehouse.read(SUMMARY_TABLE.name)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

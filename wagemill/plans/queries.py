@@ -108,7 +108,7 @@ def load_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged export into an empty warehouse salary table; that table."""
     warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
     staged = DataFolder(spark, data_dir).path("staged_salaries")
-    append_staged(spark, staged, warehouse, SALARY_TABLE)
+    append_staged(spark, staged, warehouse, SALARY_TABLE, "export")
     return warehouse.read(SALARY_TABLE.name)
 
 

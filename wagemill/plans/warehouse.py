@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagemill.errors import RowCountError
+from wagemill.errors import JobError, RowCountError
 from wagemill.operators.conform import Split, conform
 from wagemill.operators.summary import dollar_total
 from wagemill.plans import snapshots
-from wagemill.schemas import WAREHOUSE_PREDICTION, WAREHOUSE_SALARY, WAREHOUSE_SUMMARY
-from wagemill.session import run_together
-from wagemill.sources.files import read_dataset, read_datasets, write_dataset
+from wagemill.schemas import (
+    BOOLEAN,
+    LONG,
+    TEXT,
+    WAREHOUSE_PREDICTION,
+    WAREHOUSE_SALARY,
+    WAREHOUSE_SUMMARY,
+    schema,
+)
+from wagemill.session import run_together, small_table
+from wagemill.sources.files import dataset_folders, read_by_layout, read_dataset, write_dataset
 from wagemill.sources.warehouses import Warehouse, WriteMode
 
 
@@ -33,6 +41,8 @@ PREDICTION_TABLE = Table("prediction_data", WAREHOUSE_PREDICTION, snapshots.PRED
 SUMMARY_TABLE = Table("transformed_salary_data", WAREHOUSE_SUMMARY, snapshots.SUMMARY)
 TABLES = (SALARY_TABLE, PREDICTION_TABLE, SUMMARY_TABLE)
 
+_JOURNAL = schema(entry=LONG, load_name=TEXT, finished=BOOLEAN, loaded=LONG, quarantined=LONG)
+
 
 class TableLoad(NamedTuple):
     """What a refresh put into one table, measured on the table itself."""
@@ -67,27 +77,55 @@ def refresh_warehouse(
 
 
 def append_staged(
-    spark: SparkSession, staged_folder: str, warehouse: Warehouse, table: Table
+    spark: SparkSession, staged_folder: str, warehouse: Warehouse, table: Table, load_id: str
 ) -> None:
-    """Append all Parquet files of a staged folder to a table, whatever their columns."""
-    split = conform(read_dataset(spark, staged_folder), table.layout)
-    store(split, warehouse, table.name, "append")
+    """Append all Parquet files of a staged folder to a table, whatever their columns and types.
+
+    The small table ``<table>_loads`` notes the end of each load and the row counts at its start.
+    A retry under the same ``load_id`` sees from them which writes took place and does the others;
+    it fails if a database has kept only a part of one. No new load starts before the last is done.
+    """
+    split = _conform_files(spark, staged_folder, table.layout)
+    writes = dict(zip((table.name, quarantine_of(table.name)), split, strict=True))
+    journal = warehouse.read_or_empty(f"{table.name}_loads", _JOURNAL)
+    is_done = F.bool_or((F.col("load_name") == load_id) & F.col("finished"))
+    (done, last), *counts = run_together(
+        spark,
+        journal.agg(is_done, F.max(F.struct(*_JOURNAL.names))).first,
+        *(warehouse.read_or_empty(name, rows.schema).count for name, rows in writes.items()),
+    )
+
+    def note(*entry: object) -> None:
+        warehouse.write(f"{table.name}_loads", small_table(spark, [entry], _JOURNAL), "append")
+
+    if done:
+        return
+    entry = last.entry + 1 if last else 0
+    if last is None or last.finished:
+        note(entry, load_id, False, *counts)
+        store(split, warehouse, table.name, "append")
+    elif last.load_name != load_id:
+        raise JobError(f"the load {last.load_name} into {table.name} is unfinished; retry it first")
+    else:
+        added = (counts[0] - last.loaded, counts[1] - last.quarantined)
+        for (name, rows), already in zip(writes.items(), added, strict=True):
+            if not already:
+                warehouse.write(name, rows, "append")
+            elif already != rows.count():
+                raise RowCountError(f"{name} has changed by {already} rows since {load_id} began")
+    note(entry + 1, load_id, True, None, None)
 
 
 def combine_staged(
     spark: SparkSession, stage_folder: str, warehouse: Warehouse, name: str, layout: StructType
 ) -> None:
-    """Recreate one table from all datasets of a staging area, each row with its ``dataset_name``.
-
-    Each dataset is fitted to the table on its own, as a column's type may differ between them.
-    """
-    splits = {
-        dataset: conform(rows, layout)
-        for dataset, rows in read_datasets(spark, stage_folder).items()
-    }
-    accepted = _stack({dataset: split.accepted for dataset, split in splits.items()})
-    rejected = _stack({dataset: split.rejected for dataset, split in splits.items()})
-    store(Split(accepted, rejected), warehouse, name, "overwrite")
+    """Recreate one table from all staged datasets, each row with its ``dataset_name``."""
+    splits = []
+    for dataset, folder in dataset_folders(spark, stage_folder).items():
+        label = F.lit(dataset).alias("dataset_name")
+        accepted, rejected = _conform_files(spark, folder, layout)
+        splits.append(Split(accepted.select(label, "*"), rejected.select(label, "*")))
+    store(_stack(splits), warehouse, name, "overwrite")
 
 
 def store(split: Split, warehouse: Warehouse, name: str, mode: WriteMode) -> None:
@@ -102,9 +140,12 @@ def store(split: Split, warehouse: Warehouse, name: str, mode: WriteMode) -> Non
     run_together(split.accepted.sparkSession, load, quarantine)
 
 
-def _stack(datasets: dict[str, DataFrame]) -> DataFrame:
-    named = [rows.select(F.lit(name).alias("dataset_name"), "*") for name, rows in datasets.items()]
-    return reduce(DataFrame.unionByName, named)
+def _conform_files(spark: SparkSession, folder: str, layout: StructType) -> Split:
+    return _stack([conform(rows, layout) for rows in read_by_layout(spark, folder)])
+
+
+def _stack(splits: list[Split]) -> Split:
+    return Split(*(reduce(DataFrame.unionByName, side) for side in zip(*splits, strict=True)))
 
 
 def _refresh_table(

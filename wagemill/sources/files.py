@@ -1,5 +1,9 @@
 """Parquet datasets on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,25 +39,49 @@ def write_dataset(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.parquet`` file of a dataset, with the columns of all of them. None is an error."""
+def read_dataset(spark: SparkSession, folder: str, parts: list[str] | None = None) -> DataFrame:
+    """Every ``*.parquet`` file of a dataset, with the columns of all of them. None is an error.
+
+    Given ``parts``, only those files and subfolders of it are read.
+    """
+    reader = spark.read.options(pathGlobFilter="*.parquet", mergeSchema=True)
     try:
-        return spark.read.parquet(folder, pathGlobFilter="*.parquet", mergeSchema=True)
+        if parts is None:
+            return reader.parquet(_escaped(folder))
+        return reader.option("basePath", folder).parquet(*map(_escaped, parts))
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
             raise EmptyInputError(f"there are no Parquet files in {folder}") from error
         raise
 
 
-def read_datasets(spark: SparkSession, parent: str) -> dict[str, DataFrame]:
-    """All datasets directly under ``parent``, by name, each with the layout its files declare."""
-    datasets = {
-        base_name(path): read_dataset(spark, path)
-        for path in matching_paths(spark, f"{parent}/[^._]*")
-    }
-    if not datasets:
+def read_by_layout(
+    spark: SparkSession, folder: str, parts: list[str] | None = None
+) -> list[DataFrame]:
+    """``read_dataset`` as one table, or as several if the files disagree about a column's type."""
+    whole = _read_if_mergeable(spark, folder, parts)
+    if whole is not None:
+        return [whole]
+    reader = spark.read.schema("unread int").option("pathGlobFilter", "*.parquet")
+    listed = reader.option("basePath", folder).parquet(*map(_escaped, parts or [folder]))
+    waiting = [sorted(map(unquote, listed.inputFiles()))]
+    groups: dict[str, list[str]] = {}
+    while waiting:
+        files = waiting.pop()
+        rows = _read_if_mergeable(spark, folder, files)
+        if rows is None:
+            waiting += [files[: len(files) // 2], files[len(files) // 2 :]]
+        else:
+            groups.setdefault(rows.schema.simpleString(), []).extend(files)
+    return [read_dataset(spark, folder, files) for files in groups.values()]
+
+
+def dataset_folders(spark: SparkSession, parent: str) -> dict[str, str]:
+    """All datasets directly under ``parent``, by name. None is an error."""
+    folders = {base_name(path): path for path in matching_paths(spark, f"{parent}/[^._]*")}
+    if not folders:
         raise EmptyInputError(f"there are no datasets in {parent}")
-    return datasets
+    return folders
 
 
 def part_files(dataset: DataFrame) -> DataFrame:
@@ -62,3 +90,19 @@ def part_files(dataset: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_bytes"),
     ).agg(F.count("*").alias("file_rows"))
+
+
+def _read_if_mergeable(
+    spark: SparkSession, folder: str, files: list[str] | None = None
+) -> DataFrame | None:
+    try:
+        return read_dataset(spark, folder, files)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+
+
+def _escaped(path: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

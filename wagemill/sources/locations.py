@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wagemill.errors import JobError
-from wagemill.sources.files import read_dataset
 from wagemill.sources.jdbc import Database, JdbcTable
-from wagemill.sources.tables import AppendTable, ParquetTable
+from wagemill.sources.tables import AppendTable, ParquetTable, read_parquet_table
 from wagemill.sources.topics import FolderTopic, KafkaTopic, Topic
 from wagemill.sources.warehouses import (
     CatalogWarehouse,
@@ -41,7 +40,7 @@ def open_table(spark: SparkSession, location: str, layout: StructType) -> Append
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """The rows at a location as for ``open_table``, with whatever columns they have there."""
     if not location.startswith("jdbc:"):
-        return read_dataset(spark, location)
+        return read_parquet_table(spark, location)
     database, name, split_column = _jdbc_parts(location)
     return database.read(spark, name, split_column)
 

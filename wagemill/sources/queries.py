@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.operators.conform import conform
-from wagemill.schemas import DELIVERY, WAREHOUSE_PREDICTION
+from wagemill.plans.warehouse import PREDICTION_TABLE, store
+from wagemill.schemas import DELIVERY
 from wagemill.session import scratch_folder, unique_name
 from wagemill.sources.data_folder import DataFolder
 from wagemill.sources.files import part_files, read_dataset
@@ -26,10 +27,11 @@ def discover_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction log as a table of the Spark catalog, in a new namespace of its own."""
+    """Replace an outdated catalog table by the prediction log, quarantining misfits; the table."""
     warehouse = CatalogWarehouse.create(
         spark, unique_name("warehouse"), scratch_folder(spark, "warehouse")
     )
-    log = conform(DataFolder(spark, data_dir).read("new_predictions"), WAREHOUSE_PREDICTION)
-    warehouse.write("prediction_data", log.accepted, "overwrite")
-    return warehouse.read("prediction_data")
+    log = DataFolder(spark, data_dir).read("new_predictions")
+    warehouse.write(PREDICTION_TABLE.name, log, "append")
+    store(conform(log, PREDICTION_TABLE.layout), warehouse, PREDICTION_TABLE.name, "overwrite")
+    return warehouse.read(PREDICTION_TABLE.name)

@@ -8,16 +8,24 @@ second attempt takes the place of the first instead of adding to it.
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagemill.errors import StaleVersionError
-from wagemill.schemas import LONG, TEXT, schema
+from wagemill.errors import EmptyInputError, JobError, StaleVersionError
+from wagemill.schemas import BOOKKEEPING_COLUMNS, LONG, TEXT, schema
 from wagemill.session import small_table
-from wagemill.sources.files import base_name, finished_datasets, matching_paths, write_dataset
+from wagemill.sources.files import (
+    base_name,
+    finished_datasets,
+    matching_paths,
+    read_by_layout,
+    read_dataset,
+    write_dataset,
+)
 
 
 class AppendTable(Protocol):
@@ -32,28 +40,56 @@ class AppendTable(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def refused_field(self) -> Column:
+        """For rows in the declared layout, the first column too narrow for its value, or null."""
+
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """An ``AppendTable`` with one folder per load. A load is read once it is complete."""
+    """An ``AppendTable`` with one folder per load. A load is read once it is complete.
+
+    Parquet files that the folder already holds are left in place and count as its first load.
+    """
 
     spark: SparkSession
     folder: str
     layout: StructType
 
     def create_if_absent(self) -> None:
-        if not self._loads("*"):
+        if not _loads(self.spark, self.folder) and not _plain_parts(self.spark, self.folder):
             self.append(small_table(self.spark, [], self.layout), "created")
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        if not self._loads(checked_load_id(load_id)):
+        if not _loads(self.spark, self.folder, checked_load_id(load_id)):
             write_dataset(_as_stored(rows, self.layout), f"{self.folder}/load_id={load_id}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.layout).parquet(*self._loads("*"))
+        """All rows. A column in which the first load has a wider type keeps that type."""
+        if not _plain_parts(self.spark, self.folder):
+            return self.spark.read.schema(self.layout).parquet(*_loads(self.spark, self.folder))
+        stored = read_parquet_table(self.spark, self.folder)
+        declared = small_table(self.spark, [], self.layout)
+        return _union_of_records(declared, stored, self.folder).select(*self.layout.names)
+
+    def refused_field(self) -> Column:
+        return F.lit(None).cast(TEXT)
 
-    def _loads(self, pattern: str) -> list[str]:
-        return finished_datasets(self.spark, f"{self.folder}/load_id={pattern}")
+
+def read_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A plain Parquet dataset, a ``ParquetTable`` or a mix of both, with the columns it has.
+
+    Spark's own reader would include unfinished loads, and overlook plain files beside loads.
+    """
+    if not matching_paths(spark, f"{folder}/load_id=*"):
+        return read_dataset(spark, folder)
+    tables = [
+        rows.drop("load_id")
+        for parts in filter(None, [_loads(spark, folder), _plain_parts(spark, folder)])
+        for rows in read_by_layout(spark, folder, parts)
+    ]
+    if not tables:
+        raise EmptyInputError(f"there is no finished load in {folder}")
+    return reduce(partial(_union_of_records, folder=folder), tables)
 
 
 @dataclass(frozen=True)
@@ -175,6 +211,23 @@ def checked_load_id(load_id: str) -> str:
     return load_id
 
 
+def _loads(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    return finished_datasets(spark, f"{folder}/load_id={pattern}")
+
+
+def _plain_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files and partition folders that no load has written."""
+    parts = matching_paths(spark, f"{folder}/[^._]*{{.parquet,=*}}")
+    return [part for part in parts if not base_name(part).startswith("load_id=")]
+
+
+def _union_of_records(rows: DataFrame, more: DataFrame, folder: str) -> DataFrame:
+    lacking = set(rows.columns) - set(map(str.lower, more.columns)) - set(BOOKKEEPING_COLUMNS)
+    if lacking:
+        raise JobError(f"files in {folder} lack the columns {sorted(lacking)}")
+    return rows.unionByName(more, allowMissingColumns=True)
+
+
 def _as_stored(rows: DataFrame, layout: StructType) -> DataFrame:
     """The table's columns in the table's types, so that all of its files can be read together."""
     return rows.select(*layout.names).to(layout)

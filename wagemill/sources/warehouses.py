@@ -4,7 +4,10 @@ from dataclasses import dataclass
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from wagemill.session import small_table
+from wagemill.sources.files import matching_paths
 from wagemill.sources.jdbc import Database
 
 WriteMode = Literal["overwrite", "append"]
@@ -19,6 +22,9 @@ class Warehouse(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table with the layout that the warehouse reports."""
 
+    def read_or_empty(self, name: str, layout: StructType) -> DataFrame:
+        """The table, or no rows of this layout if there is none yet."""
+
 
 @dataclass(frozen=True)
 class FolderWarehouse:
@@ -33,6 +39,10 @@ class FolderWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def read_or_empty(self, name: str, layout: StructType) -> DataFrame:
+        found = matching_paths(self.spark, f"{self.folder}/{name}")
+        return self.spark.read.schema(layout).parquet(*found)
+
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
@@ -54,6 +64,10 @@ class CatalogWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")
 
+    def read_or_empty(self, name: str, layout: StructType) -> DataFrame:
+        exists = self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+        return self.read(name) if exists else small_table(self.spark, [], layout)
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
@@ -67,3 +81,7 @@ class JdbcWarehouse:
 
     def read(self, name: str) -> DataFrame:
         return self.database.read(self.spark, name)
+
+    def read_or_empty(self, name: str, layout: StructType) -> DataFrame:
+        self.database.write(small_table(self.spark, [], layout), name, "ignore")
+        return self.read(name)
