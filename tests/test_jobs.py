@@ -14,7 +14,7 @@ from wagemill.plans.incremental import RunningSummary, YearlySnapshot
 from wagemill.plans.predict import PredictionTables, predict_batch
 from wagemill.plans.snapshots import write_snapshots
 from wagemill.plans.warehouse import SALARY_TABLE, append_staged, refresh_warehouse
-from wagemill.schemas import LONG, PREDICTION_LOG, REQUEST, SALARY, SALARY_SNAPSHOT, schema
+from wagemill.schemas import LONG, PREDICTION_LOG, REQUEST, SALARY, SALARY_SNAPSHOT, TEXT, schema
 from wagemill.session import unique_name
 from wagemill.sources.jdbc import session_database
 from wagemill.sources.tables import ParquetTable
@@ -33,6 +33,20 @@ class LossyWarehouse(FolderWarehouse):
         super().write(name, rows.limit(1), mode)
 
 
+class CrashingWarehouse:
+    """Breaks off a load so that only the table ``written`` has got its rows."""
+
+    def __init__(self, warehouse, written):
+        self.warehouse, self.written = warehouse, written
+        self.read_or_empty = warehouse.read_or_empty
+
+    def write(self, name, rows, mode):
+        if name in (self.written, "salary_data_loads"):
+            self.warehouse.write(name, rows, mode)
+        if name != "salary_data_loads":
+            raise ConnectionError("a crash, made up for the test")
+
+
 @pytest.fixture
 def log(spark):
     answers = [salary(predicted_salary=amount) for amount in (9e4, 9e4, math.nan)]
@@ -72,12 +86,39 @@ def test_a_refresh_replaces_the_tables_and_quarantines_misfits(spark, log, tmp_p
 def test_a_staged_export_is_appended_and_no_row_is_lost(spark, awkward_dir, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path))
     export = f"{awkward_dir}/staged_salaries.parquet"
-    for _ in range(2):
-        append_staged(spark, export, warehouse, SALARY_TABLE)
+    for load_id in ("monday", "tuesday", "monday"):
+        append_staged(spark, export, warehouse, SALARY_TABLE, load_id)
     written = [warehouse.read(name).count() for name in ("salary_data", "salary_data_quarantine")]
     assert all(written) and sum(written) == 2 * spark.read.parquet(export).count()
 
 
+def test_staged_files_may_differ_in_the_type_of_a_column(spark, tmp_path):
+    staged, warehouse = str(tmp_path / "old [1] export"), FolderWarehouse(spark, str(tmp_path))
+    spelled = [salary(salary="1.5"), salary(salary="n/a")]
+    as_text = table(spark, spelled, schema(SALARY, salary=TEXT))
+    for rows in (as_text, table(spark, [salary(salary=2.5)] * 3, SALARY).drop("job_title")):
+        rows.write.parquet(staged, mode="append", partitionBy=["work_year"])
+    append_staged(spark, staged, warehouse, SALARY_TABLE, "mixed")
+    loaded = bag(warehouse.read("salary_data"), "work_year", "salary", "job_title")
+    assert loaded == {(2023, 1.5, "Data Scientist"): 1, (2023, 2.5, None): 3}
+    assert bag(warehouse.read("salary_data_quarantine"), "bad_field") == {"salary": 1}
+
+
+@pytest.mark.parametrize("kind", WAREHOUSES)
+def test_a_load_that_crashed_after_either_write_adds_no_row_twice(spark, tmp_path, kind):
+    warehouse, staged = WAREHOUSES[kind](spark, f"{tmp_path}/warehouse"), f"{tmp_path}/staged"
+    table(spark, [salary(), salary(), salary(work_year=2**31)], SALARY).write.parquet(staged)
+    names = ("salary_data", "salary_data_quarantine")
+    for written in names:
+        crashing = CrashingWarehouse(warehouse, written)
+        with pytest.raises(ConnectionError):
+            append_staged(spark, staged, crashing, SALARY_TABLE, written)
+        with pytest.raises(JobError, match="is unfinished"):
+            append_staged(spark, staged, warehouse, SALARY_TABLE, "another")
+        append_staged(spark, staged, warehouse, SALARY_TABLE, written)
+    assert [warehouse.read(name).count() for name in names] == [4, 2]
+
+
 def test_a_retried_day_adds_nothing_twice_but_the_next_day_does(spark, log, tmp_path):
     salary_table = ParquetTable(spark, str(tmp_path / "salaries"), SALARY)
     warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse"))
@@ -90,6 +131,7 @@ def test_a_retried_day_adds_nothing_twice_but_the_next_day_does(spark, log, tmp_
     }
     with pytest.raises(RowCountError):
         run_day(spark, "monday", **flow, warehouse=LossyWarehouse(spark, warehouse.folder))
+    (tmp_path / "work" / "published" / "monday" / "_SUCCESS").unlink()
     for day, jobs in [("monday", 2), ("tuesday", 4)]:
         run_day(spark, day, **flow, warehouse=warehouse)
         assert bag(warehouse.read("transformed_salary_data"), "total_jobs") == {jobs: 1}

@@ -47,7 +47,7 @@ def run_day(
     """
     receipt = f"{work_folder}/published/{checked_load_id(run_id)}"
     if not finished_datasets(spark, receipt):
-        publish_csv(spark, csv_location, topic, multi_line)
+        publish_csv(spark, csv_location, topic, multi_line, run_id)
         write_dataset(small_table(spark, [(csv_location,)], schema(csv_location=TEXT)), receipt)
 
     quarantine = ParquetTable(spark, f"{work_folder}/rejected_messages", REJECTED_DELIVERY)

@@ -8,11 +8,15 @@ from wagemill.sources.topics import Topic
 
 
 def publish_csv(
-    spark: SparkSession, csv_location: str, topic: Topic, multi_line: bool = True
+    spark: SparkSession,
+    csv_location: str,
+    topic: Topic,
+    multi_line: bool = True,
+    run_id: str | None = None,
 ) -> None:
     """Send every record, repeats too, as one JSON message whose values are all text or null.
 
     Nothing is validated here; the consumer decides what can be stored. Unreadable input or a
     failed send raises.
     """
-    topic.publish(encode_salaries(read_salary_csv(spark, csv_location, multi_line)))
+    topic.publish(encode_salaries(read_salary_csv(spark, csv_location, multi_line)), run_id)
