@@ -7,6 +7,8 @@ import csv
 import io
 import json
 import math
+import random
+import re
 from collections import Counter
 from functools import partial
 
@@ -37,7 +39,7 @@ HEADER = ",".join(SALARY_FIELDS)
 in_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 json_pieces = st.sampled_from(['{"a":"x"}', '{"a":', '"y"', "}", "]", ",", " ", "{", "'"])
 csv_records = st.lists(
-    st.lists(st.text('ab ,"\n\\#é', max_size=4), min_size=2, max_size=13), min_size=20, max_size=40
+    st.lists(st.text('a ,"\r\n\\#é', max_size=4), min_size=2, max_size=13), min_size=20, max_size=40
 )
 
 
@@ -123,6 +125,19 @@ def test_deliveries_are_typed_or_get_a_reason(spark):
     assert found == cases
 
 
+def test_bare_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["1.50", "12345678.5", "1e999", "-0", "2E+3", "7", "9" * 1001]
+    cases = {f'{{"salary": 1.50, "job_title" : {number} }}': number for number in numbers}
+    cases |= {
+        f'{{"other": [{"9" * 1001}], "job_title": "{"8" * 1001}"}}': "8" * 1001,
+        json.dumps({"job_title": '{"job_title": 1.50}'}): '{"job_title": 1.50}',
+        '{"job_title": 01.5}': None,
+        '{"job_title": 1.}': None,
+    }
+    typed = type_deliveries(table(spark, [delivery(0, payload=text) for text in cases], DELIVERY))
+    assert {row.payload: row.job_title for row in typed.collect()} == cases
+
+
 def test_a_null_value_is_present_and_the_first_absent_key_is_named(spark):
     lacking_two = json.loads(request(0)["body"])
     del lacking_two["company_size"], lacking_two["job_title"]
@@ -158,7 +173,7 @@ def test_archived_records_reach_the_message_as_python_wrote_them(spark, records)
 @given(csv_records)
 def test_files_are_read_as_python_wrote_them(spark, tmp_path_factory, multi_line, records):
     if not multi_line:
-        records = [[field.replace("\n", "") for field in fields] for fields in records]
+        records = [[re.sub("[\r\n]", "", field) for field in fields] for fields in records]
     path = tmp_path_factory.mktemp("csv") / "export.csv"
     path.write_text("\n".join([HEADER, "", *map(csv_line, records)]) + "\n", encoding="utf-8")
     rows = read_csv_files(spark, str(path), multi_line)
@@ -166,6 +181,32 @@ def test_files_are_read_as_python_wrote_them(spark, tmp_path_factory, multi_line
     assert bag(rows, "company_size") == Counter(eleven(fields)[10] for fields in records)
 
 
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    chance = random.Random(0)
+    values = ["x", "", "a\r\nb", "\n", '"', ",", '",\n', "\n\n,\r"]
+    records = [[str(n), *chance.choices(values, k=10)] for n in range(1500)]
+    records[700][3] = "longer than a split\n" * 1000
+    text = "".join(f"{line}\r\n" for line in [HEADER, *map(csv_line, records)])
+    (tmp_path / "export.csv").write_bytes(text.encode("utf-8-sig"))
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    rows = read_csv_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert [list(row[1:-1]) for row in sorted(rows)] == records
+    assert len({row.task for row in rows}) > 1
+
+
+def test_an_unclosed_quote_costs_no_other_record(spark, tmp_path):
+    titles = ["Plain", "With, comma", ", leading comma", 'A "quote"', "Two\nlines"]
+    good = [[str(n), "SE", "FT", titles[n % 5], *"1234567"] for n in range(100)]
+    lines = [csv_line(record) for record in good]
+    for place in range(99, 0, -11):
+        lines.insert(place, 'broken,SE,FT,"Unclosed,1,2,3,4,5,6,7')
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines, 'broken,"at the end']))
+    (tmp_path / "b.csv").write_text(f'{HEADER}\nbroken,5",x')
+    rows = read_csv_files(spark, str(tmp_path))
+    assert bag(rows.where("work_year != 'broken'"), *SALARY_FIELDS) == Counter(map(tuple, good))
+    assert bag(rows, "work_year")["broken"] == 11
+
+
 def test_a_file_with_other_columns_fails_instead_of_shifting_values(spark, tmp_path):
     (tmp_path / "export.csv").write_text(",".join(reversed(SALARY_FIELDS)) + "\n" + "x," * 10 + "x")
     with pytest.raises(Exception, match="header does not conform"):

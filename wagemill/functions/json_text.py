@@ -5,6 +5,7 @@ reading at the end of the first value. A message is valid here only if it is exa
 standard JSON object.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wagemill.schemas import TEXT, schema
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _UNPARSED = "_unparsed"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -44,6 +47,22 @@ def object_keys(text: Column) -> Column:
     return F.map_keys(F.from_json(_without_trailer(text), "map<string,string>", _STANDARD_JSON))
 
 
+def numbers_as_sent(text: Column, names: Sequence[str]) -> Column:
+    """``text`` with quotes around the bare numbers of the named keys, which Spark would respell.
+
+    Other numbers are shortened if they are too long for Spark's parser. Neither step makes an
+    invalid text valid, and a text with only quoted numbers or short integers skips both.
+    """
+    key = rf'[{{,]\s*+"(?:{"|".join(map(re.escape, names))})"\s*+:\s*+'
+    quoted = F.regexp_replace(text, f"({key})({_NUMBER})", '$1"$2"')
+    before_long_digits = rf'\G((?:{_STRING}|[^"\d]++|\d{{1,300}}+(?!\d))*+\d\d)\d++'
+    return (
+        F.when(F.octet_length(text) > 1000, F.regexp_replace(quoted, before_long_digits, "$1"))
+        .when(text.rlike(r":\s*+(?:-0|-?\d++[.eE])"), quoted)
+        .otherwise(text)
+    )
+
+
 def _without_trailer(text: Column) -> Column:
     """``text``, or null if anything but white space follows its first JSON value.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wagemill.functions.json_text import decode_object, encode_object, is_decoded
+from wagemill.functions.json_text import decode_object, encode_object, is_decoded, numbers_as_sent
 from wagemill.functions.labels import first_that_applies
 from wagemill.functions.numbers import parse_decimal, parse_integer
 from wagemill.operators.cleaning import complete_salaries
@@ -25,7 +25,8 @@ def encode_salaries(records: DataFrame) -> DataFrame:
 def with_json_fields(rows: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
     """Add ``is_object`` and one text column per name, read from the JSON in ``source``."""
     decoded = F.col("_decoded")
-    return with_columns_once(rows, {"_decoded": decode_object(F.col(source), names)}).select(
+    prepared = rows.withColumn("_json", numbers_as_sent(F.col(source), names))
+    return with_columns_once(prepared, {"_decoded": decode_object(F.col("_json"), names)}).select(
         *rows.columns,
         is_decoded(decoded).alias("is_object"),
         *(F.when(is_decoded(decoded), decoded[name]).alias(name) for name in names),

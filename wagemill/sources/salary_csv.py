@@ -9,8 +9,10 @@ difference matters later: cleaning keeps empty text and drops nulls.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.errors import JobError
 from wagemill.operators.columns import with_columns_once
 from wagemill.schemas import CSV_RECORD, SALARY_FIELDS, TEXT, schema
+from wagemill.sources.csv_records import read_csv_records
 
 _TEXT_FIELDS = schema(**dict.fromkeys(SALARY_FIELDS, TEXT))
 _DIALECT = {"escape": '"'}
@@ -26,16 +28,20 @@ def read_salary_csv(spark: SparkSession, location: str, multi_line: bool = True)
 def read_csv_files(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
     """The records of headed CSV files, under a ``record_id`` that rises within each file.
 
-    A header that does not name the salary fields in order fails the job. Only its start tells
-    whether a line break is inside quotes, so each file is read by one task. Exports without
-    such line breaks can pass ``multi_line=False``, which lets Spark split large files.
+    A header that does not name the salary fields in order fails the job. Large files are split
+    among tasks. Exports without line breaks inside quotes can pass ``multi_line=False``, which
+    saves the pass that looks for them.
     """
+    if multi_line:
+        records = read_csv_records(spark, location)
+        _require_headers(records)
+        return split_csv_records(records)
+
     records = spark.read.options(**_DIALECT).csv(
         location,
         schema(_TEXT_FIELDS, _uneven_record=TEXT),
         header=True,
         enforceSchema=False,
-        multiLine=multi_line,
         columnNameOfCorruptRecord="_uneven_record",
     )
     # Spark notices that a record is short only if it is asked for all of the fields.
@@ -56,6 +62,13 @@ def split_csv_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _require_headers(records: DataFrame) -> None:
+    names = F.lower(F.replace(F.col("record_text"), F.lit('"')))
+    wrong = records.where((F.col("record_no") == 0) & (names != ",".join(SALARY_FIELDS))).first()
+    if wrong is not None:
+        raise JobError(f"the header does not conform to the salary fields in {wrong.file_name}")
+
+
 def _restore_empty_text(fields: Column, record: Column) -> list[Column]:
     """Spark reads empty and absent fields alike as null; the record's commas tell them apart.
 
