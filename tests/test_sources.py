@@ -6,12 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, bag, salary, table
+from tests.support import START, bag, physical_plan, salary, table
 from wagemill.errors import EmptyInputError, StaleVersionError
-from wagemill.schemas import DELIVERY, LONG, SALARY, TEXT, schema
+from wagemill.schemas import DELIVERY, LONG, PREDICTION_LOG, SALARY, TEXT, schema
 from wagemill.session import small_table
 from wagemill.sources.files import read_dataset
-from wagemill.sources.jdbc import JdbcTable, session_database
+from wagemill.sources.jdbc import CONNECTIONS_SETTING, Database, JdbcTable, session_database
 from wagemill.sources.queries import discover_parts
 from wagemill.sources.tables import KeyedTable, ParquetTable
 from wagemill.sources.topics import FolderTopic, kafka_deliveries
@@ -107,3 +107,42 @@ def test_database_reads_stay_balanced_despite_gaps_in_the_ids(spark, pairs):
     extracted = stored.read().withColumn("task", F.spark_partition_id())
     assert bag(extracted, "key") == Counter(keys)
     assert max(bag(extracted, "task").values()) < 200
+
+
+def test_a_keyless_table_is_read_in_balanced_parts_despite_a_hot_value(spark, configure):
+    amounts = [None] * 300 + [5e4] * 500 + [n * 99.5 for n in range(-50, 650)] + [1e300]
+    records = [salary(predicted_salary=x, remote_ratio=n % 100) for n, x in enumerate(amounts)]
+    database, logged = session_database(spark), table(spark, records, PREDICTION_LOG)
+    database.write(logged, "log", "append")
+    configure(CONNECTIONS_SETTING, "12")
+    extracted = database.read(spark, "log").withColumn("task", F.spark_partition_id())
+    assert bag(extracted.drop("task")) == bag(logged)
+    sizes = bag(extracted, "task").values()
+    assert 8 < len(sizes) <= 12 and max(sizes) < 2 * len(records) / 12
+
+
+def test_a_new_load_does_not_read_the_table(spark, pairs, monkeypatch):
+    stored = JdbcTable(spark, session_database(spark), "pairs", PAIR)
+    stored.append(pairs((1, "a")), "first")
+    select = Database.select
+
+    def guarded(database, session, source, conditions=None):
+        rows = select(database, session, source, conditions)
+        return rows.where(F.raise_error("scanned").isNull()) if source == "pairs" else rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "select", guarded)
+        stored.append(pairs((2, "b")), "second")
+        with pytest.raises(Exception, match="scanned"):
+            stored.append(pairs((2, "b")), "second")
+    assert bag(stored.read()) == {(1, "a"): 1, (2, "b"): 1}
+
+
+def test_a_keyed_read_shuffles_only_after_a_task_has_committed_twice(spark, pairs):
+    database = session_database(spark)
+    stored = JdbcTable(spark, database, "pairs", PAIR, "key", is_key=True)
+    stored.append(pairs((1, "a"), (2, "b")), "only")
+    assert "Exchange" not in physical_plan(stored.read())
+    rows = database.select(spark, "pairs")
+    database.write(small_table(spark, rows.take(1), rows.schema), "pairs", "append")
+    assert bag(stored.read()) == {(1, "a"): 1, (2, "b"): 1}

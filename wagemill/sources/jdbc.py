@@ -2,25 +2,32 @@
 
 import hashlib
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from wagemill.errors import JobError
+from wagemill.functions.labels import first_that_applies
 from wagemill.functions.numbers import finite
+from wagemill.operators.columns import column_named
 from wagemill.schemas import BOOKKEEPING_COLUMNS, DOUBLE, LONG, schema
 from wagemill.session import materialize, runs_in_one_process, scratch_folder, small_table
 
 URL_SETTING = "spark.wagemill.jdbc.url"
+CONNECTIONS_SETTING = "spark.wagemill.jdbc.connections"
 
-_ROWS_PER_CALL = "10000"
+_DEFAULT_CONNECTIONS = 8
+_ROWS_PER_CALL = 10_000
 _BINS_PER_CONNECTION = 8
+_LARGEST_BINNED = 2**63 - 1
+_DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+_LOADS = schema(load_id=LONG, load_rows=LONG)
 
 
 class _Span(NamedTuple):
@@ -29,68 +36,100 @@ class _Span(NamedTuple):
     rows: int
 
 
+class _Part(NamedTuple):
+    rows: int
+    condition: str
+
+
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``properties`` hold the login and any further JDBC options."""
+    """How to reach a database. ``properties`` hold the login and any further JDBC options.
+
+    A read or write uses as many connections as ``spark.wagemill.jdbc.connections`` allows.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
     identifier_quote: str = '"'
 
+    def select(
+        self, spark: SparkSession, source: str, conditions: list[str] | None = None
+    ) -> DataFrame:
+        """A table or subquery, over one connection or else one per condition."""
+        options = {"fetchsize": str(_ROWS_PER_CALL), **self.properties}
+        return spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
+
     def read(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
-        """A whole table; over several connections if an integer ``split_column`` is named."""
-        ranges = self._even_ranges(spark, table, split_column) if split_column else None
-        options = {"fetchsize": _ROWS_PER_CALL, **self.properties}
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        """A whole table, in parts of about equal row count.
+
+        It is divided by the numeric ``split_column``. Without one, the most varied numeric column
+        is taken, and a value that holds too many rows is divided by the next.
+        """
+        columns = [split_column] if split_column else _varied_numbers(self.select(spark, table))
+        quoted = [f"{self.identifier_quote}{name}{self.identifier_quote}" for name in columns]
+        whole = _Part(self.count(spark, table), "1 = 1")
+        parts = self._divide(spark, table, whole, quoted, whole.rows / _connections(spark) / 2)
+        return self.select(spark, table, _deal(parts, _connections(spark)))
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The number of rows, as counted by the database."""
+        return self.select(spark, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Write in batches, over no more than ``connections`` at a time."""
+        """Write in batches."""
         options = {
-            "batchsize": _ROWS_PER_CALL,
-            "numPartitions": str(self.connections),
+            "batchsize": str(_ROWS_PER_CALL),
+            "numPartitions": str(_connections(rows.sparkSession)),
             **self.properties,
         }
         _storable(rows).write.jdbc(self.url, table, mode, options)
 
-    def _even_ranges(self, spark: SparkSession, table: str, split_column: str) -> list[str] | None:
-        """Conditions that cover a table in parts of about equal row count.
+    def _divide(
+        self, spark: SparkSession, table: str, part: _Part, columns: Sequence[str], share: float
+    ) -> list[_Part]:
+        """Parts of at most ``share`` rows, as far as the columns allow, that cover ``part``.
 
-        Spark's own ranges are equally wide, so one large gap in the ids would leave nearly all
+        Spark's own ranges are equally wide, so one large gap in the values would leave nearly all
         rows to a single connection. Here the database counts rows per bin, and overfull bins are
         divided again.
         """
-        column = f"{self.identifier_quote}{split_column}{self.identifier_quote}"
+        if part.rows <= max(share, 1) or not columns:
+            return [part]
+        column, *others = columns
+        bins = _BINS_PER_CONNECTION * _connections(spark)
 
-        def count_per_bin(condition: str, bin_number: str) -> list[_Span]:
+        def count_per_bin(low: int, end: int, bin_number: str) -> list[_Span]:
             query = (
                 "(SELECT MIN(v) AS low_value, MAX(v) AS high_value, COUNT(*) AS row_total FROM"
-                f" (SELECT {column} AS v, {bin_number} AS b FROM {table} WHERE {condition}) binned"
-                " GROUP BY b) spans"
+                f" (SELECT {column} AS v, {bin_number} AS b FROM {table} WHERE {part.condition}"
+                f" AND {column} >= {low} AND {column} < {end}) binned GROUP BY b) spans"
             )
-            return sorted(_Span(*map(int, row)) for row in self.read(spark, query).collect())
-
-        spans = count_per_bin(f"{column} IS NOT NULL", "0")
-        share = sum(span.rows for span in spans) / self.connections
-        cuts, filled = [], 0
-        while spans:
-            low, high, rows = spans.pop(0)
-            if rows > share and low < high:
-                width = math.ceil((high - low) / (_BINS_PER_CONNECTION * self.connections))
-                inside = f"{column} BETWEEN {low} AND {high}"
-                spans[:0] = count_per_bin(inside, f"FLOOR({column} / {width})")
-            elif filled >= share:
-                cuts.append(low)
-                filled = rows
+            rows = self.select(spark, query).collect()
+            return sorted(_Span(*map(math.floor, row)) for row in rows)
+
+        waiting, ranges = count_per_bin(-_LARGEST_BINNED, _LARGEST_BINNED, "0"), []
+        while waiting:
+            span = waiting.pop(0)
+            if span.rows > share and span.low < span.high:
+                width = math.ceil((span.high - span.low) / bins)
+                finer = count_per_bin(span.low, span.high + 1, f"FLOOR({column} / {width})")
+                if len(finer) > 1:
+                    waiting[:0] = finer
+                    continue
+            if ranges and ranges[-1].rows + span.rows <= share:
+                ranges[-1] = _Span(ranges[-1].low, span.high, ranges[-1].rows + span.rows)
             else:
-                filled += rows
-        if not cuts:
-            return None
-        return [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
+                ranges.append(span)
+
+        # The outer ranges are open, so that every value is covered, even one added meanwhile.
+        pieces = [_Part(part.rows - sum(span.rows for span in ranges), f"{column} IS NULL")]
+        for place, span in enumerate(ranges or [_Span(0, 0, 0)]):
+            lower = f"{column} >= {span.low}" if place else f"{column} IS NOT NULL"
+            upper = [f"{column} < {after.low}" for after in ranges[place + 1 : place + 2]]
+            pieces.append(_Part(span.rows, " AND ".join([lower, *upper])))
+        within = [_Part(rows, f"{part.condition} AND {condition}") for rows, condition in pieces]
+        divided = (self._divide(spark, table, piece, others, share) for piece in within)
+        return list(chain.from_iterable(divided))
 
 
 def session_database(spark: SparkSession) -> Database:
@@ -113,12 +152,14 @@ class JdbcTable:
     """An ``AppendTable`` in a database.
 
     Every task commits by itself, so a failed append may leave some of its rows behind. A table
-    created here has a bigint ``load_id``, by which the retry finds them and adds only the rest.
-    An existing table may lack that or any other bookkeeping column; a retry then adds all again.
-
-    If ``split_column`` ``is_key``, a read also drops the copies left by a task that ran twice
-    because its executor was lost right after the commit. Without a key, those cannot be told
-    from real repeats.
+    created here has a bigint ``load_id``, and each load is first noted in the small table
+    ``<name>_loads``. Only a load that is noted there already looks for its rows, and adds the rest.
+    An existing table may lack ``load_id`` or any other bookkeeping column; a retry then adds all
+    again.
+
+    If ``split_column`` ``is_key``, a read drops the copies left by a task that ran twice because
+    its executor was lost right after the commit. That takes a shuffle, which is spared while the
+    table has just the rows of its loads. Without a key, copies cannot be told from real repeats.
     """
 
     spark: SparkSession
@@ -129,27 +170,54 @@ class JdbcTable:
     is_key: bool = False
 
     def create_if_absent(self) -> None:
-        empty = small_table(self.spark, [], schema(self.layout, load_id=LONG))
-        self.database.write(empty, self.name, "ignore")
+        self._existing(self.name, schema(self.layout, load_id=LONG))
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        self.create_if_absent()
-        stored = self.database.read(self.spark, self.name)
-        columns = self._columns_of(stored)
-        pending = _storable(rows.select(*columns))
-        if "load_id" in map(str.lower, stored.columns):
+        stored = self._existing(self.name, schema(self.layout, load_id=LONG))
+        pending = _storable(rows.select(*self._columns_of(stored)))
+        if _has_load_ids(stored):
             # A number can be compared and indexed in every database; unbounded text cannot.
             number = int.from_bytes(hashlib.sha256(load_id.encode()).digest()[:8], signed=True)
-            attempted = stored.where(F.col("load_id") == number).select(*columns)
-            if not attempted.isEmpty():
-                pending = materialize(pending.exceptAll(attempted))
-            pending = pending.withColumn("load_id", F.lit(number))
+            pending = self._begin_load(number, pending).withColumn("load_id", F.lit(number))
         self.database.write(pending, self.name, "append")
 
     def read(self) -> DataFrame:
         stored = self.database.read(self.spark, self.name, self.split_column)
         rows = stored.select(*self._columns_of(stored))
-        return rows.distinct() if self.is_key else rows
+        return rows.distinct() if self.is_key and self._may_hold_copies(stored) else rows
+
+    def refused_field(self) -> Column:
+        """Knows the lengths of text columns and the ranges of integers, but no constraints."""
+        misfits = {}
+        for column in self._existing(self.name, schema(self.layout, load_id=LONG)).schema:
+            name, declared = column.name.lower(), column.metadata.get(_DECLARED_TEXT_TYPE)
+            if name not in self.layout.names:
+                continue
+            if declared:
+                misfits[name] = F.length(name) > int(declared.partition("(")[2].rstrip(")"))
+            elif isinstance(column.dataType, IntegralType):
+                misfits[name] = F.isnotnull(name) & F.col(name).try_cast(column.dataType).isNull()
+        return first_that_applies(misfits)
+
+    def _begin_load(self, number: int, rows: DataFrame) -> DataFrame:
+        """Note a load, and return those of its rows that no earlier attempt has stored."""
+        is_own = F.col("load_id") == number
+        if self._existing(f"{self.name}_loads", _LOADS).where(is_own).isEmpty():
+            note = small_table(self.spark, [(number, rows.count())], _LOADS)
+            self.database.write(note, f"{self.name}_loads", "append")
+            return rows
+        stored = self.database.read(self.spark, self.name, self.split_column)
+        return materialize(rows.exceptAll(stored.where(is_own).select(*self._columns_of(stored))))
+
+    def _may_hold_copies(self, stored: DataFrame) -> bool:
+        if not _has_load_ids(stored):
+            return True
+        noted = self._existing(f"{self.name}_loads", _LOADS).agg(F.sum("load_rows")).first()[0]
+        return self.database.count(self.spark, self.name) != (noted or 0)
+
+    def _existing(self, name: str, layout: StructType) -> DataFrame:
+        self.database.write(small_table(self.spark, [], layout), name, "ignore")
+        return self.database.select(self.spark, name)
 
     def _columns_of(self, stored: DataFrame) -> list[Column]:
         lacking = set(BOOKKEEPING_COLUMNS) - set(map(str.lower, stored.columns))
@@ -157,6 +225,29 @@ class JdbcTable:
         return [F.col(column.name).cast(column.dataType) for column in kept]
 
 
+def _connections(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONNECTIONS_SETTING, str(_DEFAULT_CONNECTIONS)))
+
+
+def _has_load_ids(stored: DataFrame) -> bool:
+    return "load_id" in map(str.lower, stored.columns)
+
+
+def _varied_numbers(rows: DataFrame) -> list[str]:
+    """The numeric columns, by falling number of distinct values among the first rows."""
+    names = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
+    first_rows = rows.select(*map(column_named, names)).take(_ROWS_PER_CALL)
+    return sorted(names, key=lambda name: -len({row[name] for row in first_rows}))
+
+
+def _deal(parts: list[_Part], connections: int) -> list[str]:
+    """One condition per connection. Each part, largest first, goes to the least loaded."""
+    hands: list[list[_Part]] = [[] for _ in range(connections)]
+    for part in sorted(parts, reverse=True):
+        min(hands, key=lambda hand: sum(held.rows for held in hand)).append(part)
+    return [" OR ".join(f"({part.condition})" for part in hand) for hand in hands if hand]
+
+
 def _storable(rows: DataFrame) -> DataFrame:
     """``rows`` with null for NaN and infinity, which not every database can hold."""
     doubles = [column.name for column in rows.schema if column.dataType == DOUBLE]
