@@ -1,12 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tests.data_folders import data_folder
 from wagemill.operators.lookup import BROADCAST_SETTING
 from wagemill.operators.ordering import SLICE_SETTING
 from wagemill.session import build_session
@@ -36,12 +36,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-def data_folder(name: str) -> str:
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with 30,000 realistic salary rows."""
@@ -54,12 +48,6 @@ def tiny_dir() -> str:
     return data_folder("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def large_dir() -> str:
-    """The same kind of data at ten times the size."""
-    return data_folder("sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small data folder that is skewed and full of edge cases."""

@@ -4,7 +4,7 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -80,6 +80,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The plans of all queries that Spark runs during ``action``."""
+
+    def recorded() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(runs.apply, range(runs.size()))}
+
+    earlier = recorded()
+    action()
+    return [run.physicalPlanDescription() for key, run in recorded().items() if key not in earlier]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import executed_plans, physical_plan
 from wagemill.registry import named_queries
 
 QUERIES = named_queries()
@@ -40,5 +40,11 @@ def test_gaps_are_found_without_reading_payloads(plan):
     assert "payload" not in plan("offset_gaps")
 
 
+def test_peer_medians_scan_the_salaries_once(spark, tiny_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans = executed_plans(spark, lambda: QUERIES["request_benchmarks"](spark, tiny_dir).count())
+    assert sum("job_salaries" in plan for plan in plans) == 1
+
+
 def test_top_titles_are_limited_before_the_shuffle(plan):
     assert "row_number(), 10, Partial" in plan("top_paying_titles")

@@ -1,5 +1,6 @@
 """Restarts, replays and late arrivals change nothing in what the streams store."""
 
+import os
 import random
 import time
 
@@ -7,16 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, bag, defined_rows, delivery, table
+from tests.support import (
+    assert_same_rows,
+    bag,
+    defined_rows,
+    delivery,
+    physical_plan,
+    request,
+    table,
+)
 from wagemill.models.scoring import Scorer
 from wagemill.plans.predict import PredictionTables
-from wagemill.schemas import DELIVERY, INGESTED_SALARY, REJECTED_DELIVERY, REQUEST
+from wagemill.schemas import DELIVERY, INGESTED_SALARY, REJECTED_DELIVERY, REQUEST, SALARY
 from wagemill.sources.data_folder import DataFolder
+from wagemill.sources.jdbc import JdbcTable, session_database
 from wagemill.sources.tables import ParquetTable
 from wagemill.sources.topics import FolderTopic, stream_folder
 from wagemill.streaming import monitors
 from wagemill.streaming.alerts import alert_table
-from wagemill.streaming.archive import MessageArchive
+from wagemill.streaming.archive import MessageArchive, unseen_messages
 from wagemill.streaming.bursts import burst_table, start_burst_detection
 from wagemill.streaming.ingest import start_ingest
 from wagemill.streaming.predict import start_predictions
@@ -67,7 +77,7 @@ def test_topic_streams_equal_their_definitions(spark, awkward_dir, ingest_tables
         "stream_ingest": ingest_tables[0],
         "ingest_rejects": ingest_tables[1],
         "stream_drop_redeliveries": MessageArchive(spark, f"{out}/archive"),
-        "stream_salary_summary": monitors.topic_summary_table(spark, f"{out}/summary"),
+        "stream_salary_summary": monitors.TopicSummary(spark, f"{out}/summary"),
         "stream_ingest_health": monitors.hourly_health_table(spark, f"{out}/health"),
         "stream_publish_bursts": burst_table(spark, f"{out}/bursts"),
         "stream_pay_alerts": alert_table(spark, f"{out}/alerts"),
@@ -110,6 +120,61 @@ def test_an_outage_between_two_writes_loses_and_repeats_nothing(spark, ingest_ta
     assert bag(quarantine.read(), "msg_offset") == {1: 1}
 
 
+def test_a_file_dated_a_year_back_is_handled_once(spark, awkward_dir, ingest_tables, tmp_path):
+    topic, arriving = FolderTopic(spark, f"{tmp_path}/in/topic"), f"{tmp_path}/in/requests"
+    scorer = Scorer.load(spark, awkward_dir)
+    tables = PredictionTables.in_folder(spark, str(tmp_path))
+
+    def arrive(number):
+        topic.deliver(table(spark, [delivery(number)], DELIVERY))
+        table(spark, [request(number)], REQUEST).write.parquet(arriving, mode="append")
+        return set(tmp_path.glob("in/**/*.parquet"))
+
+    def run():
+        requests = stream_folder(spark, arriving, REQUEST)
+        answering = start_predictions(requests, scorer, tables, f"{tmp_path}/answered")
+        await_all([answering, start_ingest(topic, *ingest_tables, f"{tmp_path}/ingested")])
+
+    punctual = arrive(0)
+    run()
+    for restored in arrive(1) - punctual:
+        os.utime(restored, (time.time() - 365 * 24 * 3600,) * 2)
+    run()
+    run()
+    assert bag(ingest_tables[0].read(), "msg_offset") == {0: 1, 1: 1}
+    assert bag(tables.replies.read(), "request_id") == {0: 1, 1: 1}
+
+
+def test_a_row_that_the_database_cannot_hold_is_quarantined(spark, ingest_tables, tmp_path):
+    database = session_database(spark)
+    narrow = {"createTableColumnTypes": "job_title VARCHAR(20), salary_in_usd INTEGER"}
+    table(spark, [], SALARY).write.jdbc(database.url, "salaries", properties=narrow)
+    salary_table = JdbcTable(spark, database, "salaries", INGESTED_SALARY)
+    _, quarantine = ingest_tables
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    sent = [delivery(0, job_title="x" * 21), delivery(1, salary_in_usd=2**31)]
+    topic.deliver(table(spark, [*sent, delivery(2, job_title="x" * 20)], DELIVERY))
+
+    start_ingest(topic, salary_table, quarantine, str(tmp_path / "progress")).awaitTermination()
+    assert bag(salary_table.read(), "job_title") == {"x" * 20: 1}
+    assert bag(quarantine.read(), "payload", "reason", "bad_field") == {
+        (sent[0]["payload"], "does_not_fit", "job_title"): 1,
+        (sent[1]["payload"], "does_not_fit", "salary_in_usd"): 1,
+    }
+
+
+def test_the_running_summary_sorts_no_deliveries(spark, tiny_dir):
+    deliveries = DataFolder(spark, tiny_dir).read("salary_messages")
+    assert "Sort" not in physical_plan(monitors.topic_totals(deliveries))
+
+
+def test_archiving_shuffles_each_payload_once(spark, tiny_dir, awkward_dir, as_if_large):
+    sent, stored = (DataFolder(spark, at).read("salary_messages") for at in (tiny_dir, awkward_dir))
+    of_payloads_and_of_stored_ids = 2
+    plan = physical_plan(unseen_messages(sent, stored))
+    assert plan.count("Exchange") == of_payloads_and_of_stored_ids
+
+
 def test_with_an_interval_the_consumer_keeps_running(spark, ingest_tables, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     topic.deliver(table(spark, [delivery(0)], DELIVERY))

@@ -1,5 +1,6 @@
 """Predictions held against reported salaries, and against the model now in use."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from wagemill.models.scoring import Scorer
 from wagemill.operators.cleaning import drop_incomplete
 from wagemill.operators.lookup import Lookup
 from wagemill.operators.ordering import with_running_total
-from wagemill.operators.percentiles import exact_percentiles
+from wagemill.operators.percentiles import percentile, summarize_histogram
 from wagemill.operators.requests import well_formed_requests
 from wagemill.schemas import DOUBLE, PREDICTION_LOG, REQUEST_FIELDS, ROLE
 from wagemill.session import materialize, run_together
@@ -85,10 +86,12 @@ def peer_medians(requests: DataFrame, salaries: DataFrame, least_peers: int = 10
 
     ``basis`` names that group: ``location``, ``title``, ``level`` or, failing those, ``all``.
     """
+    # The wider groups are rolled up from the closest, so the salaries are scanned once.
     peers = salaries.withColumns(normal_labels())
-    steps = [partial(_group_medians, peers, basis, least_peers) for basis in _PEER_GROUPS]
+    histogram = materialize(peers.groupBy(*_PEER_GROUPS["location"], "salary_in_usd").count())
+    steps = [partial(_group_medians, histogram, basis, least_peers) for basis in _PEER_GROUPS]
     *lookups, (all_peers, overall_median) = run_together(
-        salaries.sparkSession, *steps, partial(_overall_median, salaries)
+        salaries.sparkSession, *steps, partial(_overall_median, histogram)
     )
 
     matched = well_formed_requests(requests).withColumns(normal_labels())
@@ -108,14 +111,22 @@ def peer_medians(requests: DataFrame, salaries: DataFrame, least_peers: int = 10
     )
 
 
-def _group_medians(salaries: DataFrame, basis: str, least_peers: int) -> Lookup:
-    keys = _PEER_GROUPS[basis]
-    medians = exact_percentiles(salaries, keys, "salary_in_usd", {f"{basis}_median": 0.5})
-    filled = medians.where(F.col("group_size") >= least_peers)
-    return Lookup.of(filled.withColumnRenamed("group_size", f"{basis}_peers"))
+def _group_medians(histogram: DataFrame, basis: str, least_peers: int) -> Lookup:
+    filled = _medians(histogram, _PEER_GROUPS[basis]).where(F.col("peers") >= least_peers)
+    names = {figure: f"{basis}_{figure}" for figure in ("peers", "median")}
+    return Lookup.of(filled.withColumnsRenamed(names))
 
 
-def _overall_median(salaries: DataFrame) -> tuple[int, float | None]:
-    as_one = salaries.withColumn("everyone", F.lit(True))
-    overall = exact_percentiles(as_one, ["everyone"], "salary_in_usd", {"median": 0.5}).first()
-    return (overall.group_size, overall.median) if overall else (0, None)
+def _overall_median(histogram: DataFrame) -> tuple[int, float | None]:
+    overall = _medians(histogram.withColumn("everyone", F.lit(True)), ["everyone"]).first()
+    return (overall.peers, overall.median) if overall else (0, None)
+
+
+def _medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summarize_histogram(
+        histogram.groupBy(*keys, "salary_in_usd").agg(F.sum("count").alias("count")),
+        keys,
+        "salary_in_usd",
+        F.sum("count").alias("peers"),
+        percentile("salary_in_usd", 0.5).alias("median"),
+    )

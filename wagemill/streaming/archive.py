@@ -37,8 +37,7 @@ class MessageArchive:
             days = collect_small(rows.select("sent_day").distinct(), _DAYS_IN_CALENDAR, "days")
             stored = self._table.read([day for (day,) in days])
             by_others = stored.where(F.col("load_id") != batch.load_id)
-            unseen = rows.distinct().join(by_others, MESSAGE_ID.names, "left_anti")
-            self._table.append(unseen, batch.load_id)
+            self._table.append(unseen_messages(rows, by_others), batch.load_id)
         finally:
             rows.unpersist()
 
@@ -47,6 +46,12 @@ class MessageArchive:
         return self._table.read().select(*self._layout.names)
 
 
+def unseen_messages(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per message that is not stored yet. One shuffle by id serves both steps."""
+    by_id = deliveries.repartition(*MESSAGE_ID.names)
+    return by_id.distinct().join(stored, MESSAGE_ID.names, "left_anti")
+
+
 def start_archiving(
     topic: Topic, archive: MessageArchive, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:

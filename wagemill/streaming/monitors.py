@@ -5,7 +5,7 @@ group, the same size as the stored table. Each function also works on a table.
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from wagemill.models.features import INPUT_PREFIX
 from wagemill.models.scoring import Scorer
 from wagemill.operators.cleaning import is_complete
 from wagemill.operators.messages import type_deliveries, usable_salaries
+from wagemill.operators.summary import PAY_TOTALS, merged_means, pay_totals
 from wagemill.schemas import (
     DOUBLE,
     ENCODED_FEATURES,
@@ -25,28 +26,56 @@ from wagemill.schemas import (
     SUMMARY_SNAPSHOT,
     TEXT,
     TIMESTAMP,
+    pick,
     schema,
 )
+from wagemill.session import run_together
 from wagemill.sources.tables import KeyedTable
 
+_SIZED_ROLE = (*ROLE, "company_size")
 
-def topic_summary(deliveries: DataFrame) -> DataFrame:
-    """The pay summary of all usable deliveries, repeats included."""
-    return (
-        usable_salaries(deliveries)
-        .groupBy(*ROLE)
-        .agg(
-            F.avg("salary_in_usd").alias("average_salary"),
-            F.avg("remote_ratio").alias("remote_ratio_mean"),
-            F.count("*").alias("total_jobs"),
-            F.min("company_size").alias("company_size"),
-        )
-    )
 
+def topic_totals(deliveries: DataFrame) -> DataFrame:
+    """The pay totals of all usable deliveries, repeats included, for a ``TopicSummary``.
+
+    The company size is a key here, since picking one in the aggregate would sort every delivery.
+    """
+    return usable_salaries(deliveries).groupBy(*_SIZED_ROLE).agg(*pay_totals())
 
-def topic_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored form of ``topic_summary``."""
-    return KeyedTable(spark, folder, SUMMARY_SNAPSHOT, ROLE)
+
+class TopicSummary:
+    """The stored pay summary, and beside it the totals that its rows are merged from."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        layout = schema(pick(SALARY, *_SIZED_ROLE), PAY_TOTALS)
+        self._totals = KeyedTable(spark, f"{folder}/totals", layout, _SIZED_ROLE)
+        self._summary = KeyedTable(spark, f"{folder}/roles", SUMMARY_SNAPSHOT, ROLE)
+
+    def upsert(self, changes: DataFrame, version: int) -> None:
+        """Store changed rows of ``topic_totals``, and the summary of the roles they belong to."""
+        changes.persist()
+        unchanged_sizes = (
+            self._totals.read(before=version)
+            .join(changes, list(ROLE), "left_semi")
+            .join(changes, list(_SIZED_ROLE), "left_anti")
+        )
+        roles = (
+            changes.unionByName(unchanged_sizes)
+            .groupBy(*ROLE)
+            .agg(*merged_means(), F.min("company_size").alias("company_size"))
+        )
+        try:
+            run_together(
+                changes.sparkSession,
+                partial(self._totals.upsert, changes, version),
+                partial(self._summary.upsert, roles, version),
+            )
+        finally:
+            changes.unpersist()
+
+    def read(self) -> DataFrame:
+        """One row per experience level and job title."""
+        return self._summary.read()
 
 
 def hourly_health(deliveries: DataFrame) -> DataFrame:

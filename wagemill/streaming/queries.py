@@ -64,9 +64,9 @@ def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the pay summary up to date straight from the salary topic."""
     work = scratch_folder(spark, "summary")
-    table = monitors.topic_summary_table(spark, f"{work}/table")
-    summary = monitors.topic_summary(_topic(spark, data_dir).subscribe())
-    start_upserts(summary, table, f"{work}/progress").awaitTermination()
+    table = monitors.TopicSummary(spark, f"{work}/table")
+    totals = monitors.topic_totals(_topic(spark, data_dir).subscribe())
+    start_upserts(totals, table, f"{work}/progress").awaitTermination()
     return table.read()
 
 

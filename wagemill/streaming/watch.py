@@ -22,7 +22,7 @@ def watch_topic(
     """Start the streams that fill the tables archive, summary, health, bursts and alerts."""
     spark, progress = salary_table.sparkSession, f"{folder}/progress"
     archive = MessageArchive(spark, f"{folder}/archive")
-    summary = monitors.topic_summary_table(spark, f"{folder}/summary")
+    summary = monitors.TopicSummary(spark, f"{folder}/summary")
     health = monitors.hourly_health_table(spark, f"{folder}/health")
     bursts = burst_table(spark, f"{folder}/bursts")
     alerts = alert_table(spark, f"{folder}/alerts")
@@ -31,7 +31,7 @@ def watch_topic(
     return [
         start_pay_alerts(topic, baseline, alerts, f"{progress}/alerts", interval),
         start_archiving(topic, archive, f"{progress}/archive", interval),
-        start_upserts(monitors.topic_summary(deliveries), summary, f"{progress}/summary", interval),
+        start_upserts(monitors.topic_totals(deliveries), summary, f"{progress}/summary", interval),
         start_upserts(monitors.hourly_health(deliveries), health, f"{progress}/health", interval),
         start_burst_detection(topic, bursts, f"{progress}/bursts", interval),
     ]
