@@ -1,11 +1,16 @@
 """The command line, from a CSV export to the warehouse and from training to replies."""
 
+import json
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_same_rows, bag, defined_rows, salary, write_csv
+from tests.support import assert_same_rows, bag, defined_rows, request, salary, table, write_csv
 from wagemill.cli import main
 from wagemill.plans.incremental import RunningSummary
 from wagemill.registry import named_queries
+from wagemill.schemas import INGESTED_SALARY, PREDICTION_LOG, REQUEST, SALARY, SALARY_SNAPSHOT
+from wagemill.sources.locations import open_table, read_table
 from wagemill.streaming.monitors import prediction_windows_table
 
 
@@ -65,9 +70,74 @@ def test_a_resent_export_is_merged_into_an_ingested_table(spark, run, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/all"), "remote_ratio") == {100: 1, 50: 1}
 
 
+def titles_by_both_readers(spark, folder, layout):
+    titles = bag(read_table(spark, str(folder)), "job_title")
+    assert bag(open_table(spark, str(folder), layout).read(), "job_title") == titles
+    return titles
+
+
+def test_jobs_add_to_a_plain_parquet_salary_table(spark, run, tmp_path):
+    old, resent = salary(job_title="Old", remote_ratio=33.5), salary(job_title="Resent")
+    table(spark, [old] * 3, SALARY_SNAPSHOT).write.parquet(f"{tmp_path}/all")
+    write_csv(tmp_path / "new.csv", [salary(job_title="New")])
+    write_csv(tmp_path / "resent.csv", [old, old, resent])
+    lines = [
+        "merge --csv {out}/resent.csv --salaries {out}/all",
+        "daily --run-id 1 --csv {out}/new.csv --topic {out}/topic --salaries {out}/all"
+        " --log {data}/new_predictions.parquet --work {out}/work --warehouse {out}",
+        "ingest --topic {out}/topic --salaries {out}/all --quarantine {out}/q --checkpoint {out}/p",
+    ]
+    assert [run(line) for line in lines] == [0] * 3
+    loaded = spark.read.parquet(f"{tmp_path}/salary_data")
+    assert bag(loaded, "job_title") == {"Old": 3, "Resent": 1, "New": 1}
+
+    table(spark, [salary()], SALARY).write.parquet(f"{tmp_path}/all/load_id=unfinished")
+    (tmp_path / "all" / "load_id=unfinished" / "_SUCCESS").unlink()
+    stored = titles_by_both_readers(spark, tmp_path / "all", INGESTED_SALARY)
+    assert stored == {"Old": 3, "Resent": 1, "New": 2}
+
+
+@pytest.mark.parametrize("partitions", [None, ["work_year"]])
+def test_predictions_add_to_a_plain_parquet_log(spark, run, tmp_path, partitions):
+    logged = table(spark, [salary(job_title="Old")] * 5, PREDICTION_LOG)
+    logged.write.parquet(f"{tmp_path}/log", partitionBy=partitions)
+    table(spark, [request(1, job_title="New")], REQUEST).write.parquet(f"{tmp_path}/requests")
+    line = "predict --run-id 1 --requests {out}/requests --model {data} --log {out}/log"
+    assert run(line + " --replies {out}/replies --quarantine {out}/bad") == 0
+    assert titles_by_both_readers(spark, tmp_path / "log", PREDICTION_LOG) == {"Old": 5, "New": 1}
+    assert bag(read_table(spark, f"{tmp_path}/log"), "work_year") == {2023: 6}
+
+
+def test_the_saved_eleven_feature_model_answers_and_logs(spark, run, tmp_path):
+    pay = {"Analyst": 60_000, "Architect": 180_000}
+    records = [salary(job_title=title, salary_in_usd=amount) for title, amount in pay.items()]
+    table(spark, records * 200, SALARY).write.parquet(f"{tmp_path}/salaries")
+    requests = [request(n, job_title=title) for n, title in enumerate(pay)]
+    requests += [request(2, work_year="soon"), request(3, body="{}")]
+    table(spark, requests, REQUEST).write.parquet(f"{tmp_path}/requests")
+
+    shared = " --requests {out}/requests --model {out}/model --log {out}/log --quarantine {out}/bad"
+    lines = [
+        "train --salaries {out}/salaries --model {out}/model"
+        " --countries {data}/country_codes.parquet",
+        "predict --run-id 1 --replies {out}/batch" + shared,
+        "answer --checkpoint {out}/progress --replies {out}/stream" + shared,
+    ]
+    assert [run(line) for line in lines] == [0] * 3
+    for name in ("batch", "stream"):
+        replies = read_table(spark, f"{tmp_path}/{name}").orderBy("request_id").collect()
+        assert [json.loads(row.reply) for row in replies] == [
+            *({"predicted_salary": pytest.approx(amount, rel=0.03)} for amount in pay.values()),
+            {"error": "Invalid field: work_year"},
+            {"error": "Missing field: work_year"},
+        ]
+    assert bag(read_table(spark, f"{tmp_path}/log"), "job_title") == Counter([*pay] * 2)
+    assert bag(read_table(spark, f"{tmp_path}/bad"), "request_id") == {2: 2, 3: 2}
+
+
 def test_backfill_load_and_summarize(spark, run, tiny_dir, tmp_path):
     assert run("backfill --csv {data}/salary_csv_records.parquet --output {out}") == 0
-    assert run("load --stage {data}/staged_salaries.parquet --warehouse {out}") == 0
+    assert run("load --run-id 1 --stage {data}/staged_salaries.parquet --warehouse {out}") == 0
     assert run("summarize --salaries {data}/job_salaries.parquet --output {out}/summary") == 0
     written = {
         "csv_backfill": spark.read.parquet(f"{tmp_path}/all_data"),

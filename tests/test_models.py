@@ -4,20 +4,21 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
-from tests.support import bag, defined_rows, salary, table
+from tests.support import assert_same_rows, bag, defined_rows, salary, table
 from wagemill.errors import EmptyInputError
-from wagemill.models import queries
+from wagemill.models import evaluation, queries
+from wagemill.models.categorical import CategoryModel
 from wagemill.models.features import MODEL_INPUTS, derive_features
 from wagemill.models.least_squares import fit_least_squares
 from wagemill.models.linear import LinearModel, current_model, register_model
 from wagemill.models.robust import fit_huber
 from wagemill.models.title_families import assign_families
-from wagemill.models.training import train_interaction_model
+from wagemill.models.training import train_category_model, train_interaction_model
 from wagemill.models.validation import backtest, cross_validate_ridge
 from wagemill.schemas import DOUBLE, LONG, REQUEST_FIELDS, ROLE, SALARY, schema
 from wagemill.session import small_table
+from wagemill.sources.data_folder import DataFolder
 
 EXAMPLE = schema(**dict.fromkeys([*MODEL_INPUTS, "salary_in_usd"], LONG))
 MEASURES = ["median_salary", "remote_ratio_mean", "senior_share"]
@@ -199,6 +200,42 @@ def test_the_saved_category_model_answers_even_absurd_requests(spark, awkward_di
     assert np.isfinite(list(scored.values())).all()
 
 
+def test_requests_get_the_predictions_of_the_model_as_it_was_fitted(spark, tiny_dir, tmp_path):
+    data = DataFolder(spark, tiny_dir)
+    scorer = train_category_model(data.read("job_salaries"), data.read("country_codes"), tmp_path)
+    asked = defined_rows(tiny_dir, "parsed_requests").to_pandas().query("error.isna()")
+    fields = spark.createDataFrame(asked[["request_id", *REQUEST_FIELDS]])
+    scored = scorer.score(fields).select("request_id", "predicted_salary")
+    expected = dict(scored.dropna().collect())
+    low, high = np.percentile(list(expected.values()), [10, 90])
+    assert high > 3 * low
+    assert dict(queries.score_all_features(spark, tiny_dir).collect()) == pytest.approx(expected)
+
+
+def test_the_rarest_of_thousands_of_labels_still_moves_the_prediction(spark, tiny_dir, tmp_path):
+    def paid(title, amount, **more):
+        return salary(job_title=title, salary_in_usd=amount, **more)
+
+    common = [paid(f"Title {n}", 200_000 if n % 2 else 50_000) for n in range(5200)]
+    rare = [paid("Rare", 200_000), paid("Title 1", 50_000, company_location="Atlantis")]
+    countries = DataFolder(spark, tiny_dir).read("country_codes")
+    examples = table(spark, common * 12 + rare * 10, SALARY)
+    scorer = train_category_model(examples, countries, tmp_path)
+
+    asked = [row | {"row_id": n} for n, row in enumerate([paid("Unseen", 0), *rare, common[1]])]
+    numbered = table(spark, asked, schema(SALARY, row_id=LONG))
+    found = scorer.score(numbered).orderBy("row_id").collect()
+    unseen, rare_title, rare_place, usual_place = (row.predicted_salary for row in found)
+    assert unseen == pytest.approx(100_000, rel=0.02)
+    assert rare_title > 1.6 * unseen and rare_place < 0.7 * usual_place
+
+
+def test_models_are_ranked_alike_over_several_passes(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(evaluation, "_MODELS_PER_PASS", 3)
+    ranked = queries.evaluate_models(spark, tiny_dir)
+    assert_same_rows(ranked, defined_rows(tiny_dir, "evaluate_models"))
+
+
 def test_the_saved_challenger_has_learnt_an_interaction(spark, tmp_path):
     pay = {("EN", "S"): 50_000, ("EN", "L"): 50_000, ("SE", "S"): 60_000, ("SE", "L"): 150_000}
     records = [
@@ -208,5 +245,5 @@ def test_the_saved_challenger_has_learnt_an_interaction(spark, tmp_path):
     ]
     train_interaction_model(table(spark, records, SALARY), str(tmp_path / "model"))
     asked = derive_features(table(spark, records[::150], SALARY))
-    for row in PipelineModel.load(str(tmp_path / "model")).transform(asked).collect():
+    for row in CategoryModel.load(spark, str(tmp_path / "model")).transform(asked).collect():
         assert row.predicted_salary == pytest.approx(row.salary_in_usd, rel=0.1)

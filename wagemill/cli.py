@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from wagemill.errors import JobError
 from wagemill.models.least_squares import fit_least_squares
 from wagemill.models.robust import fit_huber
-from wagemill.models.scoring import Scorer
-from wagemill.models.training import retrain
+from wagemill.models.scoring import Scorer, load_scorer
+from wagemill.models.training import retrain, train_category_model
 from wagemill.plans.backfill import backfill_snapshot, merge_csv
 from wagemill.plans.daily import run_day
 from wagemill.plans.incremental import RunningSummary
@@ -43,11 +43,12 @@ from wagemill.streaming.watch import await_all, watch_requests, watch_topic
 _TABLE = "a folder or jdbc:...#TABLE[:SPLIT_COLUMN]"
 _OPTION_HELP = {
     "checkpoint": "folder for the stream's progress; reuse it to continue",
+    "countries": "table of country codes; given one, the model uses all eleven features",
     "csv": "CSV files, or a *.parquet archive of their records",
     "data": "folder with the tables as NAME.parquet",
     "every": "keep running, one batch per interval ('1 minute'); default: stop after the backlog",
     "log": f"the prediction log: {_TABLE}",
-    "model": "folder with label_encoders.parquet and salary_models.parquet",
+    "model": "folder of a model, as the train command writes it",
     "name": "a name printed by the list command",
     "output": "folder to write to",
     "quarantine": f"table for the rejects: {_TABLE}",
@@ -56,7 +57,7 @@ _OPTION_HELP = {
     "robust": "fit with the Huber loss instead of least squares",
     "run_id": "name of this run, such as its date; give the same one to retry",
     "salaries": f"the salary table: {_TABLE}",
-    "single_line": "no CSV field holds a line break, so large files may be split among tasks",
+    "single_line": "no CSV field holds a line break, which saves a pass over the files",
     "snapshots": "folder of the three snapshots",
     "stage": "the staging folder",
     "topic": "a folder or kafka://HOST:PORT/TOPIC",
@@ -125,9 +126,9 @@ def daily(
     report.show(truncate=False)
 
 
-def load(spark: SparkSession, *, stage: str, warehouse: str) -> None:
+def load(spark: SparkSession, *, run_id: str, stage: str, warehouse: str) -> None:
     """Append a staged Parquet export to the warehouse salary table, matching columns by name."""
-    append_staged(spark, stage, open_warehouse(spark, warehouse), SALARY_TABLE)
+    append_staged(spark, stage, open_warehouse(spark, warehouse), SALARY_TABLE, run_id)
 
 
 def backfill(spark: SparkSession, *, csv: str, output: str, single_line: bool = False) -> None:
@@ -146,10 +147,23 @@ def summarize(spark: SparkSession, *, salaries: str, output: str) -> None:
     RunningSummary(spark, output).merge(read_table(spark, salaries))
 
 
-def train(spark: SparkSession, *, salaries: str, model: str, robust: bool = False) -> None:
-    """Fit encoders and the linear model, and save both in a new folder."""
-    fit = retrain(read_table(spark, salaries), model, fit_huber if robust else fit_least_squares)
-    fit.terms(spark).show(truncate=False)
+def train(
+    spark: SparkSession,
+    *,
+    salaries: str,
+    model: str,
+    robust: bool = False,
+    countries: str | None = None,
+) -> None:
+    """Fit a linear model over six features or all eleven, and save it in a new folder."""
+    salary_table = read_table(spark, salaries)
+    if countries is None:
+        fit = retrain(salary_table, model, fit_huber if robust else fit_least_squares)
+        fit.terms(spark).show(truncate=False)
+    elif robust:
+        raise JobError("only the six-feature model can be fitted with the Huber loss")
+    else:
+        train_category_model(salary_table, read_table(spark, countries), model)
 
 
 def predict(
@@ -164,7 +178,7 @@ def predict(
 ) -> None:
     """Answer and log a table of prediction requests."""
     tables = _prediction_tables(spark, replies, log, quarantine)
-    predict_batch(read_table(spark, requests), Scorer.load(spark, model), tables, run_id)
+    predict_batch(read_table(spark, requests), load_scorer(spark, model), tables, run_id)
 
 
 def answer(
@@ -180,7 +194,7 @@ def answer(
 ) -> None:
     """Answer and log prediction requests as their files arrive."""
     tables = _prediction_tables(spark, replies, log, quarantine)
-    arriving, scorer = stream_folder(spark, requests, REQUEST), Scorer.load(spark, model)
+    arriving, scorer = stream_folder(spark, requests, REQUEST), load_scorer(spark, model)
     start_predictions(arriving, scorer, tables, checkpoint, every).awaitTermination()
 
 
@@ -194,7 +208,7 @@ def watch_salaries(
 def watch_predictions(
     spark: SparkSession, *, requests: str, model: str, output: str, every: str | None = None
 ) -> None:
-    """Keep the sliding-day figures of the predictions current."""
+    """Keep the sliding-day figures of the six-feature model's predictions current."""
     arriving = stream_folder(spark, requests, REQUEST)
     watch_requests(arriving, Scorer.load(spark, model), output, every).awaitTermination()
 

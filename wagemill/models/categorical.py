@@ -1,16 +1,19 @@
 """Salary models that treat labels as unordered categories and so can use the job title.
 
-Both predict the logarithm of pay, where level, role and country act as factors. Each is an
-MLlib ``PipelineModel`` that takes the output of ``derive_features`` and adds
-``predicted_salary``; it is saved and loaded with its vocabulary and all preparation steps.
+Both predict the logarithm of pay, where level, role and country act as factors, and both give
+every label seen in training a regularised weight. Well-formed codes, of which there can only be
+about two thousand, are fitted together with the numbers in one regression. Titles and all other
+labels get theirs in a table of effects. The two parts are fitted in turn, each to what the other
+leaves over. An unseen label adds nothing, so such a row is predicted from its other fields.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.errors import EmptyInputError
@@ -20,19 +23,30 @@ from wagemill.functions.labels import (
     EXPERIENCE_NAMES,
     REGION_COUNTRIES,
 )
+from wagemill.models.effects import fit_effects, with_summed_effects
 from wagemill.models.features import FEATURE_ROW
+from wagemill.operators.lookup import Lookup
 from wagemill.session import materialize
 
 _NUMBERS = ("work_year", "remote_ratio")
-_TITLE_WORDS = (
-    r"transform(regexp_extract_all(lower(job_title), '[\\p{L}\\p{N}]+', 0), w -> 'word=' || w)"
-)
-# The few-valued features whose combinations the trees explore, with their usual labels.
-_TREE_LABELS = {
-    "experience_level": [name.upper() for name in EXPERIENCE_NAMES.values()],
-    "employment_type": list(EMPLOYMENT_CODES.values()),
-    "company_size": list(COMPANY_SIZES),
-    "company_region": list(REGION_COUNTRIES),
+# The few-valued features, with their usual labels as an SQL list.
+_USUAL_LABELS = {
+    name: ", ".join(f"'{label}'" for label in labels)
+    for name, labels in {
+        "experience_level": map(str.upper, EXPERIENCE_NAMES.values()),
+        "employment_type": EMPLOYMENT_CODES.values(),
+        "company_size": COMPANY_SIZES,
+        "company_region": REGION_COUNTRIES,
+    }.items()
+}
+# When the label of a feature is a well-formed code.
+_IS_CODE = {name: f"{name} IN ({labels})" for name, labels in _USUAL_LABELS.items()} | {
+    "job_title": "false",
+    "employee_residence": r"employee_residence RLIKE '^[A-Z]{2}\\z'",
+    "company_location": r"company_location RLIKE '^[A-Z]{2}\\z'",
+    "employee_residence_iso3": r"employee_residence RLIKE '^[A-Za-z]{2}\\z'",
+    "remote_category": "true",
+    "company_region": "true",
 }
 # Pay outside these percentiles is mostly monthly or mistyped, and is moved to the nearer one.
 _PLAUSIBLE_PAY = [0.01, 0.995]
@@ -40,20 +54,46 @@ _PLAUSIBLE_PAY = [0.01, 0.995]
 _LARGEST_LOG_PAY = 30
 
 
-def fit_category_model(features: DataFrame, vocabulary_size: int = 1000) -> PipelineModel:
-    """A linear model over the two numbers and nine categories of the feature row.
+@dataclass(frozen=True)
+class CategoryModel:
+    """The effects of the labels, and the MLlib stages that turn their sum into a prediction."""
 
-    The ``vocabulary_size`` most frequent labels get a weight each. Rarer and unseen labels add
-    nothing, so such a row is predicted from its other fields.
-    """
+    effects: Lookup
+    stages: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryModel":
+        effects = Lookup.of(spark.read.parquet(f"{folder}/label_effects.parquet"))
+        return cls(effects, PipelineModel.load(f"{folder}/stages"))
+
+    def save(self, folder: str) -> None:
+        """Write the model with its vocabularies and preparation steps. None is overwritten."""
+        self.effects.table.write.parquet(f"{folder}/label_effects.parquet")
+        self.stages.save(f"{folder}/stages")
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Add ``predicted_salary`` to rows of ``derive_features``. It is null without a year."""
+        tokens = F.concat(_free_labels(features.columns), _title_words())
+        rows = with_summed_effects(features, tokens, self.effects, "label_effect")
+        dated = rows.withColumn("_given_year", F.col("work_year")).fillna(0, ["work_year"])
+        prediction = F.when(F.isnotnull("_given_year"), F.col("predicted_salary"))
+        return (
+            self.stages.transform(dated)
+            .withColumns({"work_year": F.col("_given_year"), "predicted_salary": prediction})
+            .select(*features.columns, "predicted_salary")
+        )
+
+
+def fit_category_model(features: DataFrame, passes: int = 2) -> CategoryModel:
+    """A linear model over the two numbers and nine categories of the feature row."""
     cells = _training_cells(features, FEATURE_ROW)
-    stages = _additive_stages(cells, _label_tokens(FEATURE_ROW), vocabulary_size)
-    return PipelineModel([*stages, _to_dollars("additive")])
+    stages, effects = _fit_additive(cells, [_free_labels(FEATURE_ROW)], passes)
+    return CategoryModel(effects, PipelineModel([*stages, _to_dollars("coded + label_effect")]))
 
 
 def fit_interaction_model(
-    features: DataFrame, vocabulary_size: int = 1000, trees: int = 12, seed: int = 0
-) -> PipelineModel:
+    features: DataFrame, passes: int = 2, trees: int = 12, seed: int = 0
+) -> CategoryModel:
     """An additive model that also reads the words of the title, corrected by a random forest.
 
     Trees alone could neither continue the yearly trend nor cope with thousands of titles. They
@@ -61,11 +101,12 @@ def fit_interaction_model(
     """
     columns = [name for name in FEATURE_ROW if name != "employee_residence_iso3"]
     cells = _training_cells(features, columns)
-    tokens = f"concat({_label_tokens(columns)}, coalesce({_TITLE_WORDS}, array()))"
-    stages = [*_additive_stages(cells, tokens, vocabulary_size), *_tree_input_stages()]
+    token_groups = [_title_words(), _free_labels(columns)]
+    stages, effects = _fit_additive(cells, token_groups, passes)
+    stages += _tree_input_stages()
     leftovers = (
         PipelineModel(stages)
-        .transform(cells)
+        .transform(with_summed_effects(cells, F.concat(*token_groups), effects, "label_effect"))
         .select("tree_inputs", "jobs", (F.col("log_pay") - F.col("additive")).alias("leftover"))
     )
     # Every split sees all inputs: a branch would end early if it drew only uninformative ones.
@@ -80,7 +121,8 @@ def fit_interaction_model(
         featureSubsetStrategy="all",
         seed=seed,
     ).fit(materialize(leftovers))
-    return PipelineModel([*stages, forest, _to_dollars("additive + correction")])
+    stages += [forest, _to_dollars("additive + correction")]
+    return CategoryModel(effects, PipelineModel(stages))
 
 
 def _training_cells(features: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,49 +137,79 @@ def _training_cells(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _label_tokens(columns: Sequence[str]) -> str:
-    tokens = [f"concat_ws('=', '{name}', {name})" for name in columns if name not in _NUMBERS]
-    return f"array({', '.join(tokens)})"
-
-
-def _additive_stages(cells: DataFrame, tokens: str, vocabulary_size: int) -> list[Transformer]:
-    tokenize = SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__")
-    frequent = (
-        tokenize.transform(cells)
-        .select(F.explode("tokens").alias("token"), "jobs")
-        .groupBy("token")
-        .agg(F.sum("jobs").alias("jobs"))
-        .orderBy(F.desc("jobs"), "token")
-        .take(vocabulary_size)
-    )
-    vocabulary = [row.token for row in frequent]
-    stages = [
-        tokenize,
-        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "indicators", binary=True),
-        VectorAssembler(inputCols=[*_NUMBERS, "indicators"], outputCol="additive_inputs"),
-    ]
+def _fit_additive(
+    cells: DataFrame, token_groups: Sequence[Column], passes: int
+) -> tuple[list[Transformer], Lookup]:
+    """The stages that give ``coded``, and the effects of each group of tokens after the last."""
+    encoding = _code_stages(cells)
+    inputs = PipelineModel(encoding).transform(cells)
     # Indicators of one feature sum to a constant; the slight penalty makes the solution unique.
     regression = LinearRegression(
-        featuresCol="additive_inputs",
-        labelCol="log_pay",
+        featuresCol="coded_inputs",
+        labelCol="unexplained",
         weightCol="jobs",
-        predictionCol="additive",
+        predictionCol="coded",
         solver="normal",
         regParam=0.002,
         aggregationDepth=3,
     )
-    return [*stages, regression.fit(PipelineModel(stages).transform(cells))]
+
+    def unexplained_by(effects: Lookup | None) -> DataFrame:
+        if effects is None:
+            return inputs.withColumn("unexplained", F.col("log_pay"))
+        rows = with_summed_effects(inputs, F.concat(*token_groups), effects, "label_effect")
+        return rows.withColumn("unexplained", F.col("log_pay") - F.col("label_effect"))
+
+    effects = None
+    for _ in range(passes):
+        coded, effects = regression.fit(unexplained_by(effects)), None
+        for tokens in token_groups:
+            residuals = coded.transform(unexplained_by(effects))
+            found = fit_effects(residuals, tokens, F.col("unexplained") - F.col("coded"))
+            effects = found if effects is None else Lookup.of(effects.table.union(found.table))
+    return [*encoding, coded], effects
+
+
+def _label_tokens(columns: Sequence[str], are_codes: bool) -> str:
+    tokens = [
+        f"if(coalesce({is_code}, false) = {are_codes}, concat_ws('=', '{name}', {name}), null)"
+        for name, is_code in _IS_CODE.items()
+        if name in columns
+    ]
+    return f"array_compact(array({', '.join(tokens)}))"
+
+
+def _free_labels(columns: Sequence[str]) -> Column:
+    return F.expr(_label_tokens(columns, are_codes=False))
+
+
+def _title_words() -> Column:
+    title = F.lower(F.coalesce("job_title", F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(title, F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.transform(words, lambda word: F.concat(F.lit("word="), word))
+
+
+def _code_stages(cells: DataFrame) -> list[Transformer]:
+    codes = _label_tokens(cells.columns, are_codes=True)
+    seen = sorted(code for (code,) in cells.selectExpr(f"explode({codes})").distinct().collect())
+    return [
+        SQLTransformer(statement=f"SELECT *, {codes} AS codes FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(seen, "codes", "indicators", binary=True),
+        VectorAssembler(inputCols=[*_NUMBERS, "indicators"], outputCol="coded_inputs"),
+    ]
 
 
 def _tree_input_stages() -> list[Transformer]:
-    inputs = {"is_domestic": "int(employee_residence <=> company_location)"}
-    for name, labels in _TREE_LABELS.items():
-        known = ", ".join(f"'{label}'" for label in labels)
-        inputs[f"{name}_place"] = f"coalesce(array_position(array({known}), {name}), 0)"
+    inputs = {
+        "additive": "coded + label_effect",
+        "is_domestic": "int(employee_residence <=> company_location)",
+    }
+    for name, labels in _USUAL_LABELS.items():
+        inputs[f"{name}_place"] = f"coalesce(array_position(array({labels}), {name}), 0)"
     derived = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
     return [
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        VectorAssembler(inputCols=["additive", *_NUMBERS, *inputs], outputCol="tree_inputs"),
+        VectorAssembler(inputCols=[*_NUMBERS, *inputs], outputCol="tree_inputs"),
     ]
 
 

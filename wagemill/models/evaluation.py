@@ -1,6 +1,8 @@
 """How saved models compare with reported salaries. ``salaries`` are complete rows throughout."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wagemill.errors import EmptyInputError
@@ -11,36 +13,20 @@ from wagemill.models.linear import LinearModel
 from wagemill.models.scoring import Scorer
 from wagemill.operators.lookup import Lookup
 from wagemill.operators.percentiles import percentile, summarize_histogram
-from wagemill.session import collect_small
+from wagemill.session import in_blocks, materialize
 
-_MOST_MODELS = 1000
+_MODELS_PER_PASS = 100
 
 
 def rank_models(salaries: DataFrame, encoders: LabelEncoders, registry: DataFrame) -> DataFrame:
-    """The errors of every model of the registry, from one pass, ranked by rising RMSE."""
-    saved = collect_small(registry, _MOST_MODELS, "saved models")
-    if not saved:
+    """The errors of every model of the registry, ranked by rising RMSE. A pass judges a hundred."""
+    examples = with_model_inputs(salaries, encoders)
+    blocks = in_blocks(registry.toLocalIterator(), _MODELS_PER_PASS)
+    errors = [materialize(_model_errors(examples, models)) for models in blocks]
+    if not errors:
         raise EmptyInputError("there are no saved models")
-    measures = []
-    for row in saved:
-        error = LinearModel.from_row(row).prediction() - F.col("salary_in_usd")
-        squared_error = F.avg(error * error)
-        measures.append(
-            F.struct(
-                F.lit(row.model_id).cast("long").alias("model_id"),
-                F.count("*").alias("scored_rows"),
-                F.avg(error).alias("mean_error"),
-                F.avg(F.abs(error)).alias("mae"),
-                F.sqrt(squared_error).alias("rmse"),
-                (1 - F.try_divide(squared_error, F.var_pop("salary_in_usd"))).alias("r2"),
-            )
-        )
-    return (
-        with_model_inputs(salaries, encoders)
-        .agg(F.array(*measures).alias("models"))
-        .select(F.inline("models"))
-        .withColumn("model_rank", F.row_number().over(Window.orderBy("rmse", F.desc("model_id"))))
-    )
+    rank = F.row_number().over(Window.orderBy("rmse", F.desc("model_id")))
+    return reduce(DataFrame.unionByName, errors).withColumn("model_rank", rank)
 
 
 def error_by_segment(salaries: DataFrame, scorer: Scorer) -> DataFrame:
@@ -103,3 +89,21 @@ def predictions_with_ranges(
             "calibration_rows",
         )
     )
+
+
+def _model_errors(examples: DataFrame, models: list[Row]) -> DataFrame:
+    measures = []
+    for row in models:
+        error = LinearModel.from_row(row).prediction() - F.col("salary_in_usd")
+        squared_error = F.avg(error * error)
+        measures.append(
+            F.struct(
+                F.lit(row.model_id).cast("long").alias("model_id"),
+                F.count("*").alias("scored_rows"),
+                F.avg(error).alias("mean_error"),
+                F.avg(F.abs(error)).alias("mae"),
+                F.sqrt(squared_error).alias("rmse"),
+                (1 - F.try_divide(squared_error, F.var_pop("salary_in_usd"))).alias("r2"),
+            )
+        )
+    return examples.agg(F.array(*measures).alias("models")).select(F.inline("models"))

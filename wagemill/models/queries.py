@@ -4,7 +4,6 @@ Trained models are saved in a new folder under ``spark.checkpoint.dir``; the dat
 encoders and registry are only read.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +14,14 @@ from wagemill.models.features import (
     derive_features,
     encoded_feature_rows,
     with_model_inputs,
-    with_residence_iso3,
 )
 from wagemill.models.least_squares import fit_least_squares
 from wagemill.models.location_index import location_index
 from wagemill.models.robust import fit_huber
-from wagemill.models.scoring import Scorer
+from wagemill.models.scoring import CategoryScorer, Scorer
 from wagemill.models.title_families import assign_families, title_profiles
 from wagemill.operators.requests import well_formed_requests
+from wagemill.plans.predict import PredictionTables, predict_batch
 from wagemill.session import scratch_folder
 from wagemill.sources.data_folder import DataFolder
 
@@ -99,20 +98,17 @@ def fit_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     earlier, held_out = _split_by_year(data.complete_salaries())
     countries = data.read("country_codes")
-    model = training.train_category_model(earlier, countries, scratch_folder(spark, "model"))
-    features = derive_features(with_residence_iso3(held_out, countries))
-    return model.transform(features).select(*_HELD_OUT_COLUMNS)
+    scorer = training.train_category_model(earlier, countries, scratch_folder(spark, "model"))
+    return scorer.score(held_out).select(*_HELD_OUT_COLUMNS)
 
 
 def score_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the eleven-feature model on all salaries; score the requests with the saved copy."""
+    """Train the eleven-feature model; answer and log the requests with the saved copy."""
     data, path = DataFolder(spark, data_dir), scratch_folder(spark, "model")
-    countries = data.read("country_codes")
-    training.train_category_model(data.read("job_salaries"), countries, path)
-    requests = well_formed_requests(data.read("prediction_requests"))
-    features = derive_features(with_residence_iso3(requests, countries))
-    scored = PipelineModel.load(path).transform(features.where(F.col("work_year").isNotNull()))
-    return scored.select("request_id", "predicted_salary")
+    training.train_category_model(data.read("job_salaries"), data.read("country_codes"), path)
+    tables = PredictionTables.in_folder(spark, scratch_folder(spark, "predictions"))
+    predict_batch(data.read("prediction_requests"), CategoryScorer.load(spark, path), tables, "all")
+    return tables.replies.read().where(F.isnull("error")).select("request_id", "predicted_salary")
 
 
 def fit_nonlinear_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,26 @@
-"""Answering prediction requests with a linear model and its encoders."""
+"""Answering prediction requests with a saved model."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.models.categorical import CategoryModel
 from wagemill.models.encoders import LabelEncoders
-from wagemill.models.features import with_model_inputs
+from wagemill.models.features import derive_features, with_model_inputs, with_residence_iso3
 from wagemill.models.linear import LinearModel, current_model, register_model
 from wagemill.operators.requests import parse_requests
+from wagemill.schemas import REQUEST_FIELDS
 from wagemill.sources.data_folder import DataFolder
+from wagemill.sources.files import matching_paths
+
+
+class RequestScorer(Protocol):
+    """What the prediction jobs need of a model."""
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Add the eight values as sent, and either a ``predicted_salary`` or an ``error``."""
 
 
 @dataclass(frozen=True)
@@ -40,19 +51,57 @@ class Scorer:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Give every request either a ``predicted_salary`` or an ``error``."""
-        bad_year = F.when(F.col("x_work_year").isNull(), "Invalid field: work_year")
-        return self.score(parse_requests(requests)).withColumns(
-            {
-                "predicted_salary": F.when(F.col("error").isNull(), F.col("predicted_salary")),
-                "error": F.coalesce("error", bad_year),
-            }
-        )
+        return _with_outcome(self.score(parse_requests(requests)), F.col("x_work_year"))
 
     def scored_requests(self, requests: DataFrame) -> DataFrame:
         """The requests that get a prediction."""
         return self.answer(requests).where(F.col("error").isNull()).drop("body", "error")
 
 
+@dataclass(frozen=True)
+class CategoryScorer:
+    """The model over all eleven features, with the country codes that one of them comes from."""
+
+    country_codes: DataFrame
+    model: CategoryModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CategoryScorer":
+        countries = DataFolder(spark, folder).read("country_codes")
+        return cls(countries, CategoryModel.load(spark, folder))
+
+    def save(self, folder: str) -> None:
+        """Write both for ``load``, into a folder that holds no model yet."""
+        saved = DataFolder(self.country_codes.sparkSession, folder)
+        self.country_codes.write.parquet(saved.path("country_codes"))
+        self.model.save(folder)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Turn the request fields into the feature row, and add ``predicted_salary``."""
+        return self.model.transform(derive_features(with_residence_iso3(rows, self.country_codes)))
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Give every request of a table or micro-batch a ``predicted_salary`` or an ``error``."""
+        parsed = parse_requests(requests).withColumn("_sent", F.struct(*REQUEST_FIELDS))
+        answered = _with_outcome(self.score(parsed), F.col("work_year"))
+        return answered.select(*requests.columns, "_sent.*", "predicted_salary", "error")
+
+
+def load_scorer(spark: SparkSession, folder: str) -> RequestScorer:
+    """Whichever kind of model is saved in a folder."""
+    has_effects = matching_paths(spark, DataFolder(spark, folder).path("label_effects"))
+    return (CategoryScorer if has_effects else Scorer).load(spark, folder)
+
+
 def reply_text() -> Column:
     """The JSON reply to an answered request: its prediction or its error, never both."""
     return F.to_json(F.struct("predicted_salary", "error"), {"ignoreNullFields": "true"})
+
+
+def _with_outcome(scored: DataFrame, year: Column) -> DataFrame:
+    return scored.withColumns(
+        {
+            "predicted_salary": F.when(F.col("error").isNull(), F.col("predicted_salary")),
+            "error": F.coalesce("error", F.when(year.isNull(), "Invalid field: work_year")),
+        }
+    )

@@ -2,15 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from wagemill.models.categorical import fit_category_model, fit_interaction_model
+from wagemill.models.categorical import CategoryModel, fit_category_model, fit_interaction_model
 from wagemill.models.encoders import LabelEncoders, number_labels
 from wagemill.models.features import derive_features, with_model_inputs, with_residence_iso3
 from wagemill.models.least_squares import fit_least_squares
 from wagemill.models.linear import Fit, register_model
-from wagemill.models.scoring import Scorer
+from wagemill.models.scoring import CategoryScorer, Scorer
 from wagemill.operators.cleaning import complete_salaries
 from wagemill.schemas import LABEL_ENCODER
 from wagemill.session import materialize
@@ -49,15 +48,15 @@ def retrain(
 
 def train_category_model(
     salary_table: DataFrame, country_codes: DataFrame, path: str
-) -> PipelineModel:
+) -> CategoryScorer:
     """Fit the linear model over the full feature row and save it under a new path."""
     salaries = with_residence_iso3(complete_salaries(salary_table), country_codes)
-    model = fit_category_model(derive_features(salaries))
-    model.save(path)
-    return model
+    scorer = CategoryScorer(country_codes, fit_category_model(derive_features(salaries)))
+    scorer.save(path)
+    return scorer
 
 
-def train_interaction_model(salary_table: DataFrame, path: str) -> PipelineModel:
+def train_interaction_model(salary_table: DataFrame, path: str) -> CategoryModel:
     """Fit the challenger model that learns interactions and save it under a new path."""
     model = fit_interaction_model(derive_features(complete_salaries(salary_table)))
     model.save(path)

@@ -1,43 +1,54 @@
 """How the linear model does on years that it was not trained on.
 
 One pass sums the products of each year. Every training set is a union of years, so all fits
-come from adding those sums up.
+come from adding those sums up. They are fetched a partition at a time, however many there are.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.models.least_squares import CrossProducts, product_sums
 from wagemill.models.linear import WEIGHT_COLUMNS, weighted_sum
+from wagemill.operators.lookup import Lookup
 from wagemill.schemas import BOOLEAN, DOUBLE, LINEAR_MODEL, LONG, schema
-from wagemill.session import collect_small, small_table
+from wagemill.session import in_blocks, materialize, small_table
 
 RIDGE_PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 
-_MOST_YEARS = 100_000
+_FITS_PER_BLOCK = 100_000
 # With a single year to learn from, the yearly trend would be unknown.
 _LEAST_EARLIER_YEARS = 2
 
+_exactly = np.vectorize(Fraction)
+
 
 def backtest(examples: DataFrame) -> DataFrame:
     """For each year, the errors of the model that is fitted on all earlier years."""
-    by_year = _sums_by_year(examples)
-    earlier = dict(zip(by_year, _sums_before_each(list(by_year.values()))))
-    fits = []
-    for year in list(by_year)[_LEAST_EARLIER_YEARS:]:
-        model = earlier[year].solve()
-        fits.append((year, model.intercept, *model.weights, earlier[year].rows))
-    models = small_table(examples.sparkSession, fits, schema(LINEAR_MODEL, training_rows=LONG))
+
+    def fits() -> Iterator[tuple]:
+        earlier = CrossProducts.from_sums()
+        for place, (year, sums) in enumerate(_each_year(_sums_by_year(examples))):
+            if place >= _LEAST_EARLIER_YEARS:
+                model = earlier.solve()
+                yield year, model.intercept, *model.weights, earlier.rows
+            earlier += sums
+
+    spark, layout = examples.sparkSession, schema(LINEAR_MODEL, training_rows=LONG)
+    blocks = (small_table(spark, block, layout) for block in in_blocks(fits(), _FITS_PER_BLOCK))
+    fitted = reduce(DataFrame.union, map(materialize, blocks), small_table(spark, [], layout))
+    models = Lookup.of(fitted.withColumnRenamed("model_id", "x_work_year"))
 
     prediction = weighted_sum(F.col("intercept"), [F.col(name) for name in WEIGHT_COLUMNS])
     error = prediction - F.col("salary_in_usd")
     return (
-        examples.join(F.broadcast(models), F.col("x_work_year") == F.col("model_id"))
-        .groupBy(F.col("model_id").alias("test_year"), "training_rows")
+        models.attach_to(examples, ["x_work_year"], "inner")
+        .groupBy(F.col("x_work_year").alias("test_year"), "training_rows")
         .agg(
             F.count("*").alias("test_rows"),
             F.avg("salary_in_usd").alias("average_salary"),
@@ -55,27 +66,28 @@ def cross_validate_ridge(
 
     Of equally good penalties the larger is best. Fewer than two years give no rows.
     """
-    years = list(_sums_by_year(examples).values())
+    by_year = _sums_by_year(examples)
     layout = schema(penalty=DOUBLE, held_out_rows=LONG, rmse=DOUBLE, is_best=BOOLEAN)
-    if len(years) < 2:
+    if by_year.count() < 2:
         return small_table(examples.sparkSession, [], layout)
 
-    earlier, later = _sums_before_each(years), _sums_before_each(years[::-1])[::-1]
-    folds = [(before + after, year) for before, year, after in zip(earlier, years, later)]
-    rows = sum(year.rows for year in years)
-    rmse = {}
-    for penalty in penalties:
-        errors = (held_out.squared_error(others.solve(penalty)) for others, held_out in folds)
-        rmse[penalty] = math.sqrt(sum(errors) / rows)
+    # In floating point, taking one absurdly large year out of the total would erase the others.
+    total = sum(_exactly(sums.matrix) for _, sums in _each_year(by_year))
+    rows, errors = 0, dict.fromkeys(penalties, 0.0)
+    for _, held_out in _each_year(by_year):
+        others = CrossProducts((total - _exactly(held_out.matrix)).astype(float))
+        rows += held_out.rows
+        for penalty in errors:
+            errors[penalty] += held_out.squared_error(others.solve(penalty))
+    rmse = {penalty: math.sqrt(error / rows) for penalty, error in errors.items()}
     best = min(penalties, key=lambda penalty: (rmse[penalty], -penalty))
     results = [(penalty, rows, rmse[penalty], penalty == best) for penalty in penalties]
     return small_table(examples.sparkSession, results, layout)
 
 
-def _sums_by_year(examples: DataFrame) -> dict[int, CrossProducts]:
-    years = collect_small(examples.groupBy("x_work_year").agg(product_sums()), _MOST_YEARS, "years")
-    return {year: CrossProducts.from_sums(sums) for year, sums in sorted(years)}
+def _sums_by_year(examples: DataFrame) -> DataFrame:
+    return materialize(examples.groupBy("x_work_year").agg(product_sums()).orderBy("x_work_year"))
 
 
-def _sums_before_each(parts: list[CrossProducts]) -> list[CrossProducts]:
-    return list(accumulate(parts, initial=CrossProducts.from_sums()))[:-1]
+def _each_year(by_year: DataFrame) -> Iterator[tuple[int, CrossProducts]]:
+    return ((year, CrossProducts.from_sums(sums)) for year, sums in by_year.toLocalIterator())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.labels import first_that_applies
 from wagemill.functions.numbers import parse_integer
-from wagemill.models.scoring import Scorer, reply_text
+from wagemill.models.scoring import RequestScorer, reply_text
 from wagemill.schemas import (
     INT,
     PREDICTION_LOG,
@@ -56,12 +56,14 @@ def fit_to_log(answers: DataFrame) -> DataFrame:
 
 
 def answer_and_log(
-    requests: DataFrame, scorer: Scorer, tables: PredictionTables, load_id: str
+    requests: DataFrame, scorer: RequestScorer, tables: PredictionTables, load_id: str
 ) -> None:
     """Score a batch of requests once and write all three tables. A bad request never raises."""
     logged = F.col("reason").isNull()
+    refusal = F.concat(F.lit("Does not fit: "), tables.log.refused_field())
     outcomes = (
         fit_to_log(scorer.answer(requests))
+        .withColumn("reason", F.coalesce("reason", refusal))
         .select(
             "request_id",
             "received_at",
@@ -86,7 +88,7 @@ def answer_and_log(
 
 
 def predict_batch(
-    requests: DataFrame, scorer: Scorer, tables: PredictionTables, run_id: str
+    requests: DataFrame, scorer: RequestScorer, tables: PredictionTables, run_id: str
 ) -> None:
     """Answer a table of requests, creating the log if absent. Retry under the same ``run_id``."""
     tables.log.create_if_absent()

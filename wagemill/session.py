@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Lets Spark remove a checkpoint that nothing refers to any more. It can only be set at the start.
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 # The running pay summary keeps state per job title, which outgrows an executor's heap.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +37,8 @@ def build_session(
     app_name: str = "wagemill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. ``settings`` and the cluster's own configuration win over ours."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(_CLEAN_CHECKPOINTS, "true")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in _DEFAULTS.items():
         if not configured.contains(name):
@@ -93,6 +98,13 @@ def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
     return collected
 
 
+def in_blocks(items: Iterable[T], size: int) -> Iterator[list[T]]:
+    """All items, in lists of at most ``size``."""
+    remaining = iter(items)
+    while block := list(islice(remaining, size)):
+        yield block
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], layout: StructType) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow needs no Python workers."""
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wagemill.models.scoring import Scorer
+from wagemill.models.scoring import RequestScorer
 from wagemill.plans.predict import PredictionTables, answer_and_log
 from wagemill.streaming.runner import Batch, start_batches
 
 
 def start_predictions(
     requests: DataFrame,
-    scorer: Scorer,
+    scorer: RequestScorer,
     tables: PredictionTables,
     checkpoint: str,
     interval: str | None = None,
