@@ -8,6 +8,8 @@ otherwise:
 - Each input row gives one output row, so repeated rows stay repeated and get equal results. An
   empty table gives an empty result.
 - Other columns pass through, except that a result column replaces one of the same name.
+
+Operators that compare documents read their input more than once, so it must not change meanwhile.
 """
 
 import sys

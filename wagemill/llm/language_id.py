@@ -96,7 +96,8 @@ def fit_language_model(
     with Workspace(docs.sparkSession, "language_model") as work:
         sample = balanced_sample(labelled, labelled, max_examples)
         examples = work.store(sample.where(F.col("text").rlike(_LETTER)), "examples")
-        languages = tuple(sorted(row.label for row in examples.select("label").distinct().collect()))
+        labels = examples.select("label").distinct().collect()
+        languages = tuple(sorted(row.label for row in labels))
         if not languages:
             return LanguageModel((), spectrum, np.zeros((2**spectrum.bits, 0)))
 

@@ -13,7 +13,7 @@ def is_held_out() -> Column:
 
 
 def balanced_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` whole texts: ``label``, ``text`` and the ``rank`` they were drawn at.
+    """At most ``max_examples`` whole texts: ``label``, ``text`` and the ``rank`` of the draw.
 
     ``labels`` has ``doc_id`` and ``label``, and is matched to ``docs`` by those of the two that
     ``docs`` has. Rows of it with a null are ignored, and repeats count once. Each label gets about

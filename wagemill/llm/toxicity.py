@@ -116,7 +116,7 @@ def _telling_stems(uses: DataFrame, n_toxic: int, n_examples: int, max_stems: in
     """The stems that lean most clearly towards toxic examples, by the likelihood-ratio test."""
 
     def entropy(toxic: Column, total: Column) -> Column:
-        terms = [count * F.log(F.greatest(count, F.lit(1))) for count in (total, toxic, total - toxic)]
+        terms = [n * F.log(F.greatest(n, F.lit(1))) for n in (total, toxic, total - toxic)]
         return terms[0] - terms[1] - terms[2]
 
     toxic, total = F.col("toxic"), F.col("total")
