@@ -72,4 +72,5 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
     """The rows that ``operator`` keeps, with its ``text``, a matching ``n_chars`` and no more."""
     result = operator(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return result.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    row = F.col("row")
+    return result.select(*(changed.get(name, row[name]).alias(name) for name in docs.columns))
