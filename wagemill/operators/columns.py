@@ -11,6 +11,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions of a mapping, each named by its key."""
     return [value.alias(name) for name, value in columns.items()]

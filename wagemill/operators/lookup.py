@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from wagemill.operators.columns import column_named, spare_name
 from wagemill.session import materialize, materialize_and_measure
 
 BROADCAST_SETTING = "spark.wagemill.broadcastBytes"
@@ -69,16 +70,17 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     The salt is the input partition, not a random number, so a task that is run again after the
     loss of an executor sends every row to the same place as before.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    pieces = F.coalesce("_pieces", F.lit(1))
+    key_hash, count, salt = (spare_name(rows, name) for name in ("_key_hash", "_pieces", "_salt"))
+    hot_keys = F.broadcast(_hot_keys(rows, keys).toDF(key_hash, count))
+    pieces = F.coalesce(count, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, piece: Column) -> DataFrame:
+        marked = side.withColumn(key_hash, F.xxhash64(*keys)).join(hot_keys, key_hash, "left")
+        return marked.select(*map(column_named, side.columns), piece.alias(salt))
 
     spread = salted(rows, F.spark_partition_id() % pieces)
     copied = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
