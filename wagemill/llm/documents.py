@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.columns import aliased
+from wagemill.operators.columns import aliased, spare_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,11 +51,3 @@ def with_fields(rows: DataFrame, fields: Column | Mapping[str, Column]) -> DataF
     added = rows.select(expanded).columns
     spare = {spare_name(rows, f"new_{name}"): name for name in added}
     return rows.select("*", expanded.alias(*spare)).drop(*added).withColumnsRenamed(spare)
-
-
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name

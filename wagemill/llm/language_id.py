@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.llm.batches import chunks, flat_bytes, map_chunks, struct_array
-from wagemill.llm.documents import spare_name, text_or_empty, with_fields
+from wagemill.llm.documents import text_or_empty, with_fields
 from wagemill.llm.sampling import balanced_sample
 from wagemill.llm.storage import Workspace
+from wagemill.operators.columns import spare_name
 
 UNDETERMINED = "und"
 

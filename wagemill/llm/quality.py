@@ -13,12 +13,12 @@ from wagemill.llm.documents import (
     WORD,
     attach_findings,
     document_key,
-    spare_name,
     text_or_empty,
     with_fields,
     words_of,
 )
 from wagemill.llm.storage import Workspace, store
+from wagemill.operators.columns import spare_name
 from wagemill.operators.lookup import Lookup
 
 _SYMBOL = r"[#*$%&|<>]"

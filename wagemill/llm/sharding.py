@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.llm.documents import spare_name
 from wagemill.llm.storage import Workspace, store
+from wagemill.operators.columns import spare_name
 from wagemill.operators.lookup import Lookup
 
 MAX_SHARD_BYTES = 64 * 1024 * 1024

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from wagemill.llm.anchors import near_links
 from wagemill.llm.batches import Words, map_chunks
 from wagemill.llm.components import connected_components
-from wagemill.llm.documents import document_key, spare_name, text_or_empty
+from wagemill.llm.documents import document_key, text_or_empty
 from wagemill.llm.storage import Workspace, store
+from wagemill.operators.columns import spare_name
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
