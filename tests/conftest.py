@@ -27,6 +27,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
+            # The tests run the same small plans over and over; compiling them is most of the work.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             # Far from UTC and off the full hour, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -13,6 +13,7 @@ from wagemill.session import materialize, materialize_and_measure
 BROADCAST_SETTING = "spark.wagemill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_STREAM_SALTS = 16
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -44,13 +45,13 @@ class Lookup:
     def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``rows``: by broadcast if it is small, else with hot keys split.
 
-        ``how`` is ``left`` or ``inner``. The keys of a stream cannot be counted beforehand, but
-        its micro-batches are limited in size, so it gets a plain join.
+        ``how`` is ``left`` or ``inner``. The keys of a stream cannot be counted beforehand, so
+        there every key is split a fixed number of ways.
         """
         if self.fits_in_memory:
             return rows.join(F.broadcast(self.table), list(keys), how)
         if rows.isStreaming:
-            return rows.join(self.table, list(keys), how)
+            return _evenly_salted_join(rows, self.table, list(keys), how)
         return _salted_join(rows, self.table, list(keys), how)
 
 
@@ -83,6 +84,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
+def _evenly_salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Salt by a hash of the whole row, which a replayed micro-batch repeats."""
+    salt = spare_name(rows, "_salt")
+    spread = rows.withColumn(salt, F.pmod(F.hash("*"), F.lit(_STREAM_SALTS)))
+    copied = table.withColumn(salt, F.explode(F.lit(list(range(_STREAM_SALTS)))))
+    return spread.join(copied, [*keys, salt], how).drop(salt)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Hashes of the keys with more rows than one task's share: fewer than there are tasks."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

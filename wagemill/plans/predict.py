@@ -16,7 +16,7 @@ from wagemill.schemas import (
     REPLY,
     REQUEST_FIELDS,
 )
-from wagemill.session import run_together
+from wagemill.session import materialize, run_together
 from wagemill.sources.tables import AppendTable, ParquetTable
 
 
@@ -58,10 +58,28 @@ def fit_to_log(answers: DataFrame) -> DataFrame:
 def answer_and_log(
     requests: DataFrame, scorer: RequestScorer, tables: PredictionTables, load_id: str
 ) -> None:
-    """Score a batch of requests once and write all three tables. A bad request never raises."""
-    logged = F.col("reason").isNull()
-    refusal = F.concat(F.lit("Does not fit: "), tables.log.refused_field())
-    outcomes = (
+    """Score a micro-batch once and write all three tables. A bad request never raises."""
+    outcomes = _outcomes(requests, scorer, tables.log).persist()
+    try:
+        _write_outcomes(outcomes, tables, load_id)
+    finally:
+        outcomes.unpersist()
+
+
+def predict_batch(
+    requests: DataFrame, scorer: RequestScorer, tables: PredictionTables, run_id: str
+) -> None:
+    """Answer a table of requests, creating the log if absent. Retry under the same ``run_id``.
+
+    Unlike a micro-batch, a table may be too large to cache, so its outcomes are checkpointed.
+    """
+    tables.log.create_if_absent()
+    _write_outcomes(materialize(_outcomes(requests, scorer, tables.log)), tables, run_id)
+
+
+def _outcomes(requests: DataFrame, scorer: RequestScorer, log: AppendTable) -> DataFrame:
+    refusal = F.concat(F.lit("Does not fit: "), log.refused_field())
+    return (
         fit_to_log(scorer.answer(requests))
         .withColumn("reason", F.coalesce("reason", refusal))
         .select(
@@ -70,26 +88,18 @@ def answer_and_log(
             *PREDICTION_LOG.names,
             "error",
             "reason",
-            F.when(~logged, F.col("body")).alias("body"),
+            F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
         )
-        .persist()
     )
-    replies = outcomes.withColumns({"reply": reply_text(), "logged": logged})
-    try:
-        # The log comes first, so that no reply claims an entry that does not exist.
-        tables.log.append(outcomes.where(logged), load_id)
-        run_together(
-            requests.sparkSession,
-            lambda: tables.replies.append(replies, load_id),
-            lambda: tables.quarantine.append(outcomes.where(~logged), load_id),
-        )
-    finally:
-        outcomes.unpersist()
 
 
-def predict_batch(
-    requests: DataFrame, scorer: RequestScorer, tables: PredictionTables, run_id: str
-) -> None:
-    """Answer a table of requests, creating the log if absent. Retry under the same ``run_id``."""
-    tables.log.create_if_absent()
-    answer_and_log(requests, scorer, tables, run_id)
+def _write_outcomes(outcomes: DataFrame, tables: PredictionTables, load_id: str) -> None:
+    logged = F.isnull("reason")
+    replies = outcomes.withColumns({"reply": reply_text(), "logged": logged})
+    # The log comes first, so that no reply claims an entry that does not exist.
+    tables.log.append(outcomes.where(logged), load_id)
+    run_together(
+        outcomes.sparkSession,
+        lambda: tables.replies.append(replies, load_id),
+        lambda: tables.quarantine.append(outcomes.where(~logged), load_id),
+    )
