@@ -7,7 +7,6 @@ All costs are negative natural logarithms of probabilities.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -150,13 +149,9 @@ class Deobfuscator:
             self._decoded[stretch] = self._viterbi(stretch)
         return self._decoded[stretch]
 
-    @cached_property
-    def _plain_tables(self) -> tuple[list[float], list[int]]:
-        return self._costs.tolist(), self._symbols.tolist()
-
     def _viterbi(self, stretch: str) -> str:
         """The cheapest reading. A state is the last two symbols, or 0 between words."""
-        costs, symbol_of = self._plain_tables
+        costs, symbol_of = self._costs.data, self._symbols.data
         paths = {_GAP: (0.0, None)}
         for readings in _lattice(stretch):
             extended = {}
