@@ -22,9 +22,11 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     labels = labels.select("doc_id", "label").dropna().distinct()
     sized = Lookup.of(labels.groupBy("label").count()).attach_to(labels, ["label"])
+    # The place that a row can expect among those of its label. Only early ones are gathered.
     rank = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 * F.col("count")
     drawn = (
         sized.select("doc_id", "label", rank.alias("rank"))
+        .where(F.col("rank") <= 2 * max_examples)
         .orderBy("rank", "doc_id", "label")
         .limit(max_examples)
     )
