@@ -1,6 +1,7 @@
 import random
 import string
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -94,7 +95,8 @@ def test_anchors_find_every_pair_within_the_distance_and_no_other(spark, distanc
     assert set(links_among(spark, values, distance)) == wanted
 
 
-def test_a_crowded_anchor_is_split_without_losing_a_link(spark, as_if_large):
+def test_a_crowded_anchor_is_split_without_losing_a_link(spark, as_if_large, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     chance = random.Random(1)
     values = {flipped(0, chance.sample(range(32, 64), 6)) for _ in range(500)}
     expected = smallest_reachable(values, close_pairs(values, 4))
@@ -103,6 +105,13 @@ def test_a_crowded_anchor_is_split_without_losing_a_link(spark, as_if_large):
     assert smallest_reachable(values, links) == expected
 
 
+def test_a_dense_cloud_gives_few_links(spark):
+    cloud = [flipped(0, bits) for bits in combinations(range(64), 2)]
+    links = links_among(spark, cloud, 4)
+    assert set(smallest_reachable(cloud, links).values()) == {min(cloud)}
+    assert len(links) < 20 * len(cloud)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 800)), (-1, -2)]

@@ -26,11 +26,11 @@ from wagemill.llm.components import star_links
 from wagemill.operators.lookup import Lookup
 from wagemill.session import small_table
 
-RESIDENTS_PER_CELL = 256
+RESIDENTS_PER_CELL = 2048
 
 _CODE_BITS = 31
 _COVERING_RADIUS = 1
-_ROWS_AT_ONCE = 4096
+_COMPARISONS_AT_ONCE = 1 << 20
 
 
 def near_links(
@@ -110,16 +110,17 @@ def _compare_in_cells(
     """Compare visitors with residents. Rows come sorted by cell, with the residents first."""
     homes = residents = np.empty(0, np.int64)
     for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            cells, is_visitor, fingerprints = map(np.asarray, batch.slice(first, _ROWS_AT_ONCE))
-            still_open = homes == cells[0]
-            homes = np.concatenate([homes[still_open], cells[~is_visitor]])
-            residents = np.concatenate([residents[still_open], fingerprints[~is_visitor]])
-
-            starts = np.searchsorted(homes, cells[is_visitor])
-            ends = np.searchsorted(homes, cells[is_visitor], side="right")
-            visitor, resident = ranges(starts, ends - starts)
-            left, right = fingerprints[is_visitor][visitor], residents[resident]
+        cells, is_visitor, fingerprints = map(np.asarray, batch.columns)
+        still_open = np.isin(homes, cells[:1])
+        homes = np.concatenate([homes[still_open], cells[~is_visitor]])
+        residents = np.concatenate([residents[still_open], fingerprints[~is_visitor]])
+
+        starts = np.searchsorted(homes, cells)
+        counts = (np.searchsorted(homes, cells, side="right") - starts) * is_visitor
+        block_numbers = np.cumsum(counts) // _COMPARISONS_AT_ONCE
+        for block in np.split(np.arange(len(cells)), np.flatnonzero(np.diff(block_numbers)) + 1):
+            visitor, resident = ranges(starts[block], counts[block])
+            left, right = fingerprints[block][visitor], residents[resident]
             distances = np.bitwise_count((left ^ right).view(np.uint64))
             is_link = (left > right) & (distances <= max_distance)
             if is_link.any():
