@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import corpus, prose
+from tests.llm.corpus import CLASHING, corpus, prose
 from tests.support import bag
 from wagemill.llm.fingerprints import with_fingerprints
 from wagemill.llm.language_id import fit_language_model, identify_language
@@ -33,13 +33,6 @@ OPERATORS = {
     "fingerprints": lambda docs, _: with_fingerprints(docs),
     "sharding": lambda docs, _: write_shards(docs, scratch_folder(docs.sparkSession, "shards")),
 }
-# Names of result columns and of working columns, some in another case, and awkward names.
-CLASHING = """
-    document _document Document_Key docs findings address slot bucket words Lines phrases label rank
-    count start length ids offset sequence_id Score lang_pred language predicted fingerprint N_Words
-    new_n_words new_text n_removed removed_spans removed_lines n_removed_words kept n_tokens n_bytes
-    shard_id shard_depth host line _salt _pieces _key_hash a.b c`d
-""".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

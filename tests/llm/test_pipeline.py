@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, corpus, prose
-from tests.llm.test_conventions import CLASHING
+from tests.llm.corpus import CLASHING, ODD_ROWS, corpus, prose
 from wagemill.llm.storage import store
 
 COLUMNS = "lang string, source string, n_chars long"

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, corpus, prose, words_in
-from tests.support import assert_same_rows, bag, defined_rows
+from tests.support import assert_same_rows, bag, defined_rows, executed_plans
 from wagemill.llm import queries, substring_dedup
 from wagemill.llm.batches import PhraseHasher
 from wagemill.llm.substring_dedup import remove_repeated_spans
@@ -80,6 +80,16 @@ def test_a_passage_is_one_span_and_the_layout_around_it_stays(spark):
     assert all(result[doc_id].text == text for doc_id, text in rows if doc_id != 2)
 
 
+def test_a_window_that_fills_a_third_of_the_corpus_is_split_up(spark, as_if_large, configure):
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        configure(f"spark.sql.adaptive.{size}", "1k")
+    rows = [(n, prose(120, n // 2) if n % 3 else "spam " * 120) for n in range(600)]
+    docs, results = corpus(spark, rows), []
+    plans = executed_plans(spark, lambda: results.append(remove_repeated_spans(docs)))
+    assert any("skew=true" in plan for plan in plans)
+    assert outcome(results[0]) == brute_force(rows, 50)
+
+
 def test_colliding_edges_remove_nothing(spark, monkeypatch):
     class CollidingHasher(PhraseHasher):
         def __call__(self, starts, ends):

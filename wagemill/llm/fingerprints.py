@@ -82,7 +82,11 @@ class MinHasher:
 
 
 def with_fingerprints(docs: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
-    """Add the ``fingerprint`` of each text. Equal texts get equal fingerprints in every run."""
+    """Add the ``fingerprint`` of each text. Equal texts get equal fingerprints in every run.
+
+    A null text has that of an empty one, and a long one is read whole. Every row stays, repeated or
+    not, so no rows give none. A column of that name is replaced.
+    """
     return docs.withColumn("fingerprint", hasher.fingerprint("text"))
 
 

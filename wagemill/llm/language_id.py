@@ -122,7 +122,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, both from ``text`` alone.
 
-    A text without a letter is ``und`` with a score of 0. A tie goes to the first language by name.
+    A null text or one without a letter is ``und`` with a score of 0, and a long one is read whole.
+    A tie goes to the first language by name. Every row stays, repeated or not, so no rows give
+    none. Columns of these two names are replaced.
     """
     return with_fields(docs, map_chunks(text_or_empty(), model.predict, _PREDICTION))
 

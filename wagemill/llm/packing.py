@@ -60,11 +60,14 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence. Other columns are dropped.
 
-    A document is its ids followed by ``end_id``, ``doc_tokens`` in all, so an empty one is a piece
-    of one id. Its pieces have ``length`` ids from ``start`` on, held in ``ids`` as little-endian
+    A document is its ids followed by ``end_id``, ``doc_tokens`` in all, and is cut as often as
+    needed. Its pieces have ``length`` ids from ``start`` on, held in ``ids`` as little-endian
     32-bit numbers, and lie at ``offset`` in sequence ``sequence_id``. Sequences have no gaps, and
-    their ids are distinct but not consecutive. Every row is packed, whether its id is null,
-    repeated or neither. Of equally good windows, the oldest is chosen.
+    their ids are distinct but not consecutive. The pieces are stored, so the result does not read
+    ``docs`` again.
+
+    A null or empty text is a piece of one id. Every row is packed, whether its id is null, repeated
+    or neither, and no rows give none. Of equally good windows, the oldest is chosen.
     """
     layout = from_arrow_schema(_PIECES)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

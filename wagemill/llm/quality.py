@@ -57,6 +57,8 @@ def apply_quality_rules(
     without a word always stay. Rows with a null host form one host. Rows with equal texts count as
     one document, since otherwise the copies of a text would condemn its original too. A value
     exactly at a limit passes. A text that loses nothing, even a null one, stays as it is.
+    Repeated rows get equal verdicts, no rows give none, and columns named like an added one are
+    replaced.
     """
     key = document_key(F.col(host))
     marked = attach_findings(with_text_measures(docs), _boilerplate(docs, host, key, rules), key)

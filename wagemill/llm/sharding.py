@@ -29,7 +29,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     No shard has more than ``max_bytes`` of text, except that a longer document is alone in its
     shard. The hash covers id and text, so rows that share only one of them, or have nulls, spread
     like any others. Rows equal in both stay together if they fit a shard, and are dealt over
-    several if they do not.
+    several if they do not. A shard exactly at the limit is not split, a null text has no bytes, and
+    no rows give no shards. Columns of these three names are replaced.
     """
     if max_bytes < 1:
         raise ValueError("a shard needs room for a byte")

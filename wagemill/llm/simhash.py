@@ -39,7 +39,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that links lead to. Rows without an id link like any other; a group that has
-    only such rows has a null ``component_id``. Sharing an id links nothing.
+    only such rows has a null ``component_id``. Sharing an id links nothing. Null and blank texts
+    all have the fingerprint zero, repeated rows stay repeated, and no rows give none.
     """
     return _groups(docs, shingle_words, max_distance).select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -51,7 +52,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id.
 
-    A tie between texts goes to the lower hash. Of rows equal in id and text, any one stays.
+    A tie between texts goes to the lower hash. Of rows equal in id and text, any one stays. All
+    columns are unchanged, whatever their names.
     """
     key = spare_name(docs, "document")
     leaders = _groups(docs, shingle_words, max_distance).where("document = leader")

@@ -97,10 +97,11 @@ class PieceAutomaton:
 
 
 def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
-    """Add ``n_words``, ``n_tokens`` and ``n_unknown``, which are 0 for a text without words.
+    """Add ``n_words``, ``n_tokens`` and ``n_unknown``, which are 0 for a null or blank text.
 
     Words are first split around each ASCII punctuation mark. A part that the pieces do not cover
-    counts as one token and as one unknown, however long it is.
+    counts as one token and as one unknown, however long it is. Every row stays, repeated or not,
+    so no rows give none. Columns of these three names are replaced.
     """
 
     def count_chunk(texts: pa.Array) -> pa.StructArray:

@@ -93,7 +93,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, from ``text`` alone, and ``predicted``: 1 from 0.5 on, else 0.
 
-    A text without words gets the model's base score.
+    A null text or one without words gets the model's base score, and a long one is read whole.
+    Every row stays, repeated or not, so no rows give none. Columns of these two names are replaced.
     """
     scored = with_fields(docs, {"score": map_chunks(text_or_empty(), model.score_texts, "double")})
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
