@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given. The operators in ``wagemill.llm`` say
-what becomes of nulls, repeated rows and empty tables.
+All but the last return the columns that they were given, whatever their names. Texts are read
+whole, and an empty table stays empty.
 """
 
 from collections.abc import Callable
@@ -17,34 +17,50 @@ from wagemill.llm.quality import apply_quality_rules
 from wagemill.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER, read_documents
 from wagemill.llm.sampling import is_held_out
 from wagemill.llm.simhash import drop_near_duplicates
-from wagemill.llm.storage import Workspace, store
+from wagemill.llm.storage import Workspace
 from wagemill.llm.substring_dedup import remove_repeated_spans
 from wagemill.llm.vocabulary import tokenizer_file
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that ``lang`` names."""
+    """Drop the documents that are not clearly in one of the languages that ``lang`` names.
+
+    Null texts and those without a letter go. A null ``lang`` only keeps a row out of the training,
+    but if no row can be trained on, no language is known and all go.
+    """
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Remove boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are short, a null ``source`` is one host, and repeated rows fare alike.
+    """
     return _rewritten(docs, lambda texts: apply_quality_rules(texts, "row.source").where("kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
+    """Keep the first document of each group whose SimHash fingerprints are linked.
+
+    That leaves one of any repeated rows and one of all null and empty texts. Null ids come last.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has. One that loses all goes."""
+    """Cut passages of 50 words or more that an earlier document has. One that loses all goes.
+
+    Null texts and rows without an id lose nothing, and rows that share an id spare each other.
+    """
     is_emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
     return _rewritten(docs, lambda texts: remove_repeated_spans(texts).where(~is_emptied))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids, in sequences of 2,048 tokens."""
+    """The pieces of all documents, with their token ids, in sequences of 2,048 tokens.
+
+    Every row is packed, repeated or not. A null or empty text is its closing id alone.
+    """
     pieces = pack_documents(docs, BpeCodec(tokenizer_file(TOKENIZER)), END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -60,12 +76,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    *cleaning, (last_name, last_stage) = STAGES
+    *cleaning, (_, packing) = STAGES
     docs = read_documents(spark, sf_dir)
     with Workspace(spark, "corpus_pipeline") as work:
         for name, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir), name)
-        return store(last_stage(spark, docs, sf_dir), last_name)
+        return packing(spark, docs, sf_dir)
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
