@@ -2,14 +2,15 @@
 
 If no vocabulary token has two bytes side by side, no merge can ever join them. A text may be cut
 between all such pairs, its fragments encoded independently, and their ids concatenated. Fragments
-are about a word long and repeat, so a task encodes each distinct one once.
+are about a word long and repeat, so each distinct one in a chunk of texts is encoded once.
 """
 
-from array import array
-from collections.abc import Sequence
+import json
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -18,9 +19,10 @@ from wagemill.llm.batches import bounds_of, flat_bytes, map_chunks, split_bytes
 from wagemill.llm.documents import text_or_empty
 from wagemill.llm.vocabulary import token_bytes
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 110
-_FRAGMENTS_PER_CALL = 2048
+# A short fragment that the tokenizer takes as a single word: letters, perhaps after a space.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{10000}-\x{10FFFF}]+$"
+_LONGEST_PLAIN_WORD = 64
+_NO_MERGE = np.iinfo(np.uint64).max
 _LAST_SPACE_CHARACTER = 0x3000
 
 
@@ -38,8 +40,7 @@ class BpeCodec:
         self._tokens = pa.array(token_bytes(self._tokenizer), pa.large_binary())
         self._is_forced = _forced_boundaries(self._tokens.to_pylist())
         self._is_settled = _settled_endings()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._merges = _Merges(self._tokenizer, self._tokens.to_pylist())
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, as an array of ints. A null or empty text has none."""
@@ -58,7 +59,8 @@ class BpeCodec:
             known = np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1)
             data, places = flat_bytes(tokens.take(known))
             texts = split_bytes(data, places[bounds_of(lists.value_lengths().to_numpy())])
-            return pa.array([raw.decode(errors="replace") for raw in texts.to_pylist()], pa.string())
+            decoded = [raw.decode(errors="replace") for raw in texts.to_pylist()]
+            return pa.array(decoded, pa.string())
 
         return map_chunks(F.coalesce(ids, F.array()), decode_lists, "string")
 
@@ -67,7 +69,7 @@ class BpeCodec:
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds)
         fragments = split_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._encode_fragments(fragments.dictionary.cast(pa.large_string()))
         ids, places = flat_bytes(encoded.take(fragments.indices))
         offsets = places[np.searchsorted(cuts, bounds)] // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
@@ -79,21 +81,75 @@ class BpeCodec:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_fragments(self, fragments: Sequence[bytes]) -> pa.Array:
-        """The ids of distinct fragments, four bytes each."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [fragment for fragment in fragments if fragment not in known]
-        for first in range(0, len(new), _FRAGMENTS_PER_CALL):
-            some = new[first : first + _FRAGMENTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [fragment.decode() for fragment in some], add_special_tokens=False
-            )
-            ids = [array("i", encoding.ids).tobytes() for encoding in encodings]
-            known.update(zip(some, ids))
-            self._known_bytes += _BYTES_PER_ENTRY * len(some) + sum(map(len, some + ids))
-        return pa.array([known[fragment] for fragment in fragments], pa.large_binary())
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment, four bytes per id.
+
+        A call of the library costs far more than the merges of one word, so plain words are merged
+        here, all at once. The library gets the fragments that it may have to split further.
+        """
+        is_plain = np.array(pc.match_substring_regex(fragments, _PLAIN_WORD))
+        is_plain &= pc.binary_length(fragments).to_numpy() <= _LONGEST_PLAIN_WORD
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            is_plain &= ~np.asarray(pc.match_substring(fragments, added.content))
+
+        # The library's cache of words would outlive the task in a worker that is used again.
+        self._tokenizer.model._resize_cache(0)
+        others = [
+            np.int32(self._tokenizer.encode(fragment, add_special_tokens=False).ids).tobytes()
+            for fragment in fragments.filter(~is_plain).to_pylist()
+        ]
+        return _in_order(
+            [self._merges.apply(fragments.filter(is_plain)), pa.array(others, pa.large_binary())],
+            [np.flatnonzero(is_plain), np.flatnonzero(~is_plain)],
+        )
+
+
+class _Merges:
+    """The ranked merges of a tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer, tokens: list[bytes]) -> None:
+        model = json.loads(tokenizer.to_str())["model"]
+        ids, merges = model["vocab"], model["merges"]
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+        self._results = np.array([ids[left + right] for left, right in merges], np.int64)
+        self._byte_ids = np.array([tokens.index(bytes([byte])) for byte in range(256)])
+
+    def apply(self, words: pa.Array) -> pa.Array:
+        """Merge the best-ranked pair of every word, the leftmost of equals, until none is left.
+
+        Words with equally many ids are the rows of one matrix, which loses a column per step and
+        is joined by the words that were that short to begin with.
+        """
+        data, bounds = flat_bytes(words)
+        lengths = np.diff(bounds)
+        longest = lengths.max(initial=1)
+        rows, ids = np.empty(0, np.int64), np.empty((0, longest), np.int64)
+        finished, finished_rows = [], []
+        for length in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == length)
+            rows = np.concatenate([rows, joining])
+            ids = np.vstack([ids, self._byte_ids[data[bounds[joining, None] + np.arange(length)]]])
+
+            pairs = ids[:, :-1] << 32 | ids[:, 1:]
+            ranks = np.full(ids.shape, _NO_MERGE)
+            ranks[:, :-1] = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            places = ranks.argmin(axis=1, keepdims=True)
+            best = np.take_along_axis(ranks, places, axis=1)
+            goes_on = best[:, 0] != _NO_MERGE
+
+            done = ids[~goes_on].astype(np.int32)
+            finished.append(split_bytes(done.ravel(), np.arange(len(done) + 1) * 4 * length))
+            finished_rows.append(rows[~goes_on])
+
+            rows, ids, places = rows[goes_on], ids[goes_on], places[goes_on]
+            np.put_along_axis(ids, places, self._results[best[goes_on]], axis=1)
+            ids = ids[np.arange(length) != places + 1].reshape(len(rows), length - 1)
+        return _in_order(finished, finished_rows)
+
+
+def _in_order(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    """One array from parts whose values belong at the given places."""
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
 
 
 def _forced_boundaries(tokens: list[bytes]) -> np.ndarray:
@@ -131,6 +187,7 @@ def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
         isinstance(model, models.BPE)
         and not (model.dropout or model.ignore_merges)
         and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and set(pre_tokenizers.ByteLevel.alphabet()) <= tokenizer.get_vocab().keys()
         and tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and not splitter.add_prefix_space
