@@ -118,11 +118,12 @@ def _compare_in_cells(
         starts = np.searchsorted(homes, cells)
         counts = (np.searchsorted(homes, cells, side="right") - starts) * is_visitor
         block_numbers = np.cumsum(counts) // _COMPARISONS_AT_ONCE
+        high = low = np.empty(0, np.int64)
         for block in np.split(np.arange(len(cells)), np.flatnonzero(np.diff(block_numbers)) + 1):
             visitor, resident = ranges(starts[block], counts[block])
             left, right = fingerprints[block][visitor], residents[resident]
             distances = np.bitwise_count((left ^ right).view(np.uint64))
             is_link = (left > right) & (distances <= max_distance)
-            if is_link.any():
-                high, low = star_links(left[is_link], right[is_link])
-                yield pa.record_batch({"high": high, "low": low})
+            high, low = star_links(np.r_[high, left[is_link]], np.r_[low, right[is_link]])
+        if len(high):
+            yield pa.record_batch({"high": high, "low": low})
