@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, bag, physical_plan, salary, table
-from wagemill.errors import EmptyInputError, StaleVersionError
+from wagemill.errors import EmptyInputError, JobError, StaleVersionError
 from wagemill.schemas import DELIVERY, LONG, PREDICTION_LOG, SALARY, TEXT, schema
 from wagemill.session import small_table
 from wagemill.sources.files import read_dataset
@@ -39,6 +39,14 @@ def test_a_load_is_added_once_and_only_when_complete(spark, pairs, tmp_path):
         stored.append(pairs(), "../elsewhere")
 
 
+def test_existing_rows_that_cannot_be_read_as_the_table_are_an_error(spark, pairs, tmp_path):
+    pairs((1, "a")).toDF("key", "renamed").write.parquet(f"{tmp_path}/renamed")
+    pairs((1, "a")).write.parquet(f"{tmp_path}/nested/2024")
+    for name, complaint in [("renamed", "lack the columns"), ("nested", "cannot tell")]:
+        with pytest.raises(JobError, match=complaint):
+            ParquetTable(spark, f"{tmp_path}/{name}", PAIR).read()
+
+
 def test_upserts_across_rewrites_and_replays(spark, pairs, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), PAIR, ["key"], rewrite_after=2)
     assert stored.version() is None and stored.read().isEmpty()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.functions.json_text import numbers_as_sent
 from wagemill.functions.labels import first_that_applies
 from wagemill.operators.columns import with_columns_once
 from wagemill.operators.messages import with_json_fields
@@ -15,14 +16,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A key with a null value is present. Only the list of keys tells that from an absent key, so
     the few bodies that yield a null are read a second time.
     """
-    keys = F.json_object_keys("body")
+    has_null = F.isnull(F.concat(*REQUEST_FIELDS))
+    keys = F.when(has_null, F.json_object_keys(numbers_as_sent(F.col("body"), REQUEST_FIELDS)))
     absent = {
-        f"Missing field: {name}": F.col(name).isNull() & ~F.array_contains(keys, name)
+        f"Missing field: {name}": F.col(name).isNull() & ~F.array_contains("_keys", name)
         for name in REQUEST_FIELDS
     }
     error = first_that_applies({"Malformed request": ~F.col("is_object"), **absent})
-    fields = with_json_fields(requests, "body", REQUEST_FIELDS)
-    return with_columns_once(fields, {"error": error}).drop("is_object")
+    fields = with_json_fields(requests, "body", REQUEST_FIELDS).withColumn("_keys", keys)
+    return with_columns_once(fields, {"error": error}).drop("is_object", "_keys")
 
 
 def well_formed_requests(requests: DataFrame) -> DataFrame:

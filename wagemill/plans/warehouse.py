@@ -112,7 +112,10 @@ def append_staged(
             if not already:
                 warehouse.write(name, rows, "append")
             elif already != rows.count():
-                raise RowCountError(f"{name} has changed by {already} rows since {load_id} began")
+                raise RowCountError(
+                    f"{name} has changed by {already} rows since {load_id} began;"
+                    f" put it right and drop {table.name}_loads"
+                )
     note(entry + 1, load_id, True, None, None)
 
 

@@ -36,7 +36,7 @@ _DEFAULTS = {
 def build_session(
     app_name: str = "wagemill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the jobs. ``settings`` and the cluster's own configuration win over ours."""
+    """A session for the jobs. ``settings`` and the cluster's own SQL settings win over ours."""
     builder = SparkSession.builder.appName(app_name).config(_CLEAN_CHECKPOINTS, "true")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     configured = spark.sparkContext.getConf()

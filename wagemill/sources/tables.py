@@ -216,8 +216,17 @@ def _loads(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
 
 
 def _plain_parts(spark: SparkSession, folder: str) -> list[str]:
-    """The Parquet files and partition folders that no load has written."""
-    parts = matching_paths(spark, f"{folder}/[^._]*{{.parquet,=*}}")
+    """The Parquet files and partition folders that no load has written.
+
+    Other subfolders and files without an extension may hold rows too, so they are an error.
+    """
+    parts = []
+    for path in matching_paths(spark, f"{folder}/[^._]*"):
+        name = base_name(path)
+        if "=" not in name and "." not in name:
+            raise JobError(f"cannot tell whether {path} belongs to the table")
+        if name.endswith(".parquet") or "=" in name:
+            parts.append(path)
     return [part for part in parts if not base_name(part).startswith("load_id=")]
 
 
