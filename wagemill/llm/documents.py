@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.llm.storage import never_broadcast
 from wagemill.operators.columns import aliased, spare_name
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,12 +36,10 @@ def document_key(*also: Column) -> Column:
 def attach_findings(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``document`` key."""
     added = [name for name in findings.columns if name != "document"]
-    joined = (
-        docs.drop(*added)
-        .withColumn(own_key := spare_name(docs, "document_key"), key)
-        .alias("docs")
-        .join(findings.alias("findings"), F.col(own_key) == F.col("findings.document"), "left")
-    )
+    own_key = spare_name(docs, "document_key")
+    keyed = docs.drop(*added).withColumn(own_key, key).alias("docs")
+    is_about = F.col(own_key) == F.col("findings.document")
+    joined = keyed.join(never_broadcast(findings).alias("findings"), is_about, "left")
     return joined.select("docs.*", *added).drop(own_key)
 
 

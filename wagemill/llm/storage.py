@@ -25,6 +25,15 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Marks a stored table that grows with the corpus to be joined by shuffle at every size.
+
+    Left to itself, Spark would go by the size of its compressed files, which bounds nothing: in
+    memory, such a table can be thirty times as large.
+    """
+    return table.hint("merge")
+
+
 class Workspace:
     """Tables that only one operator call needs. Leaving the ``with`` block removes them."""
 
