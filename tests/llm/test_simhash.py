@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql.types import StructType
 
 from tests.llm.corpus import ODD_ROWS, corpus, prose, read_rows, words_in
-from tests.support import bag
+from tests.support import bag, physical_plan
 from wagemill.llm import queries
 from wagemill.llm.anchors import near_links
 from wagemill.llm.components import connected_components, star_links
@@ -82,6 +82,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == Counter([1, 4, 5, 6, 7, 8, 9, 9, -(2**63)])
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny_dir):
+    kept = drop_near_duplicates(queries.read_documents(spark, tiny_dir))
+    of_texts_and_of_leaders = 2
+    assert physical_plan(kept).count("Exchange") == of_texts_and_of_leaders
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])
 def test_anchors_find_every_pair_within_the_distance_and_no_other(spark, distance):
     chance = random.Random(distance)

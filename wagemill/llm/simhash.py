@@ -14,7 +14,7 @@ from wagemill.llm.anchors import near_links
 from wagemill.llm.batches import Words, map_chunks
 from wagemill.llm.components import connected_components
 from wagemill.llm.documents import document_key, text_or_empty
-from wagemill.llm.storage import Workspace, store
+from wagemill.llm.storage import Workspace, never_broadcast, store
 from wagemill.operators.columns import spare_name
 
 SHINGLE_WORDS = 4
@@ -56,11 +56,13 @@ def drop_near_duplicates(
     columns are unchanged, whatever their names.
     """
     key = spare_name(docs, "document")
-    leaders = _groups(docs, shingle_words, max_distance).where("document = leader")
+    groups = _groups(docs, shingle_words, max_distance)
+    leaders = groups.where("document = leader").select(F.col("leader").alias(key)).distinct()
+    # With keys of exactly one type, one shuffle of the texts serves both steps.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
         .dropDuplicates([key])
-        .join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi")
+        .join(never_broadcast(leaders), key)
         .drop(key)
     )
 
