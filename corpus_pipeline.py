@@ -20,6 +20,7 @@ from wagemill.llm.simhash import drop_near_duplicates
 from wagemill.llm.storage import Workspace
 from wagemill.llm.substring_dedup import remove_repeated_spans
 from wagemill.llm.vocabulary import tokenizer_file
+from wagemill.operators.columns import column_named
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``operator`` keeps, with its ``text``, a matching ``n_chars`` and no more."""
-    result = operator(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    others = F.struct(*(column_named(name) for name in docs.columns if name != "text"))
+    result = operator(docs.select("doc_id", "text", others.alias("row")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     row = F.col("row")
     return result.select(*(changed.get(name, row[name]).alias(name) for name in docs.columns))
