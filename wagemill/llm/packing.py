@@ -23,7 +23,7 @@ from wagemill.llm.documents import text_or_empty
 from wagemill.llm.storage import store
 
 _ID_BYTES = 4
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
