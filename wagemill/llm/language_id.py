@@ -114,7 +114,8 @@ def fit_language_model(
 
     sums = products.sort_by("cell")["value"].to_numpy().reshape(len(packed), -1)
     with_kernel, with_targets = np.hsplit(sums, [len(packed)])
-    basis = _unit_columns(packed)
+    presence = np.unpackbits(packed, axis=1)
+    basis = (presence / _lengths(presence)).T
     coefficients = np.linalg.lstsq(with_kernel + ridge * (basis.T @ basis), with_targets, 1e-11)[0]
     return LanguageModel(languages, spectrum, basis @ coefficients)
 
@@ -157,20 +158,18 @@ def _kernel_products(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of K'[K Y], for kernel rows K and one-versus-rest targets Y."""
-    basis, total = None, 0
+    landmarks = np.unpackbits(packed_landmarks, axis=1)
+    lengths, total = _lengths(landmarks).T, None
     for chunk in chunks(batches):
-        basis = _unit_columns(packed_landmarks) if basis is None else basis
-        kernel = spectrum.project(chunk["text"], basis)
+        # Counts of shared n-grams are exact in single precision.
+        landmarks = landmarks.astype(np.float32, copy=False)
+        kernel = spectrum.project(chunk["text"], landmarks.T) / lengths
         targets = np.asarray(chunk["label"])[:, None] == np.array(languages, object)
-        total = total + kernel.T @ np.hstack([kernel, targets])
-    if basis is not None:
+        products = kernel.T @ np.hstack([kernel, targets])
+        total = products if total is None else total + products
+    if total is not None:
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
 
-def _unit_columns(packed: np.ndarray) -> np.ndarray:
-    presence = np.unpackbits(packed, axis=1)
-    return (presence / _lengths(presence)).T
-
-
 def _lengths(presence: np.ndarray) -> np.ndarray:
     return np.sqrt([[np.count_nonzero(row)] for row in presence])
