@@ -24,7 +24,7 @@ CONNECTIONS_SETTING = "spark.wagemill.jdbc.connections"
 
 _DEFAULT_CONNECTIONS = 8
 _ROWS_PER_CALL = 10_000
-_BINS_PER_CONNECTION = 8
+_BINS_PER_CONNECTION = 256
 _LARGEST_BINNED = 2**63 - 1
 _DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 _LOADS = schema(load_id=LONG, load_rows=LONG)
