@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from wagemill.llm.batches import PhraseHasher, Words, chunks, map_chunks, struct_array
 from wagemill.llm.documents import attach_findings, document_key, text_or_empty, with_fields
-from wagemill.llm.storage import Workspace, store
+from wagemill.llm.storage import Workspace, never_broadcast, store
+from wagemill.operators.lookup import broadcast_budget
 
 WINDOW_WORDS = 50
 
 _KEY = "document struct<has_no_id: boolean, doc_id: long, content: long>"
 _NO_EDGE = 0
+_BYTES_PER_JUNCTION = 64
 _WORD_WITH_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -70,12 +72,12 @@ def _candidate_passages(texts: DataFrame, window: int, work: Workspace) -> DataF
     )
     shared = work.store(_keys_with_several(runs, "minimizer", F.col("document.doc_id")), "shared")
     candidates = work.store(
-        runs.join(shared, "minimizer", "left_semi")
+        runs.join(never_broadcast(shared), "minimizer", "left_semi")
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs")),
         "candidates",
     )
-    passages = texts.join(candidates, "document").mapInArrow(
+    passages = texts.join(never_broadcast(candidates), "document").mapInArrow(
         partial(_passages_of_runs, window), f"{_KEY}, start int, text string"
     )
     return work.store(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
@@ -89,6 +91,9 @@ def _compact(passages: DataFrame, window: int, work: Workspace) -> DataFrame:
     junctions = work.store(
         _keys_with_several(visits, "node", F.xxhash64("edge_in", "edge_out")), "junctions"
     )
+    # Junctions are few beside the visits, which need no shuffle as long as they fit in memory.
+    if junctions.count() * _BYTES_PER_JUNCTION <= broadcast_budget(passages.sparkSession):
+        junctions = F.broadcast(junctions)
     heads = (
         visits.where(F.col("edge_out") != _NO_EDGE)
         .join(junctions.withColumn("is_junction", F.lit(True)), "node", "left")
@@ -130,7 +135,7 @@ def _later_occurrences(unitigs: DataFrame, work: Workspace) -> DataFrame:
     )
     span = F.struct("start", "length", "source_doc_id", "source_start")
     return (
-        unitigs.join(sources, ["unitig", "digest"])
+        unitigs.join(never_broadcast(sources), ["unitig", "digest"])
         .where(F.col("source_doc_id") < doc_id)
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(span)).alias("removed_spans"))
