@@ -23,7 +23,7 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, whose size has been measured.
+    """A computed table with one row, or a few, per key, whose size has been measured.
 
     Figures per job title grow with the data, so whether they can be broadcast is only known
     once they exist.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagemill.models.encoders import LabelEncoders
 from wagemill.models.scoring import Scorer
 from wagemill.operators.summary import summarize_pay
-from wagemill.reports import drift, estimates, pay, predictions, quality, spread, topic
+from wagemill.reports import drift, estimates, pay, predictions, quality, spread, titles, topic
 from wagemill.schemas import PREDICTION_LOG, SALARY
 from wagemill.sources.data_folder import DataFolder
 
@@ -127,6 +127,12 @@ def request_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.peer_medians(data.read("prediction_requests"), data.complete_salaries())
 
 
+def match_request_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job title asked about, with the closest title that has enough reported salaries."""
+    data = DataFolder(spark, data_dir)
+    return titles.match_titles(data.read("prediction_requests"), data.complete_salaries())
+
+
 def unseen_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request labels that the saved encoders do not know."""
     data = DataFolder(spark, data_dir)
