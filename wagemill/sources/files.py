@@ -1,7 +1,8 @@
 """Parquet datasets on any file system that Spark can reach."""
 
 import re
-from urllib.parse import unquote
+from collections.abc import Collection
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.errors import EmptyInputError
+from wagemill.session import scratch_folder
 
 _FINISHED = "_SUCCESS"
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -39,6 +41,13 @@ def write_dataset(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_once(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` unless an earlier attempt has filled ``folder``, and return what is there."""
+    if not finished_datasets(rows.sparkSession, _escaped(folder)):
+        write_dataset(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_escaped(folder))
+
+
 def read_dataset(spark: SparkSession, folder: str, parts: list[str] | None = None) -> DataFrame:
     """Every ``*.parquet`` file of a dataset, with the columns of all of them. None is an error.
 
@@ -62,9 +71,9 @@ def read_by_layout(
     whole = _read_if_mergeable(spark, folder, parts)
     if whole is not None:
         return [whole]
-    reader = spark.read.schema("unread int").option("pathGlobFilter", "*.parquet")
-    listed = reader.option("basePath", folder).parquet(*map(_escaped, parts or [folder]))
-    waiting = [sorted(map(unquote, listed.inputFiles()))]
+    # Without their task numbers, the files of one write sort together, so halving parts them soon.
+    names = sorted(file_names(spark, folder, parts), key=lambda name: re.sub(r"part-\d+", "", name))
+    waiting = [[f"{folder}/{name}" for name in names]]
     groups: dict[str, list[str]] = {}
     while waiting:
         files = waiting.pop()
@@ -76,6 +85,42 @@ def read_by_layout(
     return [read_dataset(spark, folder, files) for files in groups.values()]
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The one spelling of a path, as a URI with its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    return qualified.toUri().toString()
+
+
+def file_names(spark: SparkSession, folder: str, parts: list[str] | None = None) -> list[str]:
+    """The ``*.parquet`` files at any depth of a folder or of ``parts`` of it, relative to it."""
+    root = full_path(spark, folder)
+    found = _without_columns(spark, [folder] if parts is None else parts).inputFiles()
+    return sorted(_relative(uri, root) for uri in found)
+
+
+def rows_per_file(spark: SparkSession, folder: str, names: list[str]) -> dict[str, int]:
+    """The row count of each named file of a folder, empty ones included. No column is read."""
+    root = full_path(spark, folder)
+    files = part_files(_without_columns(spark, [f"{folder}/{name}" for name in names]))
+    counts = {_relative(file.file_path, root): file.file_rows for file in files.collect()}
+    return {name: counts.get(name, 0) for name in names}
+
+
+class OwnFolder:
+    """A new scratch folder. All that it holds was written by this run, which may thus delete it."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self.path = scratch_folder(spark, purpose)
+
+    def keep_only(self, names: Collection[str]) -> None:
+        """Delete the folder's other Parquet files."""
+        for name in set(file_names(self._spark, self.path)).difference(names):
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, False)
+
+
 def dataset_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """All datasets directly under ``parent``, by name. None is an error."""
     folders = {base_name(path): path for path in matching_paths(spark, f"{parent}/[^._]*")}
@@ -92,6 +137,15 @@ def part_files(dataset: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("file_rows"))
 
 
+def _without_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    return reader.schema("unread int").parquet(*map(_escaped, paths))
+
+
+def _relative(uri: str, root: str) -> str:
+    return unquote(urlparse(uri).path).removeprefix(unquote(urlparse(root).path)).lstrip("/")
+
+
 def _read_if_mergeable(
     spark: SparkSession, folder: str, files: list[str] | None = None
 ) -> DataFrame | None:

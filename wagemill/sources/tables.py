@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagemill.errors import EmptyInputError, JobError, StaleVersionError
+from wagemill.errors import EmptyInputError, JobError, RowCountError, StaleVersionError
 from wagemill.schemas import BOOKKEEPING_COLUMNS, LONG, TEXT, schema
 from wagemill.session import small_table
 from wagemill.sources.files import (
     base_name,
+    file_names,
     finished_datasets,
     matching_paths,
     read_by_layout,
@@ -27,6 +28,8 @@ from wagemill.sources.files import (
     write_dataset,
 )
 
+_REPLACED = schema(file_name=TEXT)
+
 
 class AppendTable(Protocol):
     """A table that only grows, such as the salary table, the prediction log or a quarantine."""
@@ -65,31 +68,100 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows. A column in which the first load has a wider type keeps that type."""
-        if not _plain_parts(self.spark, self.folder):
-            return self.spark.read.schema(self.layout).parquet(*_loads(self.spark, self.folder))
-        stored = read_parquet_table(self.spark, self.folder)
-        declared = small_table(self.spark, [], self.layout)
+        if not _plain_parts(self.spark, self.folder) and not self.files.rewrite_ids():
+            return self.read_loads("*")
+        stored, declared = self.files.read(), small_table(self.spark, [], self.layout)
         return _union_of_records(declared, stored, self.folder).select(*self.layout.names)
 
+    def read_loads(self, pattern: str) -> DataFrame:
+        """The rows in the files of the loads whose ids match a glob pattern."""
+        loads = _loads(self.spark, self.folder, pattern)
+        return self.spark.read.schema(self.layout).parquet(*loads)
+
     def refused_field(self) -> Column:
         return F.lit(None).cast(TEXT)
 
+    @property
+    def files(self) -> "TableFiles":
+        """The files behind the table, for jobs that rewrite them."""
+        return TableFiles(self.spark, self.folder)
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """The files of a plain Parquet dataset or a ``ParquetTable``, named relative to its folder.
+
+    A rewrite is a load that takes the place of older files. Its last write is the list of all
+    replaced files, and readers ignore it until then, so they see every row once at any moment.
+    No file is deleted. A table takes one rewrite at a time, beside any number of appends.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def live(self) -> list[str]:
+        """The files that hold the table's rows."""
+        present, replaced = self._state()
+        return sorted(present - replaced)
+
+    def replaced(self) -> list[str]:
+        """The files that are no longer read and can be deleted. Their folders must stay."""
+        present, replaced = self._state()
+        return sorted(present & replaced)
+
+    def read(self, names: list[str] | None = None, file_column: str | None = None) -> DataFrame:
+        """The rows of the named files, or of all live ones, with their path in ``file_column``."""
+        loaded, plain = [], []
+        for name in self.live() if names is None else names:
+            (loaded if name.startswith("load_id=") else plain).append(f"{self.folder}/{name}")
+        origin = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+        tables = [
+            rows.select("*", *origin).drop("load_id")
+            for paths in filter(None, [loaded, plain])
+            for rows in read_by_layout(self.spark, self.folder, paths)
+        ]
+        if not tables:
+            raise EmptyInputError(f"there is no finished load in {self.folder}")
+        return reduce(partial(_union_of_records, folder=self.folder), tables)
+
+    def rewrite(self, names: list[str], rows: DataFrame, expected: int, rewrite_id: str) -> None:
+        """Put ``rows`` in place of the named files, provided that ``expected`` rows are written."""
+        number = len(self._rewrites())
+        load = f"{self.folder}/load_id=_{number:08}-{checked_load_id(rewrite_id)}"
+        written = write_dataset(rows, load).count()
+        if written != expected:
+            raise RowCountError(f"{load} has {written} rows instead of {expected}")
+        replaced = [(name,) for name in [*self.replaced(), *names]]
+        write_dataset(small_table(self.spark, replaced, _REPLACED).coalesce(1), f"{load}/_replaces")
+
+    def rewrite_ids(self) -> set[str]:
+        """The ids of the finished rewrites."""
+        return {base_name(load).partition("-")[2] for load in self._rewrites()}
+
+    def _rewrites(self) -> list[str]:
+        lists = finished_datasets(self.spark, f"{self.folder}/load_id=_*/_replaces")
+        return [path.removesuffix("/_replaces") for path in lists]
+
+    def _state(self) -> tuple[set[str], set[str]]:
+        """The files present and the files replaced, both as of the same rewrite."""
+        rewrites = self._rewrites()
+        parts = rewrites + _loads(self.spark, self.folder) + _plain_parts(self.spark, self.folder)
+        present = set(file_names(self.spark, self.folder, parts))
+        if not rewrites:
+            return present, set()
+        latest = self.spark.read.schema(_REPLACED).parquet(f"{rewrites[-1]}/_replaces/*.parquet")
+        return present, {row.file_name for row in latest.collect()}
+
 
 def read_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
     """A plain Parquet dataset, a ``ParquetTable`` or a mix of both, with the columns it has.
 
-    Spark's own reader would include unfinished loads, and overlook plain files beside loads.
+    Spark's own reader would include unfinished loads and replaced files, and overlook plain files
+    beside loads.
     """
     if not matching_paths(spark, f"{folder}/load_id=*"):
         return read_dataset(spark, folder)
-    tables = [
-        rows.drop("load_id")
-        for parts in filter(None, [_loads(spark, folder), _plain_parts(spark, folder)])
-        for rows in read_by_layout(spark, folder, parts)
-    ]
-    if not tables:
-        raise EmptyInputError(f"there is no finished load in {folder}")
-    return reduce(partial(_union_of_records, folder=folder), tables)
+    return TableFiles(spark, folder).read()
 
 
 @dataclass(frozen=True)
@@ -212,7 +284,9 @@ def checked_load_id(load_id: str) -> str:
 
 
 def _loads(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    return finished_datasets(spark, f"{folder}/load_id={pattern}")
+    """The finished loads, but for rewrites."""
+    finished = finished_datasets(spark, f"{folder}/load_id={pattern}")
+    return [load for load in finished if not base_name(load).startswith("load_id=_")]
 
 
 def _plain_parts(spark: SparkSession, folder: str) -> list[str]:
