@@ -16,6 +16,8 @@ from wagemill.schemas import DOUBLE, LONG
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _WHOLE_PART = r"\A *+[+-]?[0-9]++(?:\.[0-9]*+)? *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECORATION = r"\A\$|%\z|(?<=[0-9]),(?=[0-9]{3}(?![0-9]))"
+_FRACTION = r"\.[0-9]++\z"
 
 
 class Fractions(Enum):
@@ -46,6 +48,15 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast(DOUBLE)))
 
 
+def tidy_number(text: Column, target: DataType) -> Column:
+    """``text`` without a dollar sign, percent sign and thousands separators; null if it is blank.
+
+    For an integer ``target`` a fraction is cut off too. Nothing else is guessed, so ``120k`` stays.
+    """
+    bare = F.regexp_replace(F.nullif(F.trim(text), F.lit("")), _DECORATION, "")
+    return F.regexp_replace(bare, _FRACTION, "") if isinstance(target, IntegralType) else bare
+
+
 def convert(value: Column, source: DataType, target: DataType, fractions: Fractions) -> Column:
     """``value``, which has type ``source``, as type ``target``."""
     if source == target:

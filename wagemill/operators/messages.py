@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField
 
 from wagemill.functions.json_text import decode_object, encode_object, is_decoded, numbers_as_sent
 from wagemill.functions.labels import first_that_applies
-from wagemill.functions.numbers import parse_decimal, parse_integer
+from wagemill.functions.numbers import parse_decimal, parse_integer, tidy_number
 from wagemill.operators.cleaning import complete_salaries
 from wagemill.operators.columns import with_columns_once
 from wagemill.operators.conform import Split
@@ -39,9 +39,32 @@ def type_deliveries(deliveries: DataFrame) -> DataFrame:
     ``reason`` is null for a good delivery, ``not_json_object``, or ``bad_number`` with the first
     offending field in ``bad_field``. An absent key is not a fault; it gives null.
     """
+    return _typed(with_json_fields(deliveries, "payload", SALARY_FIELDS), deliveries.columns)
+
+
+def repair_deliveries(deliveries: DataFrame) -> DataFrame:
+    """``type_deliveries``, but taking blank numbers as null and reading ones like ``$85,000``."""
+    tidied = {field.name: tidy_number(F.col(field.name), field.dataType) for field in _NUMBERS}
+    fields = with_json_fields(deliveries, "payload", SALARY_FIELDS)
+    return _typed(fields.withColumns(tidied), deliveries.columns)
+
+
+def split_deliveries(typed: DataFrame) -> Split:
+    """Separate the result of ``type_deliveries`` into salary rows and rejected payloads."""
+    return Split(
+        accepted=typed.where(F.col("reason").isNull()).drop("payload", "reason", "bad_field"),
+        rejected=typed.where(F.col("reason").isNotNull()).drop(*SALARY_FIELDS),
+    )
+
+
+def usable_salaries(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that can be stored and have all eleven fields, as typed salary rows."""
+    return complete_salaries(split_deliveries(type_deliveries(deliveries)).accepted)
+
+
+def _typed(fields: DataFrame, kept: Sequence[str]) -> DataFrame:
     typed = with_columns_once(
-        with_json_fields(deliveries, "payload", SALARY_FIELDS),
-        {f"_{field.name}": _parse_number(field) for field in _NUMBERS},
+        fields, {f"_{field.name}": _parse_number(field) for field in _NUMBERS}
     )
     numbers = {field.name: F.col(f"_{field.name}") for field in _NUMBERS}
     bad_field = first_that_applies(
@@ -51,26 +74,13 @@ def type_deliveries(deliveries: DataFrame) -> DataFrame:
         {"not_json_object": ~F.col("is_object"), "bad_number": bad_field.isNotNull()}
     )
     return typed.select(
-        *deliveries.columns,
+        *kept,
         *(numbers.get(name, F.col(name)).alias(name) for name in SALARY_FIELDS),
         reason.alias("reason"),
         bad_field.alias("bad_field"),
     )
 
 
-def split_deliveries(typed: DataFrame) -> Split:
-    """Separate the result of ``type_deliveries`` into salary rows and rejected payloads."""
-    return Split(
-        accepted=typed.where(F.col("reason").isNull()).drop("payload", "reason", "bad_field"),
-        rejected=typed.where(F.col("reason").isNotNull()).drop(*SALARY_FIELDS),
-    )
-
-
-def usable_salaries(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that can be stored and have all eleven fields, as typed salary rows."""
-    return complete_salaries(split_deliveries(type_deliveries(deliveries)).accepted)
-
-
 def _parse_number(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType != DOUBLE:
