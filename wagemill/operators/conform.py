@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, StructField, StructType
 
 from wagemill.errors import JobError
 from wagemill.functions.labels import first_that_applies
-from wagemill.functions.numbers import Fractions, convert
+from wagemill.functions.numbers import Fractions, convert, finite
 from wagemill.operators.columns import aliased, column_named
 
 
@@ -19,12 +19,15 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
-def conform(rows: DataFrame, target: StructType) -> Split:
+def conform(
+    rows: DataFrame, target: StructType, *labels: Column, finite_only: bool = False
+) -> Split:
     """Match the columns of ``rows`` to ``target``, ignoring case and position.
 
     Columns that ``rows`` lacks become null, surplus ones are dropped, and fractions go to the
     nearest integer. A row with a value that does not fit its column is rejected as
-    ``(bad_field, record)``: the first such column, and the whole source row as JSON.
+    ``(bad_field, record)``: the first such column, and the whole source row as JSON. Any ``labels``
+    come before these two. With ``finite_only``, NaN and infinity fit no column.
     """
     values, misfits = {}, {}
     for field in target:
@@ -34,14 +37,17 @@ def conform(rows: DataFrame, target: StructType) -> Split:
             continue
         given = column_named(source.name)
         values[field.name] = convert(given, source.dataType, field.dataType, Fractions.NEAREST)
-        if source.dataType != field.dataType:
+        must_be_finite = finite_only and isinstance(field.dataType, FractionalType)
+        if must_be_finite:
+            values[field.name] = finite(values[field.name])
+        if must_be_finite or source.dataType != field.dataType:
             misfits[field.name] = given.isNotNull() & values[field.name].isNull()
 
     bad_field = first_that_applies(misfits)
     return Split(
         accepted=rows.where(bad_field.isNull()).select(*aliased(values)),
         rejected=rows.where(bad_field.isNotNull()).select(
-            bad_field.alias("bad_field"), F.to_json(F.struct("*")).alias("record")
+            *labels, bad_field.alias("bad_field"), F.to_json(F.struct("*")).alias("record")
         ),
     )
 

@@ -5,8 +5,9 @@ Rows that do not fit a table go to its companion ``<table>_quarantine``.
 
 from functools import partial, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,15 @@ from wagemill.schemas import (
     schema,
 )
 from wagemill.session import run_together, small_table
-from wagemill.sources.files import dataset_folders, read_by_layout, read_dataset, write_dataset
+from wagemill.sources.files import (
+    dataset_folders,
+    file_names,
+    full_path,
+    read_by_layout,
+    read_dataset,
+    rows_per_file,
+    write_dataset,
+)
 from wagemill.sources.warehouses import Warehouse, WriteMode
 
 
@@ -42,6 +51,7 @@ SUMMARY_TABLE = Table("transformed_salary_data", WAREHOUSE_SUMMARY, snapshots.SU
 TABLES = (SALARY_TABLE, PREDICTION_TABLE, SUMMARY_TABLE)
 
 _JOURNAL = schema(entry=LONG, load_name=TEXT, finished=BOOLEAN, loaded=LONG, quarantined=LONG)
+_CLAIMS = schema(load_number=LONG, staged_folder=TEXT, file_name=TEXT)
 
 
 class TableLoad(NamedTuple):
@@ -86,12 +96,62 @@ def append_staged(
     it fails if a database has kept only a part of one. No new load starts before the last is done.
     """
     split = _conform_files(spark, staged_folder, table.layout)
-    writes = dict(zip((table.name, quarantine_of(table.name)), split, strict=True))
+    _append_once(split, warehouse, table, quarantine_of(table.name), load_id)
+
+
+def append_new_files(
+    spark: SparkSession, staged_folder: str, warehouse: Warehouse, table: Table
+) -> int:
+    """Append the Parquet files of a folder that were not loaded before, and return their number.
+
+    Each is converted from its own column types and known by its path. A load claims its files in
+    ``<table>_files`` before it writes a row, so an interrupted one is completed with the same files
+    before any newer. Rows that cannot be converted, NaN and infinity among them, go to
+    ``<table>_files_quarantine`` with their file and a reason.
+    """
+    ledger = f"{table.name}_files"
+
+    def load(number: int, folder: str, names: list[str]) -> None:
+        origin = F.col("_metadata.file_path").alias("staged_file")
+        layouts = read_by_layout(spark, folder, [f"{folder}/{name}" for name in names])
+        split = _stack([conform(rows, table.layout, origin, finite_only=True) for rows in layouts])
+        reason = F.concat(F.lit("Cannot convert: "), "bad_field")
+        split = split._replace(rejected=split.rejected.withColumn("reason", reason))
+        _append_once(split, warehouse, table, quarantine_of(ledger), f"{ledger}-{number}")
+
+    claims = warehouse.read_or_empty(ledger, _CLAIMS)
+    last = claims.agg(F.max("load_number")).first()[0] or 0
+    journal = warehouse.read_or_empty(f"{table.name}_loads", _JOURNAL)
+    if last and not journal.agg(_is_finished(f"{ledger}-{last}")).first()[0]:
+        claimed = claims.where(F.col("load_number") == last).collect()
+        load(last, claimed[0].staged_folder, [claim.file_name for claim in claimed])
+
+    folder = unquote(full_path(spark, staged_folder))
+    found = [(last + 1, folder, name) for name in file_names(spark, folder)]
+    new = small_table(spark, found, _CLAIMS).join(claims, ["staged_folder", "file_name"], "anti")
+    claimed = new.select(*_CLAIMS.names).collect()
+    if claimed:
+        names = [claim.file_name for claim in claimed]
+        # A file that cannot be read, such as a half-copied one, fails the run before it is claimed.
+        rows_per_file(spark, folder, names)
+        warehouse.write(ledger, small_table(spark, claimed, _CLAIMS).coalesce(1), "append")
+        load(last + 1, folder, names)
+    return len(claimed)
+
+
+def _is_finished(load_id: str) -> Column:
+    return F.bool_or((F.col("load_name") == load_id) & F.col("finished"))
+
+
+def _append_once(
+    split: Split, warehouse: Warehouse, table: Table, quarantine: str, load_id: str
+) -> None:
+    spark = split.accepted.sparkSession
+    writes = dict(zip((table.name, quarantine), split, strict=True))
     journal = warehouse.read_or_empty(f"{table.name}_loads", _JOURNAL)
-    is_done = F.bool_or((F.col("load_name") == load_id) & F.col("finished"))
     (done, last), *counts = run_together(
         spark,
-        journal.agg(is_done, F.max(F.struct(*_JOURNAL.names))).first,
+        journal.agg(_is_finished(load_id), F.max(F.struct(*_JOURNAL.names))).first,
         *(warehouse.read_or_empty(name, rows.schema).count for name, rows in writes.items()),
     )
 
@@ -103,7 +163,7 @@ def append_staged(
     entry = last.entry + 1 if last else 0
     if last is None or last.finished:
         note(entry, load_id, False, *counts)
-        store(split, warehouse, table.name, "append")
+        store(split, warehouse, table.name, "append", quarantine)
     elif last.load_name != load_id:
         raise JobError(f"the load {last.load_name} into {table.name} is unfinished; retry it first")
     else:
@@ -131,13 +191,15 @@ def combine_staged(
     store(_stack(splits), warehouse, name, "overwrite")
 
 
-def store(split: Split, warehouse: Warehouse, name: str, mode: WriteMode) -> None:
-    """Write conformed rows to a table and the others to its quarantine."""
+def store(
+    split: Split, warehouse: Warehouse, name: str, mode: WriteMode, rejects: str | None = None
+) -> None:
+    """Write conformed rows to a table and the others to ``rejects``, by default its quarantine."""
 
     def quarantine() -> None:
         # Finding no rejects takes only the converted columns; writing them would read all.
         rejected = split.rejected.limit(0) if split.rejected.isEmpty() else split.rejected
-        warehouse.write(quarantine_of(name), rejected, mode)
+        warehouse.write(rejects or quarantine_of(name), rejected, mode)
 
     load = partial(warehouse.write, name, split.accepted, mode)
     run_together(split.accepted.sparkSession, load, quarantine)
