@@ -59,6 +59,7 @@ MESSAGE_ID = schema(topic_partition=LONG, msg_offset=LONG)
 DELIVERY = schema(MESSAGE_ID, sent_at=TIMESTAMP, payload=TEXT)
 INGESTED_SALARY = schema(MESSAGE_ID, SALARY)
 REJECTED_DELIVERY = schema(MESSAGE_ID, payload=TEXT, reason=TEXT, bad_field=TEXT)
+REFUSED_DELIVERY = schema(REJECTED_DELIVERY, database_message=TEXT)
 
 # Prediction requests and their answers.
 
@@ -72,6 +73,7 @@ REPLY = schema(
     reply=TEXT,
     logged=BOOLEAN,
 )
+SERVED_REPLY = schema(REPLY, model_kind=TEXT)
 REJECTED_REQUEST = schema(REQUEST, reason=TEXT)
 PREDICTION_LOG = schema(pick(SALARY, *REQUEST_FIELDS), work_year=INT, predicted_salary=DOUBLE)
 PREDICTION_LOG_TEXT_LENGTH = 100

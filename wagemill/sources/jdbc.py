@@ -3,14 +3,16 @@
 import hashlib
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass, field
 from itertools import chain
 from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from wagemill.errors import JobError
 from wagemill.functions.labels import first_that_applies
@@ -65,11 +67,13 @@ class Database:
         It is divided by the numeric ``split_column``. Without one, the most varied numeric column
         is taken, and a value that holds too many rows is divided by the next.
         """
-        columns = [split_column] if split_column else _varied_numbers(self.select(spark, table))
+        stored = self.select(spark, table)
+        columns = [_spelled_in(stored, split_column)] if split_column else _varied_numbers(stored)
         quoted = [f"{self.identifier_quote}{name}{self.identifier_quote}" for name in columns]
         whole = _Part(self.count(spark, table), "1 = 1")
-        parts = self._divide(spark, table, whole, quoted, whole.rows / _connections(spark) / 2)
-        return self.select(spark, table, _deal(parts, _connections(spark)))
+        connections = connection_limit(spark)
+        parts = self._divide(spark, table, whole, quoted, whole.rows / connections / 2)
+        return self.select(spark, table, _deal(parts, connections))
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The number of rows, as counted by the database."""
@@ -79,10 +83,22 @@ class Database:
         """Write in batches."""
         options = {
             "batchsize": str(_ROWS_PER_CALL),
-            "numPartitions": str(_connections(rows.sparkSession)),
+            "numPartitions": str(connection_limit(rows.sparkSession)),
             **self.properties,
         }
-        _storable(rows).write.jdbc(self.url, table, mode, options)
+        storable(rows).write.jdbc(self.url, table, mode, options)
+
+    def connect(self, spark: SparkSession) -> AbstractContextManager[JavaObject]:
+        """A ``java.sql.Connection`` of the session's own process, which commits each statement."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement that Spark cannot express, such as one that declares a constraint."""
+        with self.connect(spark) as connection:
+            connection.createStatement().execute(statement)
 
     def _divide(
         self, spark: SparkSession, table: str, part: _Part, columns: Sequence[str], share: float
@@ -96,7 +112,7 @@ class Database:
         if part.rows <= max(share, 1) or not columns:
             return [part]
         column, *others = columns
-        bins = _BINS_PER_CONNECTION * _connections(spark)
+        bins = _BINS_PER_CONNECTION * connection_limit(spark)
 
         def count_per_bin(low: int, end: int, bin_number: str) -> list[_Span]:
             query = (
@@ -174,7 +190,7 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         stored = self._existing(self.name, schema(self.layout, load_id=LONG))
-        pending = _storable(rows.select(*self._columns_of(stored)))
+        pending = storable(rows.select(*self._columns_of(stored)))
         if _has_load_ids(stored):
             # A number can be compared and indexed in every database; unbounded text cannot.
             number = int.from_bytes(hashlib.sha256(load_id.encode()).digest()[:8], signed=True)
@@ -186,6 +202,18 @@ class JdbcTable:
         rows = stored.select(*self._columns_of(stored))
         return rows.distinct() if self.is_key and self._may_hold_copies(stored) else rows
 
+    def keys_near(self, rows: DataFrame, group: str, position: str) -> DataFrame:
+        """Two integer columns of the stored rows in the span that ``rows`` cover of each group."""
+        columns, quote = self.require_columns(), self.database.identifier_quote
+        of, at = (f"{quote}{columns[name].name}{quote}" for name in (group, position))
+        spans = rows.groupBy(group).agg(F.min(position), F.max(position), F.count("*")).collect()
+        parts = [
+            _Part(count, f"{of} = {value} AND {at} BETWEEN {low} AND {high}")
+            for value, low, high, count in spans
+        ]
+        conditions = _deal(parts, connection_limit(self.spark)) or ["1 = 0"]
+        return self.database.select(self.spark, self.name, conditions).select(group, position)
+
     def refused_field(self) -> Column:
         """Knows the lengths of text columns and the ranges of integers, but no constraints."""
         misfits = {}
@@ -199,6 +227,34 @@ class JdbcTable:
                 misfits[name] = F.isnotnull(name) & F.col(name).try_cast(column.dataType).isNull()
         return first_that_applies(misfits)
 
+    def needs_single_insert(self) -> Column:
+        """Whether a row is sure to fail a bulk write.
+
+        Besides values that do not fit, that is a null in a bounded text column of Derby: Spark
+        sends it as a CLOB.
+        """
+        fails = self.refused_field().isNotNull()
+        if self.database.url.startswith("jdbc:derby:"):
+            for name, column in self.require_columns().items():
+                if _DECLARED_TEXT_TYPE in column.metadata:
+                    fails |= F.isnull(name)
+        return fails
+
+    def require_columns(self) -> dict[str, StructField]:
+        """Each declared column as the existing table has it. One that it lacks is an error."""
+        found = self.database.select(self.spark, self.name).schema
+        stored = {column.name.lower(): column for column in found}
+        if lacking := [name for name in self.layout.names if name not in stored]:
+            raise JobError(f"the table {self.name} lacks the columns {lacking}")
+        return {name: stored[name] for name in self.layout.names}
+
+    def insert_statement(self) -> str:
+        """An ``INSERT`` of one row, with a parameter for each declared column in turn."""
+        quote = self.database.identifier_quote
+        names = [f"{quote}{column.name}{quote}" for column in self.require_columns().values()]
+        parameters = ", ".join("?" for _ in names)
+        return f"INSERT INTO {self.name} ({', '.join(names)}) VALUES ({parameters})"
+
     def _begin_load(self, number: int, rows: DataFrame) -> DataFrame:
         """Note a load, and return those of its rows that no earlier attempt has stored."""
         is_own = F.col("load_id") == number
@@ -225,7 +281,7 @@ class JdbcTable:
         return [F.col(column.name).cast(column.dataType) for column in kept]
 
 
-def _connections(spark: SparkSession) -> int:
+def connection_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(CONNECTIONS_SETTING, str(_DEFAULT_CONNECTIONS)))
 
 
@@ -233,6 +289,12 @@ def _has_load_ids(stored: DataFrame) -> bool:
     return "load_id" in map(str.lower, stored.columns)
 
 
+def _spelled_in(rows: DataFrame, name: str) -> str:
+    """A column's name in the case that the database has given it."""
+    spellings = {column.lower(): column for column in rows.columns}
+    return name if name in rows.columns else spellings.get(name.lower(), name)
+
+
 def _varied_numbers(rows: DataFrame) -> list[str]:
     """The numeric columns, by falling number of distinct values among the first rows."""
     names = [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
@@ -248,7 +310,7 @@ def _deal(parts: list[_Part], connections: int) -> list[str]:
     return [" OR ".join(f"({part.condition})" for part in hand) for hand in hands if hand]
 
 
-def _storable(rows: DataFrame) -> DataFrame:
+def storable(rows: DataFrame) -> DataFrame:
     """``rows`` with null for NaN and infinity, which not every database can hold."""
     doubles = [column.name for column in rows.schema if column.dataType == DOUBLE]
     return rows.withColumns({name: finite(F.col(name)) for name in doubles})
