@@ -1,7 +1,7 @@
 """Answering prediction requests with a saved model."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ from wagemill.sources.files import matching_paths
 class RequestScorer(Protocol):
     """What the prediction jobs need of a model."""
 
+    kind: ClassVar[str]
+
+    def save(self, folder: str) -> None:
+        """Write all that ``load_scorer`` needs into a new folder."""
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add the eight values as sent, and either a ``predicted_salary`` or an ``error``."""
 
@@ -27,6 +32,8 @@ class RequestScorer(Protocol):
 class Scorer:
     """A model together with the encoders that give its weights their meaning."""
 
+    kind: ClassVar[str] = "six_feature"
+
     encoders: LabelEncoders
     model: LinearModel
 
@@ -62,6 +69,8 @@ class Scorer:
 class CategoryScorer:
     """The model over all eleven features, with the country codes that one of them comes from."""
 
+    kind: ClassVar[str] = "eleven_feature"
+
     country_codes: DataFrame
     model: CategoryModel
 

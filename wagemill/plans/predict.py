@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagemill.functions.labels import first_that_applies
 from wagemill.functions.numbers import parse_integer
@@ -29,10 +30,12 @@ class PredictionTables:
     quarantine: AppendTable
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "PredictionTables":
+    def in_folder(
+        cls, spark: SparkSession, folder: str, reply: StructType = REPLY
+    ) -> "PredictionTables":
         """Three Parquet tables side by side."""
         return cls(
-            replies=ParquetTable(spark, f"{folder}/replies", REPLY),
+            replies=ParquetTable(spark, f"{folder}/replies", reply),
             log=ParquetTable(spark, f"{folder}/prediction_log", PREDICTION_LOG),
             quarantine=ParquetTable(spark, f"{folder}/rejected_requests", REJECTED_REQUEST),
         )
@@ -88,6 +91,7 @@ def _outcomes(requests: DataFrame, scorer: RequestScorer, log: AppendTable) -> D
             *PREDICTION_LOG.names,
             "error",
             "reason",
+            F.when(F.isnull("error"), scorer.kind).alias("model_kind"),
             F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
         )
     )

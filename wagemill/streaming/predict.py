@@ -1,10 +1,17 @@
 """Answering prediction requests as they arrive."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wagemill.errors import JobError
 from wagemill.models.scoring import RequestScorer
+from wagemill.models.serving import ServingFolder
 from wagemill.plans.predict import PredictionTables, answer_and_log
+from wagemill.schemas import LONG, schema
+from wagemill.session import small_table
+from wagemill.sources.files import write_once
 from wagemill.streaming.runner import Batch, start_batches
 
 
@@ -15,10 +22,36 @@ def start_predictions(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run the prediction job on each micro-batch. To change the model, restart the stream."""
+    """Run the prediction job on each micro-batch, always with the same model."""
     tables.log.create_if_absent()
 
     def write(batch: Batch) -> None:
         answer_and_log(batch.rows, scorer, tables, batch.load_id)
 
     return start_batches(requests, write, checkpoint, interval)
+
+
+def start_serving(
+    requests: DataFrame,
+    serving: ServingFolder,
+    tables: PredictionTables,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Answer each micro-batch with the model then in use. A new release needs no restart.
+
+    A batch notes its release before it writes. If it is repeated after a later release, its replies
+    thus still agree with the log rows that the first attempt left.
+    """
+    if serving.current_release() is None:
+        raise JobError("no model has been put in use")
+    tables.log.create_if_absent()
+    scorer_of = lru_cache(maxsize=1)(serving.scorer)
+
+    def write(batch: Batch) -> None:
+        current = [(serving.current_release(),)]
+        note = small_table(requests.sparkSession, current, schema(release=LONG))
+        release = write_once(note, f"{checkpoint}/releases/{batch.number}").first().release
+        answer_and_log(batch.rows, scorer_of(release), tables, batch.load_id)
+
+    return start_batches(requests, write, checkpoint, interval)
