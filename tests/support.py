@@ -4,9 +4,12 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -76,6 +79,25 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(columns) == 1 else tuple(row) for row in collected)
 
 
+class Crash(Exception):
+    """Stands for a process that dies in the middle of a job."""
+
+
+@contextmanager
+def crashing_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
+    """Run a job that must crash once a function of ``owner`` has done its work ``calls`` times."""
+    original, made = getattr(owner, name), count(1)
+
+    def work_then_crash(*arguments: object) -> object:
+        result = original(*arguments)
+        if next(made) == calls:
+            raise Crash("crashed on purpose")
+        return result
+
+    with patch.object(owner, name, work_then_crash), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

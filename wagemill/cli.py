@@ -7,47 +7,74 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagemill.errors import JobError
 from wagemill.models.least_squares import fit_least_squares
 from wagemill.models.robust import fit_huber
 from wagemill.models.scoring import Scorer, load_scorer
+from wagemill.models.serving import ServingFolder
 from wagemill.models.training import retrain, train_category_model
 from wagemill.plans.backfill import backfill_snapshot, merge_csv
+from wagemill.plans.compaction import SMALL_FILE_ROWS, compact_table
 from wagemill.plans.daily import run_day
+from wagemill.plans.history import SummaryHistory
 from wagemill.plans.incremental import RunningSummary
 from wagemill.plans.predict import PredictionTables, predict_batch
 from wagemill.plans.publish import publish_csv
+from wagemill.plans.replay import replay_quarantine
 from wagemill.plans.snapshots import describe_snapshots, write_snapshots
-from wagemill.plans.warehouse import SALARY_TABLE, append_staged, refresh_warehouse
+from wagemill.plans.warehouse import (
+    SALARY_TABLE,
+    append_new_files,
+    append_staged,
+    refresh_warehouse,
+)
 from wagemill.registry import named_queries
 from wagemill.schemas import (
     INGESTED_SALARY,
     PREDICTION_LOG,
+    REFUSED_DELIVERY,
     REJECTED_DELIVERY,
     REJECTED_REQUEST,
     REPLY,
     REQUEST,
     SALARY_FIELDS,
+    SERVED_REPLY,
     pick,
 )
 from wagemill.session import build_session
+from wagemill.sources.jdbc import JdbcTable
 from wagemill.sources.locations import open_table, open_topic, open_warehouse, read_table
-from wagemill.sources.topics import stream_folder
+from wagemill.sources.refusals import GuardedTable
+from wagemill.sources.tables import TableFiles
+from wagemill.sources.topics import FolderTopic, stream_folder
+from wagemill.streaming.database import start_database_ingest
 from wagemill.streaming.ingest import start_ingest
-from wagemill.streaming.predict import start_predictions
+from wagemill.streaming.predict import start_predictions, start_serving
 from wagemill.streaming.watch import await_all, watch_requests, watch_topic
 
 _TABLE = "a folder or jdbc:...#TABLE[:SPLIT_COLUMN]"
+_OPTION_KINDS = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    date: {"type": date.fromisoformat},
+}
 _OPTION_HELP = {
     "checkpoint": "folder for the stream's progress; reuse it to continue",
     "countries": "table of country codes; given one, the model uses all eleven features",
     "csv": "CSV files, or a *.parquet archive of their records",
     "data": "folder with the tables as NAME.parquet",
+    "day": "a UTC date, as YYYY-MM-DD",
+    "doubtful": "SQL condition for rows that the database may refuse; it only saves time",
     "every": "keep running, one batch per interval ('1 minute'); default: stop after the backlog",
+    "history": "folder of the pay history",
     "log": f"the prediction log: {_TABLE}",
+    "messages": "a folder topic, or a Parquet copy of a topic's deliveries",
     "model": "folder of a model, as the train command writes it",
     "name": "a name printed by the list command",
     "output": "folder to write to",
@@ -57,9 +84,12 @@ _OPTION_HELP = {
     "robust": "fit with the Huber loss instead of least squares",
     "run_id": "name of this run, such as its date; give the same one to retry",
     "salaries": f"the salary table: {_TABLE}",
+    "serving": "folder of the model in use; give it to the answer command as its model",
     "single_line": "no CSV field holds a line break, which saves a pass over the files",
+    "small_rows": "a file with fewer rows is small",
     "snapshots": "folder of the three snapshots",
     "stage": "the staging folder",
+    "table": "folder of a table",
     "topic": "a folder or kafka://HOST:PORT/TOPIC",
     "warehouse": "a folder, catalog:NAMESPACE or jdbc:...",
     "work": "folder for progress, snapshots and staging; the same every day",
@@ -87,6 +117,38 @@ def ingest(
     stream.awaitTermination()
 
 
+def ingest_database(
+    spark: SparkSession,
+    *,
+    topic: str,
+    salaries: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+    doubtful: str = "false",
+) -> None:
+    """Consume the salary topic into an existing database table, quarantining what it refuses."""
+    table = open_table(spark, salaries, INGESTED_SALARY)
+    if not isinstance(table, JdbcTable):
+        raise JobError("the salary table must be given as jdbc:...#TABLE")
+    source, guarded = open_topic(spark, topic), GuardedTable(table, F.expr(doubtful))
+    rejects = open_table(spark, quarantine, REFUSED_DELIVERY)
+    start_database_ingest(source, guarded, rejects, checkpoint, every).awaitTermination()
+
+
+def replay(spark: SparkSession, *, quarantine: str, salaries: str) -> None:
+    """Repair the badly formatted numbers in a quarantine folder and store those messages."""
+    replay_quarantine(_table_files(spark, quarantine), open_table(spark, salaries, INGESTED_SALARY))
+
+
+def compact(spark: SparkSession, *, table: str, small_rows: int = SMALL_FILE_ROWS) -> None:
+    """Merge the small files of a table, and print the replaced ones, which can be deleted."""
+    files = _table_files(spark, table)
+    compact_table(files, small_rows)
+    for name in files.replaced():
+        print(f"{table}/{name}")
+
+
 def snapshot(spark: SparkSession, *, salaries: str, log: str, snapshots: str) -> None:
     """Write the salary, prediction and summary snapshots."""
     written = write_snapshots(read_table(spark, salaries), read_table(spark, log), snapshots)
@@ -131,6 +193,12 @@ def load(spark: SparkSession, *, run_id: str, stage: str, warehouse: str) -> Non
     append_staged(spark, stage, open_warehouse(spark, warehouse), SALARY_TABLE, run_id)
 
 
+def load_new(spark: SparkSession, *, stage: str, warehouse: str) -> None:
+    """Append the staged Parquet files that are not yet in the warehouse salary table."""
+    loaded = append_new_files(spark, stage, open_warehouse(spark, warehouse), SALARY_TABLE)
+    print(f"{loaded} new files loaded")
+
+
 def backfill(spark: SparkSession, *, csv: str, output: str, single_line: bool = False) -> None:
     """Write a clean all_data snapshot straight from a CSV export."""
     backfill_snapshot(spark, csv, output, multi_line=not single_line)
@@ -147,6 +215,18 @@ def summarize(spark: SparkSession, *, salaries: str, output: str) -> None:
     RunningSummary(spark, output).merge(read_table(spark, salaries))
 
 
+def record_history(spark: SparkSession, *, salaries: str, messages: str, history: str) -> None:
+    """Add new messages to the pay history, which first opens with the salaries from before them."""
+    versions = SummaryHistory(spark, history)
+    versions.open(read_table(spark, salaries))
+    versions.add(FolderTopic(spark, messages).read())
+
+
+def as_of(spark: SparkSession, *, history: str, day: date, output: str | None = None) -> None:
+    """Look up the pay summary of a past day. It is written to a new folder, or else previewed."""
+    _deliver(SummaryHistory(spark, history).as_of(day), output)
+
+
 def train(
     spark: SparkSession,
     *,
@@ -166,6 +246,11 @@ def train(
         train_category_model(salary_table, read_table(spark, countries), model)
 
 
+def deploy(spark: SparkSession, *, model: str, serving: str) -> None:
+    """Put a saved model of either kind in use. Running streams take it up with their next batch."""
+    print(f"release {ServingFolder(spark, serving).put_in_use(model)} is in use")
+
+
 def predict(
     spark: SparkSession,
     *,
@@ -192,10 +277,15 @@ def answer(
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Answer and log prediction requests as their files arrive."""
-    tables = _prediction_tables(spark, replies, log, quarantine)
-    arriving, scorer = stream_folder(spark, requests, REQUEST), load_scorer(spark, model)
-    start_predictions(arriving, scorer, tables, checkpoint, every).awaitTermination()
+    """Answer and log requests as their files arrive, with one model or with the one deployed."""
+    arriving, serving = stream_folder(spark, requests, REQUEST), ServingFolder(spark, model)
+    if serving.current_release() is None:
+        tables = _prediction_tables(spark, replies, log, quarantine)
+        stream = start_predictions(arriving, load_scorer(spark, model), tables, checkpoint, every)
+    else:
+        tables = _prediction_tables(spark, replies, log, quarantine, SERVED_REPLY)
+        stream = start_serving(arriving, serving, tables, checkpoint, every)
+    stream.awaitTermination()
 
 
 def watch_salaries(
@@ -218,24 +308,27 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
     queries = named_queries()
     if name not in queries:
         raise JobError(f"there is no query {name!r}; the list command names them all")
-    result = queries[name](spark, data)
-    if output is None:
-        result.show(truncate=60)
-    else:
-        result.write.parquet(output)
+    _deliver(queries[name](spark, data), output)
 
 
 _COMMANDS: tuple[Callable[..., None], ...] = (
     publish,
     ingest,
+    ingest_database,
+    replay,
+    compact,
     snapshot,
     refresh,
     daily,
     load,
+    load_new,
     backfill,
     merge,
     summarize,
+    record_history,
+    as_of,
     train,
+    deploy,
     predict,
     answer,
     watch_salaries,
@@ -270,9 +363,10 @@ def _parser() -> argparse.ArgumentParser:
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             options.add_argument(
                 f"--{_dashed(name)}",
-                action="store_true" if parameter.annotation is bool else "store",
+                default=argparse.SUPPRESS,
                 required=parameter.default is parameter.empty,
                 help=_OPTION_HELP[name],
+                **_OPTION_KINDS.get(parameter.annotation, {}),
             )
     commands.add_parser("list", help="Name and describe all queries.").set_defaults(command=None)
     return parser
@@ -282,11 +376,24 @@ def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(truncate=60)
+    else:
+        result.write.parquet(output)
+
+
+def _table_files(spark: SparkSession, location: str) -> TableFiles:
+    if location.startswith("jdbc:"):
+        raise JobError("only a table in a folder can be rewritten")
+    return TableFiles(spark, location)
+
+
 def _prediction_tables(
-    spark: SparkSession, replies: str, log: str, quarantine: str
+    spark: SparkSession, replies: str, log: str, quarantine: str, reply: StructType = REPLY
 ) -> PredictionTables:
     return PredictionTables(
-        open_table(spark, replies, REPLY),
+        open_table(spark, replies, reply),
         open_table(spark, log, PREDICTION_LOG),
         open_table(spark, quarantine, REJECTED_REQUEST),
     )

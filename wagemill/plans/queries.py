@@ -19,25 +19,37 @@ from wagemill.operators.messages import (
 )
 from wagemill.plans import snapshots
 from wagemill.plans.backfill import backfill_snapshot, merge_csv
+from wagemill.plans.compaction import compact_table
 from wagemill.plans.daily import extract_and_load, run_day
+from wagemill.plans.history import SummaryHistory
 from wagemill.plans.incremental import RunningSummary, YearlySnapshot
 from wagemill.plans.predict import PredictionTables, predict_batch
 from wagemill.plans.publish import publish_csv
-from wagemill.plans.warehouse import SALARY_TABLE, SUMMARY_TABLE, append_staged, combine_staged
+from wagemill.plans.replay import REPLAY_LOAD, replay_quarantine
+from wagemill.plans.warehouse import (
+    SALARY_TABLE,
+    SUMMARY_TABLE,
+    append_new_files,
+    append_staged,
+    combine_staged,
+)
 from wagemill.schemas import (
+    INGESTED_SALARY,
     REJECTED_DELIVERY,
     SALARY,
     SALARY_FIELDS,
     SALARY_SNAPSHOT,
     WAREHOUSE_PREDICTION,
 )
-from wagemill.session import run_together, scratch_folder, unique_name
+from wagemill.session import materialize, run_together, scratch_folder, unique_name
 from wagemill.sources.data_folder import DataFolder
-from wagemill.sources.files import read_dataset, write_dataset
+from wagemill.sources.files import OwnFolder, read_dataset, write_dataset
 from wagemill.sources.jdbc import JdbcTable, session_database
+from wagemill.sources.salary_csv import read_salary_csv
 from wagemill.sources.tables import ParquetTable
 from wagemill.sources.topics import FolderTopic
 from wagemill.sources.warehouses import FolderWarehouse
+from wagemill.streaming.ingest import delivery_outcomes
 
 
 def publish_salary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +68,37 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair and store quarantined messages, then try once more; what became of each entry."""
+    work = scratch_folder(spark, "replay")
+    salary_table = ParquetTable(spark, f"{work}/job_salaries", INGESTED_SALARY)
+    quarantine = ParquetTable(spark, f"{work}/rejected_messages", REJECTED_DELIVERY)
+    typed = materialize(type_deliveries(DataFolder(spark, data_dir).read("salary_messages")))
+    for table, rows in zip((salary_table, quarantine), split_deliveries(typed), strict=True):
+        table.append(rows, "backlog")
+    for _ in range(2):
+        replay_quarantine(quarantine.files, salary_table)
+    replayed = salary_table.read_loads(f"{REPLAY_LOAD}*")
+    return delivery_outcomes(replayed, "replayed", quarantine.read())
+
+
+def compact_salary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the salary table after ten appends, and repeat the last; each row with its file."""
+    data, folder = DataFolder(spark, data_dir), OwnFolder(spark, "job_salaries")
+    write_dataset(data.read("job_salaries").select(*SALARY_FIELDS), folder.path)
+    table = ParquetTable(spark, folder.path, SALARY)
+    accepted = materialize(split_deliveries(type_deliveries(data.read("salary_messages"))).accepted)
+    appends = [
+        partial(table.append, rows, f"batch-{number}")
+        for number, rows in enumerate(_in_arrival_order(accepted, 10, "msg_offset"))
+    ]
+    run_together(spark, *appends)
+    compact_table(table.files)
+    folder.keep_only(table.files.live())
+    appends[-1]()
+    return table.files.read(file_column="data_file")
+
+
 def salary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete, typed salary rows as the ``all_data`` snapshot; its rows."""
     salary_table = DataFolder(spark, data_dir).read("job_salaries")
@@ -112,6 +155,21 @@ def load_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SALARY_TABLE.name)
 
 
+def load_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep loading one folder as three exports of different types arrive; the warehouse table."""
+    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "mixed")
+    stage, warehouse = f"{work}/stage", FolderWarehouse(spark, f"{work}/warehouse")
+    salaries = data.read("job_salaries")
+    old_export = read_dataset(spark, data.path("staged_salaries"))
+    upper_cased = salaries.toDF(*map(str.upper, salaries.columns))
+    as_text = read_salary_csv(spark, data.path("salary_csv_records")).select(*SALARY_FIELDS)
+    for arrivals in ([old_export, upper_cased], [as_text], []):
+        for export in arrivals:
+            export.write.parquet(stage, mode="append")
+        append_new_files(spark, stage, warehouse, SALARY_TABLE)
+    return warehouse.read(SALARY_TABLE.name)
+
+
 def union_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the three snapshots and the old export together, and load all into one table."""
     data, work = DataFolder(spark, data_dir), scratch_folder(spark, "union")
@@ -183,6 +241,16 @@ def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep dated versions of each role's pay over three loads, the last twice; all versions."""
+    data, history = DataFolder(spark, data_dir), SummaryHistory(spark, scratch_folder(spark, "pay"))
+    history.open(data.read("job_salaries"))
+    loads = _in_arrival_order(data.read("salary_messages"), 3, "msg_offset")
+    for deliveries in [*loads, loads[-1]]:
+        history.add(deliveries)
+    return history.read()
+
+
 def snapshot_append_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topic's backlog to a snapshot stored by year; each year before and after."""
     data = DataFolder(spark, data_dir)
@@ -197,13 +265,13 @@ def _predict_backlog(spark: SparkSession, data_dir: str, tables: PredictionTable
     predict_batch(requests, Scorer.load(spark, data_dir), tables, "backlog")
 
 
-def _in_arrival_order(salaries: DataFrame, parts: int) -> list[DataFrame]:
-    """The whole table as consecutive ranges of ``row_id`` that hold about equally many rows."""
-    row_id = F.col("row_id")
+def _in_arrival_order(rows: DataFrame, parts: int, arrival: str = "row_id") -> list[DataFrame]:
+    """The whole table as consecutive ranges of ``arrival`` that hold about equally many rows."""
+    place = F.col(arrival)
     fractions = [part / parts for part in range(1, parts)]
-    cuts = salaries.agg(F.percentile_approx(row_id, fractions, 100)).first()[0] or [0]
+    cuts = rows.agg(F.percentile_approx(place, fractions, 100)).first()[0] or [0]
     return [
-        salaries.where(row_id <= cuts[0]),
-        *(salaries.where((row_id > low) & (row_id <= high)) for low, high in pairwise(cuts)),
-        salaries.where(row_id > cuts[-1]),
+        rows.where(place <= cuts[0]),
+        *(rows.where((place > low) & (place <= high)) for low, high in pairwise(cuts)),
+        rows.where(place > cuts[-1]),
     ]

@@ -4,25 +4,46 @@ Each reads its table as a stream until the backlog is done, writes to a new fold
 ``spark.checkpoint.dir`` and returns the table that the stream has left there.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.models.scoring import Scorer
+from wagemill.models.serving import ServingFolder
+from wagemill.models.training import train_category_model
 from wagemill.operators.summary import summarize_pay
 from wagemill.plans.predict import PredictionTables
-from wagemill.schemas import INGESTED_SALARY, REJECTED_DELIVERY, REQUEST
-from wagemill.session import scratch_folder
+from wagemill.schemas import (
+    DOUBLE,
+    INGESTED_SALARY,
+    INT,
+    LONG,
+    REFUSED_DELIVERY,
+    REJECTED_DELIVERY,
+    REQUEST,
+    SERVED_REPLY,
+    TEXT,
+)
+from wagemill.session import scratch_folder, unique_name
 from wagemill.sources.data_folder import DataFolder
+from wagemill.sources.files import write_dataset
+from wagemill.sources.jdbc import JdbcTable, session_database
+from wagemill.sources.refusals import GuardedTable
 from wagemill.sources.tables import ParquetTable
 from wagemill.sources.topics import FolderTopic, stream_folder
 from wagemill.streaming import monitors
 from wagemill.streaming.alerts import alert_table, start_pay_alerts
 from wagemill.streaming.archive import MessageArchive, start_archiving
 from wagemill.streaming.bursts import burst_table, start_burst_detection
-from wagemill.streaming.ingest import reconcile_partitions, start_ingest
-from wagemill.streaming.predict import start_predictions
+from wagemill.streaming.database import start_database_ingest
+from wagemill.streaming.ingest import delivery_outcomes, reconcile_partitions, start_ingest
+from wagemill.streaming.predict import start_predictions, start_serving
 from wagemill.streaming.runner import start_upserts
 
+_MODEL_SWITCH = datetime(2025, 10, 27, tzinfo=UTC)
+_SQL_TYPES = {LONG: "BIGINT", INT: "INTEGER", DOUBLE: "DOUBLE PRECISION", TEXT: "VARCHAR(100)"}
+
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the salary topic into an empty salary table; one row per accepted delivery."""
@@ -52,6 +73,15 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_partitions(salary_table.read(), quarantine.read())
 
 
+def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic into a database table that refuses some rows; each delivery's outcome."""
+    work, table = scratch_folder(spark, "ingest"), _strict_salary_table(spark)
+    quarantine = ParquetTable(spark, f"{work}/rejected_messages", REFUSED_DELIVERY)
+    topic, guarded = _topic(spark, data_dir), GuardedTable(table, F.col("salary_in_usd") < 0)
+    start_database_ingest(topic, guarded, quarantine, f"{work}/progress").awaitTermination()
+    return delivery_outcomes(table.read(), "stored", quarantine.read())
+
+
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and log the requests as a stream; the reply table."""
     work = scratch_folder(spark, "predictions")
@@ -61,6 +91,29 @@ def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.replies.read().drop("reply")
 
 
+def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the eleven-feature model in use while the stream runs; the replies with their model."""
+    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "switch")
+    tables = PredictionTables.in_folder(spark, work, SERVED_REPLY)
+    serving, trained = ServingFolder(spark, f"{work}/serving"), f"{work}/trained"
+    serving.put_in_use(data_dir)
+    requests, is_early = data.read("prediction_requests"), F.col("received_at") < _MODEL_SWITCH
+    write_dataset(requests.where(is_early), f"{work}/requests/early")
+    arriving = stream_folder(spark, f"{work}/requests", REQUEST)
+    stream = start_serving(arriving, serving, tables, f"{work}/progress", "500 milliseconds")
+    try:
+        train_category_model(data.read("job_salaries"), data.read("country_codes"), trained)
+        stream.processAllAvailable()
+        serving.put_in_use(trained)
+        write_dataset(requests.where(~is_early), f"{work}/requests/late")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return tables.replies.read().select(
+        "request_id", "received_at", "model_kind", "predicted_salary", "error", "logged"
+    )
+
+
 def stream_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the pay summary up to date straight from the salary topic."""
     work = scratch_folder(spark, "summary")
@@ -122,6 +175,15 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_folder(spark, DataFolder(spark, data_dir).path("prediction_requests"), REQUEST)
 
 
+def _strict_salary_table(spark: SparkSession) -> JdbcTable:
+    """A new database table that refuses negative dollar amounts and text over 100 characters."""
+    database, name = session_database(spark), unique_name("job_salaries")
+    columns = ", ".join(f"{field.name} {_SQL_TYPES[field.dataType]}" for field in INGESTED_SALARY)
+    database.execute(spark, f"CREATE TABLE {name} ({columns}, CHECK (salary_in_usd >= 0))")
+    database.execute(spark, f"CREATE INDEX {name}_ids ON {name} (topic_partition, msg_offset)")
+    return JdbcTable(spark, database, name, INGESTED_SALARY, "msg_offset")
+
+
 def _ingest_tables(spark: SparkSession, work: str) -> tuple[ParquetTable, ParquetTable]:
     return (
         ParquetTable(spark, f"{work}/job_salaries", INGESTED_SALARY),
