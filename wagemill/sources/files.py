@@ -88,8 +88,8 @@ def read_by_layout(
 def full_path(spark: SparkSession, folder: str) -> str:
     """The one spelling of a path, as a URI with its file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().toString()
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}"
 
 
 def file_names(spark: SparkSession, folder: str, parts: list[str] | None = None) -> list[str]:
