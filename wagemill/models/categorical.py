@@ -23,7 +23,7 @@ from wagemill.functions.labels import (
     EXPERIENCE_NAMES,
     REGION_COUNTRIES,
 )
-from wagemill.models.effects import fit_effects, with_summed_effects
+from wagemill.models.effects import fit_effects, token_set, with_label_effect, with_summed_effects
 from wagemill.models.features import FEATURE_ROW
 from wagemill.operators.lookup import Lookup
 from wagemill.session import materialize
@@ -73,8 +73,8 @@ class CategoryModel:
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_salary`` to rows of ``derive_features``. It is null without a year."""
-        tokens = F.concat(_free_labels(features.columns), _title_words())
-        rows = with_summed_effects(features, tokens, self.effects, "label_effect")
+        token_groups = [_title_words(), _free_labels(features.columns)]
+        rows = with_summed_effects(features, token_groups, self.effects)
         dated = rows.withColumn("_given_year", F.col("work_year")).fillna(0, ["work_year"])
         prediction = F.when(F.isnotnull("_given_year"), F.col("predicted_salary"))
         return (
@@ -87,7 +87,7 @@ class CategoryModel:
 def fit_category_model(features: DataFrame, passes: int = 2) -> CategoryModel:
     """A linear model over the two numbers and nine categories of the feature row."""
     cells = _training_cells(features, FEATURE_ROW)
-    stages, effects = _fit_additive(cells, [_free_labels(FEATURE_ROW)], passes)
+    stages, effects, _ = _fit_additive(cells, [_free_labels(FEATURE_ROW)], passes)
     return CategoryModel(effects, PipelineModel([*stages, _to_dollars("coded + label_effect")]))
 
 
@@ -101,12 +101,11 @@ def fit_interaction_model(
     """
     columns = [name for name in FEATURE_ROW if name != "employee_residence_iso3"]
     cells = _training_cells(features, columns)
-    token_groups = [_title_words(), _free_labels(columns)]
-    stages, effects = _fit_additive(cells, token_groups, passes)
-    stages += _tree_input_stages()
+    stages, effects, fitted = _fit_additive(cells, [_title_words(), _free_labels(columns)], passes)
+    tree_inputs = _tree_input_stages()
     leftovers = (
-        PipelineModel(stages)
-        .transform(with_summed_effects(cells, F.concat(*token_groups), effects, "label_effect"))
+        PipelineModel(tree_inputs)
+        .transform(fitted)
         .select("tree_inputs", "jobs", (F.col("log_pay") - F.col("additive")).alias("leftover"))
     )
     # Every split sees all inputs: a branch would end early if it drew only uninformative ones.
@@ -121,7 +120,7 @@ def fit_interaction_model(
         featureSubsetStrategy="all",
         seed=seed,
     ).fit(materialize(leftovers))
-    stages += [forest, _to_dollars("additive + correction")]
+    stages += [*tree_inputs, forest, _to_dollars("additive + correction")]
     return CategoryModel(effects, PipelineModel(stages))
 
 
@@ -139,10 +138,14 @@ def _training_cells(features: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _fit_additive(
     cells: DataFrame, token_groups: Sequence[Column], passes: int
-) -> tuple[list[Transformer], Lookup]:
-    """The stages that give ``coded``, and the effects of each group of tokens after the last."""
+) -> tuple[list[Transformer], Lookup, DataFrame]:
+    """The stages that give ``coded``, the effects of the tokens, and the cells with both parts.
+
+    Labels are turned into indicators and tokens once, ahead of all passes.
+    """
     encoding = _code_stages(cells)
-    inputs = PipelineModel(encoding).transform(cells)
+    encoded = PipelineModel(encoding).transform(cells).drop("codes")
+    inputs = materialize(encoded.withColumn("token_set", token_set(token_groups)))
     # Indicators of one feature sum to a constant; the slight penalty makes the solution unique.
     regression = LinearRegression(
         featuresCol="coded_inputs",
@@ -153,21 +156,14 @@ def _fit_additive(
         regParam=0.002,
         aggregationDepth=3,
     )
-
-    def unexplained_by(effects: Lookup | None) -> DataFrame:
-        if effects is None:
-            return inputs.withColumn("unexplained", F.col("log_pay"))
-        rows = with_summed_effects(inputs, F.concat(*token_groups), effects, "label_effect")
-        return rows.withColumn("unexplained", F.col("log_pay") - F.col("label_effect"))
-
-    effects = None
+    unexplained = F.col("log_pay") - F.col("label_effect")
+    residual = F.col("log_pay") - F.col("coded")
+    rows = inputs.withColumn("label_effect", F.lit(0.0))
     for _ in range(passes):
-        coded, effects = regression.fit(unexplained_by(effects)), None
-        for tokens in token_groups:
-            residuals = coded.transform(unexplained_by(effects))
-            found = fit_effects(residuals, tokens, F.col("unexplained") - F.col("coded"))
-            effects = found if effects is None else Lookup.of(effects.table.union(found.table))
-    return [*encoding, coded], effects
+        coded = regression.fit(rows.withColumn("unexplained", unexplained))
+        effects, sums = fit_effects(coded.transform(inputs), residual, len(token_groups))
+        rows = with_label_effect(inputs, sums)
+    return [*encoding, coded], effects, coded.transform(rows)
 
 
 def _label_tokens(columns: Sequence[str], are_codes: bool) -> str:

@@ -1,44 +1,82 @@
 """Regularised additive effects for any number of labels, kept as a table.
 
 Job titles are free text, so their number grows with the data and no single machine can be relied
-on to hold a weight for each. Rows name their labels in an array of ``token`` texts.
+on to hold a weight for each. Rows name their labels in arrays of ``token`` texts, one array per
+group of labels. Rows with the same tokens have the same effects, so all work on tokens is done once
+per distinct ``token_set``, and the rows themselves are only summed and joined by it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.operators.lookup import Lookup
+from wagemill.session import materialize
 
 # The ridge penalty: a label is treated as if it had this many more rows that showed no effect.
 _PRIOR_JOBS = 3.0
 
 
-def fit_effects(cells: DataFrame, tokens: Column, residual: Column) -> Lookup:
-    """The ``effect`` of each ``token`` on the residual of cells that stand for ``jobs`` rows each.
+def token_set(groups: Sequence[Column]) -> Column:
+    """A row's groups of tokens as one text, which is cheap to group and join by."""
+    return F.to_json(F.array(*groups))
+
 
-    With one token per cell this is the ridge solution. Several tokens share a cell's residual
-    equally, so labels that always come together do not explain it twice.
+def fit_effects(cells: DataFrame, residual: Column, groups: int) -> tuple[Lookup, Lookup]:
+    """The ``effect`` of each ``token``, and their sum per ``token_set`` as ``label_effect``.
+
+    Each cell has a ``token_set`` and stands for ``jobs`` rows. The cells are read once. Each of
+    the ``groups`` of tokens is fitted to the part of ``residual`` that the earlier ones leave over.
     """
-    shares = cells.select(
-        F.explode(tokens).alias("token"),
-        (F.col("jobs") * residual).alias("pull"),
-        (F.col("jobs") * F.size(tokens)).alias("weight"),
+    totals = materialize(
+        cells.groupBy("token_set").agg(
+            F.sum(F.col("jobs") * residual).alias("pull"), F.sum("jobs").alias("jobs")
+        )
     )
-    effect = F.sum("pull") / (F.sum("weight") + _PRIOR_JOBS)
-    return Lookup.of(shares.groupBy("token").agg(effect.alias("effect")))
+    effects = Lookup.of(_shrunk_means(totals, 0))
+    sums = _summed_effects(totals, effects)
+    for group in range(1, groups):
+        left_over = with_label_effect(totals, sums).withColumn(
+            "pull", F.col("pull") - F.col("jobs") * F.col("label_effect")
+        )
+        effects = Lookup.of(effects.table.union(_shrunk_means(left_over, group)))
+        sums = _summed_effects(totals, effects)
+    return effects, sums
+
+
+def with_label_effect(rows: DataFrame, sums: Lookup) -> DataFrame:
+    """Add the ``label_effect`` of each row's ``token_set``: zero if ``sums`` lacks it."""
+    return sums.attach_to(rows, ["token_set"]).fillna(0.0, ["label_effect"])
+
 
+def with_summed_effects(rows: DataFrame, groups: Sequence[Column], effects: Lookup) -> DataFrame:
+    """Add ``label_effect``, the sum of the effects of a row's tokens. An unknown token has none."""
+    keyed = rows.withColumn("token_set", token_set(groups))
+    sums = _summed_effects(keyed.select("token_set").distinct(), effects)
+    return with_label_effect(keyed, sums).drop("token_set")
 
-def with_summed_effects(rows: DataFrame, tokens: Column, effects: Lookup, name: str) -> DataFrame:
-    """Add the sum of the effects of each row's tokens. An unknown token has none.
 
-    The sum is formed once per distinct set of tokens, so the rows need no regrouping.
+def _shrunk_means(totals: DataFrame, group: int) -> DataFrame:
+    """With one token per set this is the ridge solution.
+
+    Several tokens share a residual equally, so labels that always come together do not explain it
+    twice.
     """
-    members = (
-        rows.select(tokens.alias("tokens"))
-        .distinct()
-        .select(F.to_json("tokens").alias("_token_set"), F.explode("tokens").alias("token"))
+    shares = totals.withColumn("tokens", _token_groups()[group]).select(
+        F.explode("tokens").alias("token"),
+        "pull",
+        (F.col("jobs") * F.size("tokens")).alias("weight"),
     )
+    effect = F.sum("pull") / (F.sum("weight") + _PRIOR_JOBS)
+    return shares.groupBy("token").agg(effect.alias("effect"))
+
+
+def _summed_effects(sets: DataFrame, effects: Lookup) -> Lookup:
+    members = sets.select("token_set", F.explode(F.flatten(_token_groups())).alias("token"))
     found = effects.attach_to(members, ["token"], "inner")
-    sums = Lookup.of(found.groupBy("_token_set").agg(F.sum("effect").alias(name)))
-    keyed = rows.withColumn("_token_set", F.to_json(tokens))
-    return sums.attach_to(keyed, ["_token_set"]).drop("_token_set").fillna(0.0, [name])
+    return Lookup.of(found.groupBy("token_set").agg(F.sum("effect").alias("label_effect")))
+
+
+def _token_groups() -> Column:
+    return F.from_json("token_set", "array<array<string>>")
