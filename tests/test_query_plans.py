@@ -26,6 +26,13 @@ def test_completeness_is_pushed_into_the_scan(plan):
     assert plan("salary_summary").partition("PushedFilters")[2].count("IsNotNull") == 11
 
 
+@pytest.mark.parametrize("name", ["salary_snapshot", "prediction_snapshot"])
+def test_a_single_snapshot_leaves_incomplete_rows_to_the_scan(spark, tiny_dir, configure, name):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    *_, write = executed_plans(spark, lambda: QUERIES[name](spark, tiny_dir))
+    assert "WriteFiles" in write and "IsNotNull(job_title)" in write
+
+
 @pytest.mark.parametrize("name", ["split_rejects", "build_features", "prediction_intervals"])
 def test_json_is_parsed_once_despite_later_filters(plan, name):
     assert plan(name).count("from_json(") == 1

@@ -102,13 +102,13 @@ def compact_salary_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete, typed salary rows as the ``all_data`` snapshot; its rows."""
     salary_table = DataFolder(spark, data_dir).read("job_salaries")
-    return snapshots.write_salary_snapshot(salary_table, scratch_folder(spark, "snapshots")).rows
+    return snapshots.write_salary_snapshot(salary_table, scratch_folder(spark, "snapshots"))
 
 
 def prediction_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete, typed log rows as the ``prediction_data`` snapshot; its rows."""
     log = DataFolder(spark, data_dir).read("new_predictions")
-    return snapshots.write_prediction_snapshot(log, scratch_folder(spark, "snapshots")).rows
+    return snapshots.write_prediction_snapshot(log, scratch_folder(spark, "snapshots"))
 
 
 def snapshot_etl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,16 +52,16 @@ def clean_predictions(prediction_log: DataFrame) -> DataFrame:
     return drop_incomplete(cast_to(named, PREDICTION_SNAPSHOT))
 
 
-def write_salary_snapshot(salary_table: DataFrame, folder: str) -> Snapshot:
+def write_salary_snapshot(salary_table: DataFrame, folder: str) -> DataFrame:
     """Replace ``all_data``. Without a complete row it fails and leaves the old snapshot alone."""
-    require_rows(clean_salaries(salary_table), "complete salary rows")
-    return _write_cleaned(SALARIES, salary_table, clean_salaries, folder)
+    _require_salaries(salary_table)
+    return write_dataset(clean_salaries(salary_table), f"{folder}/{SALARIES}")
 
 
-def write_prediction_snapshot(prediction_log: DataFrame, folder: str) -> Snapshot:
+def write_prediction_snapshot(prediction_log: DataFrame, folder: str) -> DataFrame:
     """Replace ``prediction_data``. On an empty log it fails and leaves the old snapshot alone."""
-    require_rows(prediction_log, "logged predictions")
-    return _write_cleaned(PREDICTIONS, prediction_log, clean_predictions, folder)
+    _require_predictions(prediction_log)
+    return write_dataset(clean_predictions(prediction_log), f"{folder}/{PREDICTIONS}")
 
 
 def write_snapshots(
@@ -71,14 +71,19 @@ def write_snapshots(
 
     The summary is computed from ``all_data`` as written, so the two agree even while the salary
     table grows. An empty prediction log fails the job, but only after both are in place.
+
+    Incomplete rows are counted too. So, unlike the writers of a single snapshot, this cannot leave
+    it to the source to skip them.
     """
 
     def salary_side() -> list[Snapshot]:
-        salaries = write_salary_snapshot(salary_table, folder)
+        _require_salaries(salary_table)
+        salaries = _write_cleaned(SALARIES, salary_table, clean_salaries, folder)
         return [salaries, _write_summary(salaries, folder)]
 
     def prediction_side() -> list[Snapshot]:
-        return [write_prediction_snapshot(prediction_log, folder)]
+        _require_predictions(prediction_log)
+        return [_write_cleaned(PREDICTIONS, prediction_log, clean_predictions, folder)]
 
     sides = run_together(salary_table.sparkSession, salary_side, prediction_side)
     return {snapshot.name: snapshot for side in sides for snapshot in side}
@@ -98,6 +103,14 @@ def describe_snapshots(snapshots: Sequence[Snapshot]) -> DataFrame:
     return reduce(DataFrame.unionByName, measured)
 
 
+def _require_salaries(salary_table: DataFrame) -> None:
+    require_rows(clean_salaries(salary_table), "complete salary rows")
+
+
+def _require_predictions(prediction_log: DataFrame) -> None:
+    require_rows(prediction_log, "logged predictions")
+
+
 def _write_cleaned(
     name: str, source: DataFrame, clean: Callable[[DataFrame], DataFrame], folder: str
 ) -> Snapshot:
