@@ -9,7 +9,7 @@ from wagemill.errors import EmptyInputError
 from wagemill.models.features import MODEL_INPUTS
 from wagemill.schemas import DOUBLE, LINEAR_MODEL, LONG, MODEL_FEATURES, TEXT, schema
 from wagemill.session import small_table
-from wagemill.sources.files import matching_paths
+from wagemill.sources.files import escaped, matching_paths
 
 WEIGHT_COLUMNS = tuple(f"w_{name}" for name in MODEL_FEATURES)
 
@@ -69,7 +69,8 @@ def current_model(registry: DataFrame) -> LinearModel:
 
 def register_model(spark: SparkSession, model: LinearModel, registry_path: str) -> int:
     """Add a model to a registry under the next id, which puts it in use. Returns that id."""
-    saved = spark.read.schema(LINEAR_MODEL).parquet(*matching_paths(spark, registry_path))
+    found = matching_paths(spark, registry_path)
+    saved = spark.read.schema(LINEAR_MODEL).parquet(*map(escaped, found))
     model_id = (saved.agg(F.max("model_id")).first()[0] or 0) + 1
     row = (model_id, model.intercept, *model.weights)
     small_table(spark, [row], LINEAR_MODEL).write.parquet(registry_path, mode="append")

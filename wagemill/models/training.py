@@ -13,6 +13,7 @@ from wagemill.models.scoring import CategoryScorer, Scorer
 from wagemill.operators.cleaning import complete_salaries
 from wagemill.schemas import LABEL_ENCODER
 from wagemill.session import materialize
+from wagemill.sources.files import escaped
 
 FitMethod = Callable[[DataFrame], Fit]
 
@@ -20,7 +21,7 @@ FitMethod = Callable[[DataFrame], Fit]
 def train_encoders(salary_table: DataFrame, path: str) -> DataFrame:
     """Number the labels of the salary table and save them as encoders under a new path."""
     number_labels(complete_salaries(salary_table)).write.parquet(path, mode="errorifexists")
-    return salary_table.sparkSession.read.schema(LABEL_ENCODER).parquet(path)
+    return salary_table.sparkSession.read.schema(LABEL_ENCODER).parquet(escaped(path))
 
 
 def train_linear(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagemill.operators.messages import repair_deliveries
 from wagemill.schemas import INGESTED_SALARY, MESSAGE_ID
 from wagemill.session import unique_name
-from wagemill.sources.files import base_name, finished_datasets, write_dataset
+from wagemill.sources.files import base_name, escaped, finished_datasets, write_dataset
 from wagemill.sources.tables import AppendTable, TableFiles
 
 # Each replay is one load of the salary table, whose id starts like this.
@@ -22,9 +22,9 @@ def replay_quarantine(quarantine: TableFiles, salary_table: AppendTable) -> None
     """
     spark, notes = quarantine.spark, f"{quarantine.folder}/_replayed"
     closed = quarantine.rewrite_ids()
-    for note in finished_datasets(spark, f"{notes}/*"):
+    for note in finished_datasets(spark, notes, "*"):
         if base_name(note) not in closed:
-            _carry_out(spark.read.parquet(note), base_name(note), quarantine, salary_table)
+            _carry_out(spark.read.parquet(escaped(note)), base_name(note), quarantine, salary_table)
 
     entries = quarantine.read().where(F.col("reason") == "bad_number")
     deliveries = entries.select(*MESSAGE_ID.names, "payload", F.struct("*").alias("entry"))

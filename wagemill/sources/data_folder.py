@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill import schemas
 from wagemill.operators.cleaning import complete_salaries
+from wagemill.sources.files import escaped
 
 TABLES = {
     "job_salaries": schemas.schema(schemas.schema(row_id=schemas.LONG), schemas.SALARY),
@@ -32,7 +33,7 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared layout, which spares Spark a look at the files."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(escaped(self.path(name)))
 
     def complete_salaries(self) -> DataFrame:
         """The rows of the salary table that have all eleven fields."""

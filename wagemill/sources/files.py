@@ -1,5 +1,6 @@
 """Parquet datasets on any file system that Spark can reach."""
 
+import posixpath
 import re
 from collections.abc import Collection
 from urllib.parse import unquote, urlparse
@@ -16,9 +17,17 @@ _FINISHED = "_SUCCESS"
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in text order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def escaped(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern, whatever characters it holds."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
+    """What matches a glob pattern inside ``folder``, in text order; without one, ``folder`` itself.
+
+    The name of the folder is never a pattern, and nothing matches if it does not exist.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped(folder)}/{pattern}")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in found or [])
 
@@ -28,9 +37,9 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def finished_datasets(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob pattern and were written to the end."""
-    markers = matching_paths(spark, f"{pattern}/{_FINISHED}")
+def finished_datasets(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
+    """The folders among ``matching_paths`` that were written to the end."""
+    markers = matching_paths(spark, folder, posixpath.join(pattern, _FINISHED))
     return [marker.removesuffix(f"/{_FINISHED}") for marker in markers]
 
 
@@ -38,14 +47,14 @@ def write_dataset(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the dataset in ``folder`` by ``rows``, and return it as written."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escaped(folder))
 
 
 def write_once(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` unless an earlier attempt has filled ``folder``, and return what is there."""
-    if not finished_datasets(rows.sparkSession, _escaped(folder)):
+    if not finished_datasets(rows.sparkSession, folder):
         write_dataset(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(_escaped(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escaped(folder))
 
 
 def read_dataset(spark: SparkSession, folder: str, parts: list[str] | None = None) -> DataFrame:
@@ -56,8 +65,8 @@ def read_dataset(spark: SparkSession, folder: str, parts: list[str] | None = Non
     reader = spark.read.options(pathGlobFilter="*.parquet", mergeSchema=True)
     try:
         if parts is None:
-            return reader.parquet(_escaped(folder))
-        return reader.option("basePath", folder).parquet(*map(_escaped, parts))
+            return reader.parquet(escaped(folder))
+        return reader.option("basePath", folder).parquet(*map(escaped, parts))
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
             raise EmptyInputError(f"there are no Parquet files in {folder}") from error
@@ -123,7 +132,7 @@ class OwnFolder:
 
 def dataset_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """All datasets directly under ``parent``, by name. None is an error."""
-    folders = {base_name(path): path for path in matching_paths(spark, f"{parent}/[^._]*")}
+    folders = {base_name(path): path for path in matching_paths(spark, parent, "[^._]*")}
     if not folders:
         raise EmptyInputError(f"there are no datasets in {parent}")
     return folders
@@ -139,7 +148,7 @@ def part_files(dataset: DataFrame) -> DataFrame:
 
 def _without_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    return reader.schema("unread int").parquet(*map(_escaped, paths))
+    return reader.schema("unread int").parquet(*map(escaped, paths))
 
 
 def _relative(uri: str, root: str) -> str:
@@ -155,8 +164,3 @@ def _read_if_mergeable(
         if "CANNOT_MERGE" not in str(error):
             raise
         return None
-
-
-def _escaped(path: str) -> str:
-    """A path that Spark will not take for a pattern."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

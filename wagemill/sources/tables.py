@@ -20,6 +20,7 @@ from wagemill.schemas import BOOKKEEPING_COLUMNS, LONG, TEXT, schema
 from wagemill.session import small_table
 from wagemill.sources.files import (
     base_name,
+    escaped,
     file_names,
     finished_datasets,
     matching_paths,
@@ -76,7 +77,7 @@ class ParquetTable:
     def read_loads(self, pattern: str) -> DataFrame:
         """The rows in the files of the loads whose ids match a glob pattern."""
         loads = _loads(self.spark, self.folder, pattern)
-        return self.spark.read.schema(self.layout).parquet(*loads)
+        return self.spark.read.schema(self.layout).parquet(*map(escaped, loads))
 
     def refused_field(self) -> Column:
         return F.lit(None).cast(TEXT)
@@ -139,7 +140,7 @@ class TableFiles:
         return {base_name(load).partition("-")[2] for load in self._rewrites()}
 
     def _rewrites(self) -> list[str]:
-        lists = finished_datasets(self.spark, f"{self.folder}/load_id=_*/_replaces")
+        lists = finished_datasets(self.spark, self.folder, "load_id=_*/_replaces")
         return [path.removesuffix("/_replaces") for path in lists]
 
     def _state(self) -> tuple[set[str], set[str]]:
@@ -149,7 +150,8 @@ class TableFiles:
         present = set(file_names(self.spark, self.folder, parts))
         if not rewrites:
             return present, set()
-        latest = self.spark.read.schema(_REPLACED).parquet(f"{rewrites[-1]}/_replaces/*.parquet")
+        listed = f"{escaped(rewrites[-1])}/_replaces/*.parquet"
+        latest = self.spark.read.schema(_REPLACED).parquet(listed)
         return present, {row.file_name for row in latest.collect()}
 
 
@@ -159,7 +161,7 @@ def read_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
     Spark's own reader would include unfinished loads and replaced files, and overlook plain files
     beside loads.
     """
-    if not matching_paths(spark, f"{folder}/load_id=*"):
+    if not matching_paths(spark, folder, "load_id=*"):
         return read_dataset(spark, folder)
     return TableFiles(spark, folder).read()
 
@@ -187,7 +189,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows with their ``load_id``. Given ``partitions``, others are not even listed."""
-        folders = matching_paths(self.spark, f"{self.folder}/{self.partition_by}=*")
+        folders = matching_paths(self.spark, self.folder, f"{self.partition_by}=*")
         if partitions is not None:
             wanted = {f"{self.partition_by}={value}" for value in partitions}
             folders = [folder for folder in folders if base_name(folder) in wanted]
@@ -252,7 +254,7 @@ class KeyedTable:
 
     def _versions(self) -> list[_Version]:
         versions = []
-        for folder in finished_datasets(self.spark, f"{self.folder}/version=*/scope=*"):
+        for folder in finished_datasets(self.spark, self.folder, "version=*/scope=*"):
             number, scope = re.search(r"/version=(-?\d+)/scope=(\w+)$", folder).groups()
             versions.append(_Version(int(number), scope == "whole", folder))
         return sorted(versions)
@@ -285,7 +287,7 @@ def checked_load_id(load_id: str) -> str:
 
 def _loads(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The finished loads, but for rewrites."""
-    finished = finished_datasets(spark, f"{folder}/load_id={pattern}")
+    finished = finished_datasets(spark, folder, f"load_id={pattern}")
     return [load for load in finished if not base_name(load).startswith("load_id=_")]
 
 
@@ -295,7 +297,7 @@ def _plain_parts(spark: SparkSession, folder: str) -> list[str]:
     Other subfolders and files without an extension may hold rows too, so they are an error.
     """
     parts = []
-    for path in matching_paths(spark, f"{folder}/[^._]*"):
+    for path in matching_paths(spark, folder, "[^._]*"):
         name = base_name(path)
         if "=" not in name and "." not in name:
             raise JobError(f"cannot tell whether {path} belongs to the table")
@@ -322,4 +324,4 @@ def _read_partitions(
     if not folders:
         return small_table(spark, [], layout)
     reader = spark.read.schema(layout).option("basePath", root)
-    return reader.parquet(*folders).select(*layout.names)
+    return reader.parquet(*map(escaped, folders)).select(*layout.names)

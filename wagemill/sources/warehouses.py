@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wagemill.session import small_table
-from wagemill.sources.files import matching_paths
+from wagemill.sources.files import escaped, matching_paths
 from wagemill.sources.jdbc import Database
 
 WriteMode = Literal["overwrite", "append"]
@@ -37,11 +37,11 @@ class FolderWarehouse:
         rows.write.parquet(f"{self.folder}/{name}", mode=mode)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(escaped(f"{self.folder}/{name}"))
 
     def read_or_empty(self, name: str, layout: StructType) -> DataFrame:
         found = matching_paths(self.spark, f"{self.folder}/{name}")
-        return self.spark.read.schema(layout).parquet(*found)
+        return self.spark.read.schema(layout).parquet(*map(escaped, found))
 
 
 @dataclass(frozen=True)
