@@ -61,6 +61,13 @@ def test_each_shard_is_one_file_and_nothing_is_overwritten(spark, tmp_path):
         write_shards(corpus(spark, ROWS), str(folder))
 
 
+def test_writing_tasks_grow_with_the_shards(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    write_shards(corpus(spark, ROWS), str(tmp_path / "shards [1]"), 6000)
+    per_task = Counter(path.name.split("-")[1] for path in tmp_path.rglob("*.parquet"))
+    assert per_task.total() > 20 and max(per_task.values()) <= 5
+
+
 def test_query_lists_every_document(spark, tiny_dir):
     expected = Counter((row["doc_id"], len(row["text"].encode())) for row in read_rows(tiny_dir))
     assert bag(queries.sharded_documents(spark, tiny_dir), "doc_id", "n_bytes") == expected

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from wagemill.llm.storage import Workspace, store
 from wagemill.operators.columns import spare_name
 from wagemill.operators.lookup import Lookup
+from wagemill.sources.files import escaped
 
 MAX_SHARD_BYTES = 64 * 1024 * 1024
 
 _ADDRESS_BITS = 62
 _BITS_PER_PASS = 8
+# A wider shuffle strains Spark. This limits no result: beyond it, tasks write more shards each.
+_MOST_TASKS = 100_000
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
@@ -32,6 +35,29 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     several if they do not. A shard exactly at the limit is not split, a null text has no bytes, and
     no rows give no shards. Columns of these three names are replaced.
     """
+    return _assign(docs, max_bytes)[0]
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Write each shard as one Parquet file in ``folder/shard_id=N``, and return the written rows.
+
+    The folder must not exist yet. The number of writing tasks grows with the shards, so a task has
+    only a few of them even if the session's shuffle partitions were chosen for less data.
+    """
+    spark = docs.sparkSession
+    assigned, n_shards = _assign(docs, max_bytes)
+    tasks = max(min(n_shards, _MOST_TASKS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assigned.repartition(tasks, "shard_id").write.partitionBy("shard_id").parquet(folder)
+    return spark.read.schema(assigned.schema).parquet(escaped(folder))
+
+
+def shard_prefix(shard_id: Column | str) -> Column:
+    """The hash prefix of a shard, in binary digits. It is empty if there is one shard."""
+    return F.substring(F.bin(shard_id), 2, _ADDRESS_BITS)
+
+
+def _assign(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The rows of ``assign_shards``, and the number of shards."""
     if max_bytes < 1:
         raise ValueError("a shard needs room for a byte")
     address = spare_name(docs, "address")
@@ -48,7 +74,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
             rows = _scatter_piles(rows, address, piles)
             loads = work.store(_loads(rows, address), "loads")
         shards = _split_until_fit(loads, max_bytes, work)
-        index_depth = shards.agg(F.min(_depth(F.col("bucket")))).first()[0] or 0
+        shallowest = F.coalesce(F.min(_depth(F.col("bucket"))), F.lit(0))
+        n_shards, index_depth = shards.agg(F.count("*"), shallowest).first()
         slot = spare_name(rows, "slot")
         directory = Lookup.of(
             shards.groupBy(_ancestor(F.col("bucket"), F.lit(index_depth)).alias(slot)).agg(
@@ -58,27 +85,13 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
 
     indexed = rows.withColumn(slot, F.shiftright(address, _ADDRESS_BITS - index_depth))
     own = F.filter("shard_id", lambda shard: _ancestor(F.col(address), _depth(shard)) == shard)
-    return (
+    assigned = (
         directory.attach_to(indexed, [slot])
         .withColumn("shard_id", F.get(own, 0))
         .withColumn("shard_depth", _depth(F.col("shard_id")))
         .drop(address, slot)
     )
-
-
-def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write each shard as one Parquet file in ``folder/shard_id=N``, and return the written rows.
-
-    The folder must not exist yet.
-    """
-    assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
-    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
-
-
-def shard_prefix(shard_id: Column | str) -> Column:
-    """The hash prefix of a shard, in binary digits. It is empty if there is one shard."""
-    return F.substring(F.bin(shard_id), 2, _ADDRESS_BITS)
+    return assigned, n_shards
 
 
 def _split_until_fit(loads: DataFrame, max_bytes: int, work: Workspace) -> DataFrame:
