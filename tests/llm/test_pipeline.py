@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, ODD_ROWS, corpus, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, corpus, prose, read_rows
 from wagemill.llm.storage import store
 
 COLUMNS = "lang string, source string, n_chars long"
@@ -43,6 +43,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tokenizer):
     assert packed == {n: len(tokenizer.encode(text).ids) + 1 for n, text in expected.items()}
 
 
+def test_a_very_long_document_with_a_few_foreign_lines_keeps_its_language(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in read_rows(sample_dir)]
+    english = "\n".join(text for _, text, lang in rows if lang == "en")
+    foreign = "\n".join(text[:200] for _, text, lang in rows if lang != "en")
+    # A book made up for the test, of which under 3% is foreign.
+    book = "\n".join([english, english, foreign, english, english])
+    assert len(book) > 3_000_000 and len(foreign) < 0.03 * len(book)
+    docs = corpus(spark, [*rows, (-1, book, None), (-2, book, "en")], "lang string")
+    kept = corpus_pipeline.filter_by_language(spark, docs, "").where("doc_id < 0").collect()
+    assert {row.doc_id: row.text == book for row in kept} == {-1: True, -2: True}
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     rows = [(*row, "en" if place % 2 else None, None, None) for place, row in enumerate(ODD_ROWS)]
     foreign = dict.fromkeys([*CLASHING, "row"], F.lit("mine"))

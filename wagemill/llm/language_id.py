@@ -4,11 +4,14 @@ The blended-spectrum presence kernel of two texts is the number of n-grams, of a
 limit, that both contain, scaled so that a text has 1 with itself. The Nyström method expresses a
 text by its kernel with a few landmark texts, and one ridge regression per language tells that
 language from the rest.
+
+A long text has nearly every n-gram, which blurs its language, so texts are scored block by block.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.llm.batches import chunks, flat_bytes, map_chunks, struct_array
+from wagemill.llm.batches import bounds_of, chunks, flat_bytes, map_chunks, struct_array
 from wagemill.llm.documents import text_or_empty, with_fields
 from wagemill.llm.sampling import balanced_sample
 from wagemill.llm.storage import Workspace
@@ -27,6 +30,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _PREDICTION = "lang_pred string, score double"
 _ROWS_PER_PRODUCT = 32
+_BLOCK_CHARACTERS = 4096
 
 
 @dataclass(frozen=True)
@@ -74,12 +78,25 @@ class LanguageModel:
         scores = np.zeros(len(texts))
         has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER))
         if self.languages and has_letter.any():
-            outputs = self.spectrum.project(texts.filter(has_letter), self.weights)
+            outputs = self._outputs(texts.filter(has_letter))
             names[has_letter] = np.array(self.languages, object)[outputs.argmax(axis=1)]
             support = np.maximum(outputs, 1e-9)
             scores[has_letter] = (support.max(axis=1) / support.sum(axis=1)).round(6)
         return struct_array(lang_pred=pa.array(names, pa.string()), score=scores)
 
+    def _outputs(self, texts: pa.Array) -> np.ndarray:
+        """The mean regression outputs of each text's blocks, weighted by their length in letters.
+
+        Only letters count, so that a long table of numbers does not outvote the prose around it.
+        """
+        divided = [_blocks(text) for text in texts.to_pylist()]
+        blocks = [block for of_text in divided for block in of_text]
+        firsts = bounds_of([len(of_text) for of_text in divided])[:-1]
+        letters = np.maximum([[_letter_count(block)] for block in blocks], 1e-9)
+        parts = chunks([pa.array(blocks, pa.large_string())])
+        outputs = np.vstack([self.spectrum.project(part, self.weights) for part in parts])
+        return np.add.reduceat(outputs * letters, firsts) / np.add.reduceat(letters, firsts)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -138,6 +155,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score)).drop(name)
 
 
+def _blocks(text: str) -> list[str]:
+    """A non-empty text as consecutive blocks of about equal length that cover all of it."""
+    count = -(-len(text) // _BLOCK_CHARACTERS)
+    edges = (len(text) * number // count for number in range(count + 1))
+    return [text[start:end] for start, end in pairwise(edges)]
+
+
+def _letter_count(text: str) -> int:
+    return np.count_nonzero(np.strings.isalpha(np.frombuffer(text.encode("utf-32-le"), "<U1")))
+
+
 def _landmark_bits(examples: DataFrame, landmarks: int, spectrum: Spectrum) -> np.ndarray:
     """The presence bits of the first examples drawn. Their size does not depend on the texts'."""
 
