@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from tests.llm.corpus import ODD_ROWS, corpus, prose, words_in
 from tests.support import assert_same_rows, bag, defined_rows, physical_plan
 from wagemill.llm import queries
@@ -72,3 +74,33 @@ def test_copies_and_lines_that_are_rare_for_their_host_stay(spark):
     others = [(n, prose(60, n) + "\nshared" * (n <= 6), "site") for n in range(1, 60)]
     found = judged(spark, copies + others, max_line_percent=10)
     assert all(row.kept and not row.removed_lines for row in found.values())
+
+
+def test_licence_lines_leave_a_large_host_and_near_copies_keep_their_original(spark, as_if_large):
+    # The pages and their licence lines are made up for the test.
+    licences = ["All rights reserved.", "Released under the Example License, Version 2.0."]
+    clean = {n: prose(60, n) for n in range(6000)}
+    lines = [prose(12, seed) for seed in range(10_000, 10_008)]
+    clean[0] = "\n".join(lines)
+    for n in range(1, 30):
+        clean[n] = clean[0].replace(lines[n % 8], f"{lines[n % 8]} {prose(1, n)}")
+    clean |= {n: f"{prose(300, n)}\n{clean[40]}" for n in range(41, 47)}
+    clean |= {n: f"{clean[n]}\nThank you" for n in range(50, 70)}
+    clean |= {n: f"{clean[n]}\nOnly four have this" for n in range(70, 74)}
+    added = dict.fromkeys(range(100, 105), licences[0])
+    added |= dict.fromkeys([0, 1, *range(200, 225)], licences[1])
+    rows = [(n, f"{text}\n{added[n]}" if n in added else text, "site") for n, text in clean.items()]
+
+    found = judged(spark, rows + rows[:120])
+    without_quote = {n: prose(300, n) for n in range(41, 47)}
+    assert [n for n, text in (clean | without_quote).items() if found[n].text != text] == []
+    assert [found[n].n_removed_words for n in (0, 2, 40, 100)] == [7, 0, 0, 3]
+    assert all(row.kept for row in found.values())
+
+
+def test_query_matches_its_sql_on_one_large_host(spark, sample_dir, tmp_path):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").drop_columns("source")
+    on_one_host = docs.append_column("source", [["site"] * len(docs)])
+    pq.write_table(on_one_host, tmp_path / "documents.parquet")
+    verdicts = queries.quality_verdicts(spark, str(tmp_path))
+    assert_same_rows(verdicts, defined_rows(str(tmp_path), "document_quality"))

@@ -33,6 +33,13 @@ class QualityRules:
     they are more than ``max_line_percent`` of the host's documents with words. A document needs
     ``min_words`` words both before and after the removal, and may lose ``max_removed_percent`` of
     its words to it. At most ``max_repeat_percent`` of its words may lie in repeated phrases.
+
+    A notice, such as a licence, is boilerplate however large the host is. That is a line of at
+    least ``min_notice_words`` words, of whose documents more than ``max_line_documents`` and more
+    than half are independent: the frequent lines above aside, they have at most
+    ``max_shared_percent`` of their words in recurring lines, which near copies exceed. A document
+    keeps its notices if they come to ``min_words`` words and most of its words recur, since it is
+    then the original that the others quote.
     """
 
     max_line_documents: int = 4
@@ -40,6 +47,8 @@ class QualityRules:
     min_words: int = 50
     max_removed_percent: float = 50
     max_repeat_percent: float = 50
+    min_notice_words: int = 3
+    max_shared_percent: float = 25
 
 
 def apply_quality_rules(
@@ -125,22 +134,67 @@ def _boilerplate(docs: DataFrame, host: str, key: Column, rules: QualityRules) -
             .agg(documents.alias("documents"))
             .where(F.col("documents") > rules.max_line_documents)
         )
-        frequent = Lookup.of(
-            hosts.attach_to(recurring, ["host"], "inner")
-            .where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
-            .select("host", "line")
+        is_frequent = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+        rated = hosts.attach_to(recurring, ["host"], "inner").select(
+            "host", "line", is_frequent.alias("is_frequent")
+        )
+        uses = work.store(_recurring_uses(lines, Lookup.of(rated)), "uses")
+        marked = Lookup.of(_notices(uses, rules)).attach_to(uses, ["host", "line"], "left")
+        return store(_removals(marked, rules), "boilerplate")
+
+
+def _recurring_uses(lines: DataFrame, recurring: Lookup) -> DataFrame:
+    """Each use of a recurring line, with how much its document shares beside frequent lines."""
+    is_frequent, n_words = F.col("is_frequent"), F.col("n_words")
+    shared = F.sum(F.when(~is_frequent, n_words).otherwise(0))
+    body = F.sum(F.when(is_frequent, 0).otherwise(n_words))
+    use = F.when(is_frequent.isNotNull(), F.struct("number", "line", "n_words", "is_frequent"))
+    return (
+        recurring.attach_to(lines, ["host", "line"], "left")
+        .groupBy("host", "document")
+        .agg(
+            F.try_divide(100 * shared, body).alias("shared_percent"),
+            F.collect_set(use).alias("uses"),
         )
-        removed = (
-            frequent.attach_to(lines, ["host", "line"], "inner")
-            .select("document", "number", "n_words")
-            .distinct()
-            .groupBy("document")
-            .agg(
-                F.sort_array(F.collect_list("number")).alias("removed_lines"),
-                F.sum("n_words").alias("n_removed_words"),
-            )
+        .select("host", "document", "shared_percent", F.inline("uses"))
+    )
+
+
+def _notices(uses: DataFrame, rules: QualityRules) -> DataFrame:
+    """The lines of several words that recur in documents with little else in common."""
+    content = F.col("document.content")
+    is_independent = F.col("shared_percent") <= rules.max_shared_percent
+    independent = F.count_if("is_independent")
+    is_notice = (
+        (F.max("n_words") >= rules.min_notice_words)
+        & (independent > rules.max_line_documents)
+        & (2 * independent > F.count("*"))
+    )
+    return (
+        uses.where(~F.col("is_frequent"))
+        .groupBy("host", "line", content, is_independent.alias("is_independent"))
+        .agg(F.max("n_words").alias("n_words"))
+        .groupBy("host", "line")
+        .agg(is_notice.alias("is_notice"))
+        .where("is_notice")
+    )
+
+
+def _removals(uses: DataFrame, rules: QualityRules) -> DataFrame:
+    """What each document loses: its frequent lines and, unless it is their source, its notices."""
+    is_frequent, number, n_words = F.col("is_frequent"), F.col("number"), F.col("n_words")
+    notice_words = F.sum(F.when(is_frequent, 0).otherwise(n_words))
+    is_quoted = (notice_words >= rules.min_words) & (F.max("shared_percent") > 50)
+    numbers = F.when(is_quoted, F.collect_list(F.when(is_frequent, number)))
+    spared_words = F.when(is_quoted, notice_words).otherwise(0)
+    return (
+        uses.where(is_frequent | F.col("is_notice"))
+        .groupBy("document")
+        .agg(
+            F.sort_array(numbers.otherwise(F.collect_list(number))).alias("removed_lines"),
+            (F.sum(n_words) - spared_words).alias("n_removed_words"),
         )
-        return store(removed, "boilerplate")
+    )
 
 
 def _normalized(line: Column) -> Column:

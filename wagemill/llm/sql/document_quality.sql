@@ -18,12 +18,39 @@ counted AS (
         count(DISTINCT content) OVER (PARTITION BY source) AS in_source
     FROM lines
 ),
+rated AS (
+    SELECT *,
+        with_line > 4 AND 100 * with_line > in_source AS is_frequent,
+        with_line > 4 AND 100 * with_line <= in_source AS is_shared
+    FROM counted
+),
+shares AS (
+    SELECT *,
+        sum(if(is_shared, line_words, 0)) OVER (PARTITION BY doc_id, source, content) AS shared,
+        sum(if(is_frequent, 0, line_words)) OVER (PARTITION BY doc_id, source, content) AS body
+    FROM rated
+),
+notices AS (
+    SELECT source AS host, normal AS notice, true AS is_notice
+    FROM shares
+    WHERE is_shared
+    GROUP BY source, normal
+    HAVING max(line_words) >= 3
+        AND count(DISTINCT content) FILTER (100 * shared <= 25 * body)
+            > greatest(4, count(DISTINCT content) / 2)
+),
+judged AS (
+    SELECT *,
+        sum(if(is_notice, line_words, 0)) OVER (PARTITION BY doc_id, source, content) >= 50
+            AND 2 * shared > body AS is_quoted
+    FROM shares LEFT JOIN notices ON source IS NOT DISTINCT FROM host AND normal = notice
+),
 by_lines AS (
     SELECT doc_id,
         count(*) - count(DISTINCT line) AS n_dup_lines,
-        count(*) FILTER (with_line > 4 AND 100 * with_line > in_source) AS n_removed_lines,
-        sum(line_words) FILTER (with_line > 4 AND 100 * with_line > in_source) AS n_removed_words
-    FROM counted
+        count(*) FILTER (is_frequent OR is_notice AND NOT is_quoted) AS n_removed_lines,
+        sum(line_words) FILTER (is_frequent OR is_notice AND NOT is_quoted) AS n_removed_words
+    FROM judged
     GROUP BY doc_id
 ),
 phrases AS (
