@@ -40,6 +40,12 @@ def model(spark):
         ("you i d i o t.", "you idiot."),
         ("a l o s e r", "a loser"),
         ("s.t.u.p.i.d f-0-0-l", "stupid fool"),
+        ("so stu.pid", "so stupid"),
+        ("you id iot and cook", "you idiot and cook"),
+        ("you i  d  i  o  t", "you idiot"),
+        ("l. o. s. e. r and s - t - u - p - i - d", "loser and stupid"),
+        ("st up id, $tu..p1d", "stupid, stupid"),
+        ("y o u  f o o l", "you  fool"),
     ],
 )
 def test_disguises_are_undone(model, written, meant):
@@ -51,7 +57,12 @@ def test_plain_text_is_left_alone(model, text):
     assert model.deobfuscator.restore_text(text) == text
 
 
-@pytest.mark.parametrize("stretch", ["1d10t", "f00|!", "g o 0 d", "he111o", "a$$.x"])
+@pytest.mark.parametrize("text", [chatter(5, words=2000), "good-cook.  little_street - so... 15"])
+def test_whole_words_are_not_joined(model, text):
+    assert model.deobfuscator.restore_text(text) == text
+
+
+@pytest.mark.parametrize("stretch", ["1d10t", "f00|!", "g o 0 d", "he111o", "a$$.x", "1d. i  o t"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     decoder, costs = model.deobfuscator, {}
     for path in product(*deobfuscation._lattice(stretch)):
@@ -69,6 +80,11 @@ def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
     assert found == {0: 1, 1: 1, 2: 1, 3: 0, 4: 0}
 
 
+def test_split_insults_are_caught(spark, model):
+    docs = corpus(spark, enumerate(["you st.upid cook", "id iot", "l  o  s  e  r"]))
+    assert bag(score_toxicity(docs, model), "predicted") == {1: 3}
+
+
 def test_odd_rows(spark, model):
     scored = score_toxicity(corpus(spark, [*ODD_ROWS, (50, "a 1 " * 5000)]), model)
     rows = scored.withColumn("restored", model.deobfuscator.restore("text")).collect()

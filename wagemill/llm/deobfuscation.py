@@ -6,6 +6,7 @@ the path that is cheapest once a character trigram model of the corpus has added
 All costs are negative natural logarithms of probabilities.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,9 +40,15 @@ SPACERS = " .-_*"
 _LOOKALIKE_COST = 2.0
 _LITERAL_IN_WORD_COST = 9.0
 _SPACER_COST = 0.5
+# Joining longer fragments takes good evidence, the more so where a blank parts them.
+_SPLIT_COST = 4.0
+_BLANK_SPLIT_COST = 6.0
 _DOUBLED_COST = 4.0
 _STRETCHED_COST = 0.1
 
+_SPACER_RUN = re.compile(f"([{re.escape(SPACERS)}]+)")
+_SHORT_FRAGMENT = 3
+
 # The model's alphabet: the gap between words, a to z, and classes that all other letters share.
 _GAP, _SYMBOLS = 0, 64
 _TABLED_CHARACTERS = 0x10000
@@ -61,6 +68,9 @@ class Deobfuscator:
             likelihood = (seen + _BACKOFF_WEIGHT * likelihood) / (contexts + _BACKOFF_WEIGHT)
         self._costs = -np.log(likelihood).astype(np.float32).ravel()
         self._symbols = _symbol_table()
+        self._read_as = self._symbols.copy()
+        for lookalike, letters in LOOKALIKES.items():
+            self._read_as[ord(lookalike)] = self._symbols[ord(letters[0])]
         self._is_lookalike = _marks(LOOKALIKES)
         self._is_spacer = _marks(SPACERS)
         self._decoded: dict[str, str] = {}
@@ -109,7 +119,7 @@ class Deobfuscator:
         return "".join([*parts, text[done:]])
 
     def _suspicious_stretches(self, text: str) -> list[list[int]]:
-        """Words with a lookalike or an unlikely repeat, and rows of three or more lone letters."""
+        """Words with a lookalike, an unlikely repeat or a split, and rows of lone letters."""
         codes = _code_points(f"\n\n{text}\n\n")
         symbols = self._symbols.take(codes, mode="clip")
         is_letter, is_lookalike = symbols != _GAP, self._is_lookalike.take(codes, mode="clip")
@@ -122,23 +132,48 @@ class Deobfuscator:
         surprise = self._costs[_trigrams(symbols[repeats + [[-2], [-1], [0]]])[0]]
         repeats = repeats[(surprise > _DOUBLED_COST) | (codes[repeats - 2] == codes[repeats])]
 
-        lone = np.flatnonzero(in_word[1:-1] & ~in_word[:-2] & ~in_word[2:]) + 1
-        spacers = lone[:-1][lone[1:] - lone[:-1] == 2] + 1
-        spacers = spacers[self._is_spacer.take(codes[spacers], mode="clip")]
-        spacers = spacers[:-1][spacers[1:] - spacers[:-1] == 2]
-        in_word[spacers] = in_word[spacers + 2] = True
-        # Formulas such as "a + b" and rows of digits are no sign.
-        middles = spacers + 1
-        is_digit = (codes[middles] >= ord("0")) & (codes[middles] <= ord("9"))
-        beside_letter = is_letter[middles - 2] | is_letter[middles + 2]
-        middles = middles[is_letter[middles] | is_digit & beside_letter]
-
-        signs = np.concatenate([lookalikes, repeats, middles])
-        if not len(signs):
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        if not len(starts):
             return []
-        stretches = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2)
-        signed = np.unique(np.searchsorted(stretches[:, 0], signs, side="right") - 1)
-        return (stretches[signed] - 2).tolist()
+        is_other = ~(in_word | self._is_spacer.take(codes, mode="clip"))
+        is_spaced = ~np.logical_or.reduceat(is_other, starts)[:-1]
+        has_letter = np.logical_or.reduceat(is_letter, starts)
+
+        is_lone = ends - starts == 1
+        between_lone = is_spaced & is_lone[:-1] & is_lone[1:]
+        middles = np.flatnonzero(between_lone[:-1] & between_lone[1:]) + 1
+        # Gap i lies between words i and i + 1. A linked gap is part of a stretch.
+        is_linked = np.zeros_like(is_spaced)
+        is_linked[middles - 1] = is_linked[middles] = True
+        # Formulas such as "a + b" and rows of digits are no sign.
+        is_digit = (codes[starts[middles]] >= ord("0")) & (codes[starts[middles]] <= ord("9"))
+        beside_letter = has_letter[middles - 1] | has_letter[middles + 1]
+        middles = middles[has_letter[middles] | is_digit & beside_letter]
+
+        may_join = is_spaced & has_letter[:-1] & has_letter[1:] & (codes[ends[:-1] - 1] != ord("!"))
+        has_blank = np.logical_or.reduceat(codes == ord(" "), starts)[:-1]
+        split_costs = np.where(has_blank, _BLANK_SPLIT_COST, _SPLIT_COST)
+        is_split = may_join & (self._joining_gains(codes, ends[:-1], starts[1:]) > split_costs)
+        # A short fragment beside a split may be the middle of a word, as in "st up id".
+        is_short = (ends - starts)[1:-1] <= _SHORT_FRAGMENT
+        is_linked |= is_split
+        is_linked[1:] |= is_split[:-1] & is_short & may_join[1:]
+        is_linked[:-1] |= is_split[1:] & is_short & may_join[:-1]
+
+        marked = np.searchsorted(starts, np.concatenate([lookalikes, repeats]), side="right") - 1
+        signs = np.concatenate([marked, middles, np.flatnonzero(is_split)])
+        firsts = np.flatnonzero(np.append(True, ~is_linked))
+        lasts = np.flatnonzero(np.append(~is_linked, True))
+        signed = np.unique(np.searchsorted(firsts, signs, side="right") - 1)
+        return (np.column_stack([starts[firsts[signed]], ends[lasts[signed]]]) - 2).tolist()
+
+    def _joining_gains(self, codes: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How much cheaper the model finds the text without each gap from an end to a start."""
+        around = codes[np.stack([ends - 2, ends - 1, starts, starts + 1])]
+        joined = self._read_as.take(around, mode="clip")
+        apart = np.insert(joined, 2, _GAP, axis=0)
+        return self._costs[_trigrams(apart)].sum(0) - self._costs[_trigrams(joined)].sum(0)
 
     def _decode_once(self, stretch: str) -> str:
         if len(stretch) > _LONGEST_REMEMBERED:
@@ -156,7 +191,7 @@ class Deobfuscator:
         for readings in _lattice(stretch):
             extended = {}
             for written, channel_cost in readings:
-                symbol = written and symbol_of[min(ord(written), _TABLED_CHARACTERS - 1)]
+                symbol = written and symbol_of[min(ord(written[0]), _TABLED_CHARACTERS - 1)]
                 for state, (cost, trail) in paths.items():
                     cost += channel_cost
                     if written and (trigram := state * _SYMBOLS + symbol):
@@ -175,22 +210,37 @@ class Deobfuscator:
 
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """The readings of each character with their channel costs, and then the end of the word."""
-    exclaimed_from = len(stretch.rstrip("!"))
-    for place, seen in enumerate(stretch):
-        is_out_of_place = seen in LOOKALIKES and place < exclaimed_from
-        readings = [(seen, _LITERAL_IN_WORD_COST if is_out_of_place else 0.0)]
-        if is_out_of_place:
-            readings += [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES[seen]]
-        if seen in SPACERS:
-            readings.append(("", _SPACER_COST))
-        elif place > 0 and stretch[place - 1] == seen:
-            is_stretched = 3 * seen in stretch[max(0, place - 2) : place + 2]
-            readings.append(("", _STRETCHED_COST if is_stretched else _DOUBLED_COST))
-        yield readings
+    """The readings and channel costs of each character or run of spacers, then the word's end."""
+    parts = _SPACER_RUN.split(stretch)
+    for number, part in enumerate(parts):
+        if number % 2:
+            yield [(part, 0.0), ("", _joining_cost(parts, number))]
+            continue
+        exclaimed_from = len(part.rstrip("!") if number == len(parts) - 1 else part)
+        for place, seen in enumerate(part):
+            is_out_of_place = seen in LOOKALIKES and place < exclaimed_from
+            readings = [(seen, _LITERAL_IN_WORD_COST if is_out_of_place else 0.0)]
+            if is_out_of_place:
+                readings += [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES[seen]]
+            if place > 0 and part[place - 1] == seen:
+                is_stretched = 3 * seen in part[max(0, place - 2) : place + 2]
+                readings.append(("", _STRETCHED_COST if is_stretched else _DOUBLED_COST))
+            yield readings
     yield [(" ", 0.0)]
 
 
+def _joining_cost(parts: list[str], number: int) -> float:
+    """The cost of leaving out a run of spacers, where ``parts`` are fragments and runs in turn.
+
+    Among lone letters, a run that is wider than its neighbour is likely to part two words.
+    """
+    before, run, after = parts[number - 1 : number + 2]
+    narrowest = min(map(len, parts[max(1, number - 2) : number + 3 : 2]))
+    if len(before) == len(after) == 1 and len(run) == narrowest:
+        return _SPACER_COST
+    return _BLANK_SPLIT_COST if " " in run else _SPLIT_COST
+
+
 def _trigrams(symbols: np.ndarray) -> np.ndarray:
     """The number of each trigram along the first axis. No context reaches across a gap."""
     first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
