@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, request, salary, table, write_csv
 from wagemill.errors import EmptyInputError, JobError, RowCountError
 from wagemill.models.scoring import Scorer
-from wagemill.plans.backfill import backfill_snapshot, merge_csv
+from wagemill.operators.lookup import Lookup
+from wagemill.plans.backfill import backfill_snapshot, merge_csv, missing_records
 from wagemill.plans.daily import extract_and_load, run_day
 from wagemill.plans.incremental import RunningSummary, YearlySnapshot
 from wagemill.plans.predict import PredictionTables, predict_batch
@@ -179,6 +182,32 @@ def test_a_merge_counts_copies_and_a_second_one_inserts_nothing(spark, tmp_path)
     assert salary_table.read().count() == 6
 
 
+def records_paying(spark, count, pay):
+    """``count`` numbered records that differ only in ``pay``, an expression of ``record_id``."""
+    numbered = spark.range(count).toDF("record_id")
+    alike = numbered.crossJoin(table(spark, [salary()], SALARY_SNAPSHOT))
+    return alike.withColumn("salary_in_usd", F.expr(pay))
+
+
+def test_what_a_merge_broadcasts_is_bounded_however_large_the_export(spark):
+    candidates = records_paying(spark, 2_200_000, "record_id")
+    stored = records_paying(spark, 10, "record_id")
+    with patch.object(Lookup, "attach_to", autospec=True, side_effect=Lookup.attach_to) as attach:
+        missing_records(candidates, stored)
+    offered = attach.call_args.args[0]
+    assert offered.table.count() <= 2**19
+    assert offered.fits_in_memory
+
+
+@pytest.mark.parametrize("blocks", [1, 16, 2**19])
+def test_a_merge_is_exact_however_full_its_filter(spark, monkeypatch, blocks):
+    monkeypatch.setattr("wagemill.plans.backfill._FILTER_BLOCKS", blocks)
+    candidates = records_paying(spark, 2000, "record_id % 1000")
+    stored = records_paying(spark, 2000, "record_id * 2")
+    missing = [number for number in range(2000) if number % 2 or number >= 1000]
+    assert bag(missing_records(candidates, stored), "record_id") == Counter(missing)
+
+
 def test_a_merge_refuses_to_alter_a_ratio_for_an_integer_table(spark, tmp_path):
     salary_table = ParquetTable(spark, str(tmp_path / "salaries"), SALARY)
     export = write_csv(tmp_path / "a.csv", [salary(), salary(remote_ratio=33.5)])

@@ -87,6 +87,27 @@ def test_a_large_lookup_joins_like_any_other_and_splits_the_hot_key(spark, as_if
     assert len(bag(tasks, "task")) > 2
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_large_lookup_is_shuffled_although_spark_takes_it_for_small(spark, configure, how):
+    configure(BROADCAST_SETTING, "1000")
+    rows, figures = spark.range(300), spark.range(200).selectExpr("id", "id * 2 AS figure")
+    joined = Lookup.of(figures).attach_to(rows, ["id"], how)
+    assert bag(joined) == bag(rows.join(figures, "id", how))
+    assert "SortMergeJoin" in physical_plan(joined).partition("Initial Plan")[0]
+
+
+def test_a_large_lookup_is_not_broadcast_to_a_stream(spark, configure, tmp_path):
+    configure(BROADCAST_SETTING, "1000")
+    rows, figures = spark.range(300), spark.range(200).selectExpr("id", "id * 2 AS figure")
+    rows.write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+    writer = Lookup.of(figures).attach_to(arriving, ["id"]).writeStream.trigger(availableNow=True)
+    stream = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress")
+    stream.awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(rows.join(figures, "id", "left"))
+    assert "SortMergeJoin" in stream._jsq.explainInternal(False)
+
+
 def test_conform_matches_by_name_and_sets_misfits_aside(spark):
     layout = schema(**{"RATIO": DOUBLE, "a.note": TEXT, "Title": TEXT})
     rows = small_table(spark, [(2.5, "x", "kept"), (None, "y", ""), (5e9, "z", "huge")], layout)

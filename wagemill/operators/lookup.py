@@ -81,7 +81,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     spread = salted(rows, F.spark_partition_id() % pieces)
     copied = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*keys, salt], how).drop(salt)
+    return _shuffled_join(spread, copied, [*keys, salt], how).drop(salt)
 
 
 def _evenly_salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -89,7 +89,16 @@ def _evenly_salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how:
     salt = spare_name(rows, "_salt")
     spread = rows.withColumn(salt, F.pmod(F.hash("*"), F.lit(_STREAM_SALTS)))
     copied = table.withColumn(salt, F.explode(F.lit(list(range(_STREAM_SALTS)))))
-    return spread.join(copied, [*keys, salt], how).drop(salt)
+    return _shuffled_join(spread, copied, [*keys, salt], how).drop(salt)
+
+
+def _shuffled_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join that never broadcasts.
+
+    Spark guesses the size of a computed table from the compressed files behind it. That can be
+    far too low, so without the hint it would send a table that was measured as large to every task.
+    """
+    return rows.join(table.hint("merge"), keys, how)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

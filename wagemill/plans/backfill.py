@@ -1,6 +1,8 @@
 """Loading CSV exports directly, without the topic: a fresh snapshot, or only what is missing."""
 
+import operator
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ from wagemill.sources.files import write_dataset
 from wagemill.sources.salary_csv import read_salary_csv
 from wagemill.sources.tables import AppendTable
 
+# A power of two. The full filter measures 56 MiB, which is within the default broadcast budget.
+_FILTER_BLOCKS = 2**19
+_MASKS_PER_BLOCK = 6
+
 
 def clean_csv_records(records: DataFrame) -> DataFrame:
     """The text records that have all fields and real numbers, in the snapshot's types."""
@@ -41,12 +47,9 @@ def missing_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     Each record starts at a balance of ``-s`` and every candidate adds one; those that take the
     balance above zero are returned.
     """
-    # Matching on a hash first keeps stored rows that equal no candidate out of the sort.
-    fingerprint = F.xxhash64(*SALARY_FIELDS).alias("fingerprint")
-    offered = Lookup.of(candidates.select(fingerprint).distinct())
-    comparable = cast_to(complete_salaries(stored), SALARY_SNAPSHOT).select("*", fingerprint)
+    comparable = cast_to(complete_salaries(stored), SALARY_SNAPSHOT)
     held = materialize(
-        offered.attach_to(comparable, ["fingerprint"], "inner")
+        _possibly_offered(comparable, candidates)
         .groupBy(*SALARY_FIELDS)
         .agg(F.lit(None).cast(LONG).alias("record_id"), (-F.count("*")).alias("change"))
     )
@@ -58,6 +61,26 @@ def missing_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_offered(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every stored row that equals a candidate, and some others. The rest is never shuffled.
+
+    A list of the candidates' hashes would grow with the export, so they are folded into a Bloom
+    filter of bounded size: a hash picks a block and sets one bit in each of its 64-bit masks.
+    A larger export only lets more rows through to the comparison of all fields.
+    """
+    hashed = {"fingerprint": F.xxhash64(*SALARY_FIELDS)}
+    block = F.col("fingerprint").bitwiseAND(_FILTER_BLOCKS - 1).alias("block")
+    bits = {
+        f"mask_{place}": F.expr(f"shiftleft(1L, int((fingerprint >> {58 - 6 * place}) & 63))")
+        for place in range(_MASKS_PER_BLOCK)
+    }
+    masks = [F.bit_or(bit).alias(mask) for mask, bit in bits.items()]
+    offered = Lookup.of(candidates.withColumns(hashed).groupBy(block).agg(*masks))
+    marked = offered.attach_to(stored.withColumns(hashed).select("*", block), ["block"], "inner")
+    are_set = [F.col(mask).bitwiseAND(bit) != 0 for mask, bit in bits.items()]
+    return marked.where(reduce(operator.and_, are_set)).select(*stored.columns)
+
+
 def merge_csv(
     spark: SparkSession, csv_location: str, salary_table: AppendTable, multi_line: bool = True
 ) -> DataFrame:
