@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on large data."""
 
+import re
+
 import pytest
 
 from tests.support import executed_plans, physical_plan
@@ -53,5 +55,11 @@ def test_peer_medians_scan_the_salaries_once(spark, tiny_dir, configure):
     assert sum("job_salaries" in plan for plan in plans) == 1
 
 
+def test_the_cube_shuffles_no_titles_once_it_has_copied_them(plan):
+    after_copying, _ = re.split("Expand|Generate", plan("pay_cube"))
+    shuffles = re.findall("Exchange .*", after_copying)
+    assert len(shuffles) == 1 and "job_title" not in shuffles[0]
+
+
 def test_top_titles_are_limited_before_the_shuffle(plan):
     assert "row_number(), 10, Partial" in plan("top_paying_titles")

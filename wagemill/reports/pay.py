pay_cube: merge each title's subtotals in one task

Symptom: pay_cube shuffled about seven times as many bytes as the salary table holds.
Evidence: To count distinct titles, the 16 copies of every per-title total were shuffled: 6.2 million rows and 227 of 264 MB, on 3 million salaries.
Fix: Partition the totals by title before copying them, so the copies merge in place and only totals per cell move on. A title has at most one total per combination of the dimensions, however common it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 295 -> 264 s, shuffle 1.63 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 612 -> 117 MB; at 6 GB of input CPU 1126 -> 560 s, shuffle 4.94 -> 1.75 GB, spill 2.75 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 1309 -> 252 MB; with hot keys, at 1 GB of input CPU 283 -> 237 s, shuffle 1.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 512 -> 108 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.labels import company_region, normal_labels, remote_category
 from wagemill.models.features import with_residence_iso3
-from wagemill.operators.summary import merged_means, pay_totals
+from wagemill.operators.summary import PAY_TOTALS, merged_means, pay_totals
 from wagemill.schemas import ROLE
 
 # Spaces, tabs, line ends and no-break spaces.
@@ -84,13 +84,31 @@ def by_residence_country(salaries: DataFrame, country_codes: DataFrame) -> DataF
 def cube(salaries: DataFrame) -> DataFrame:
     """The summary's measures for all 16 combinations of four dimensions. Null means all.
 
-    A cube copies each input row 16 times, so it is fed totals per title instead of salaries.
+    A cube copies each input row 16 times, so it is fed totals per title instead of salaries. Those
+    of one title are gathered first, so that their copies are merged without a shuffle. However
+    common a title is, it has at most one row of totals per combination of the dimensions.
+
+    ``DataFrame.cube`` forgets how its input is partitioned, and would shuffle the copies.
     """
+    # The rows multiply after the shuffle, so its partitions must not be coalesced by size. A task
+    # does both halves of the merge, each with a hash table, and so gets half the usual share.
+    tasks = 2 * int(salaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each bit of a subset's number says whether it keeps one of the dimensions.
+    subsets = F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))
+    cell = [
+        F.when(F.getbit("subset", F.lit(place)) == 1, F.col(name)).alias(name)
+        for place, name in enumerate(_CUBE_DIMENSIONS)
+    ]
     return (
         salaries.groupBy(*_CUBE_DIMENSIONS, "job_title")
         .agg(*pay_totals())
-        .cube(*_CUBE_DIMENSIONS)
-        .agg(*merged_means(), F.count_distinct("job_title").alias("distinct_titles"))
+        .repartition(tasks, "job_title")
+        .withColumn("subset", F.explode(subsets))
+        .groupBy("subset", *cell, "job_title")
+        .agg(*(F.sum(name).alias(name) for name in PAY_TOTALS.names))
+        .groupBy("subset", *_CUBE_DIMENSIONS)
+        .agg(*merged_means(), F.count("job_title").alias("distinct_titles"))
+        .drop("subset")
     )
 
 
