@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from wagemill.operators.cleaning import name_by_position
 from wagemill.operators.conform import conform
 from wagemill.operators.lookup import BROADCAST_SETTING, Lookup
 from wagemill.operators.ordering import SLICE_SETTING, with_running_total
-from wagemill.operators.percentiles import exact_percentiles
+from wagemill.operators.percentiles import exact_percentiles, percentile, summarize_histogram
 from wagemill.operators.summary import summarize_pay
 from wagemill.plans.snapshots import clean_salaries
 from wagemill.schemas import DOUBLE, INT, LONG, SALARY, SALARY_FIELDS, TEXT, schema
@@ -70,6 +71,18 @@ def test_percentiles_are_those_of_numpy(spark, as_if_large):
         assert values == pytest.approx(expected, rel=1e-14)
 
 
+def test_a_value_whose_count_is_split_over_many_rows_is_ranked_by_many_tasks(spark, as_if_large):
+    values = [5] * 1800 + list(range(200))
+    rows = [("hot", value, part, 1 + part % 3) for part, value in enumerate(values)]
+    histogram = small_table(spark, rows, schema(key=TEXT, value=LONG, part=LONG, count=LONG))
+    fractions = [0.001, 0.5, 0.95]
+    measures = [percentile("value", fraction) for fraction in fractions]
+    found = summarize_histogram(histogram, ["key"], "value", *measures, split_by=["part"])
+    expected = np.quantile(np.repeat(values, [count for *_, count in rows]), fractions)
+    assert list(found.first()[1:]) == pytest.approx(expected, rel=1e-14)
+    assert re.search(r"hashpartitioning\(key#\d+, _slice#\d+, 16\)", physical_plan(found))
+
+
 def test_a_lookup_is_broadcast_only_within_its_budget(spark, configure):
     configure(BROADCAST_SETTING, "1000")
     for text, fits in [("short", True), ("long" * 300, False)]:

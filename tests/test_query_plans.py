@@ -55,6 +55,12 @@ def test_peer_medians_scan_the_salaries_once(spark, tiny_dir, configure):
     assert sum("job_salaries" in plan for plan in plans) == 1
 
 
+def test_peer_medians_count_the_salaries_of_a_title_in_one_shuffle(spark, tiny_dir):
+    plans = executed_plans(spark, lambda: QUERIES["request_benchmarks"](spark, tiny_dir).count())
+    by_title_and_pay = re.compile(r"hashpartitioning\(.*job_title.*salary_in_usd")
+    assert sum(bool(by_title_and_pay.search(plan)) for plan in plans) == 1
+
+
 def test_the_cube_shuffles_no_titles_once_it_has_copied_them(plan):
     after_copying, _ = re.split("Expand|Generate", plan("pay_cube"))
     shuffles = re.findall("Exchange .*", after_copying)

@@ -1,12 +1,20 @@
 """Reports on small tables with null keys, repeats and empty text, against plain definitions."""
 
 import random
+from collections import Counter
+from itertools import product
+from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, salary, table
+from tests.support import assert_same_rows, bag, request, salary, table
+from wagemill.operators.ordering import SLICE_SETTING
 from wagemill.reports.pay import cube
-from wagemill.schemas import SALARY
+from wagemill.reports.predictions import peer_medians
+from wagemill.schemas import REQUEST, SALARY
+
+PEER_FIELDS = ("experience_level", "job_title", "company_location")
 
 
 def test_the_cube_is_that_of_spark_even_with_null_keys_and_repeats(spark):
@@ -37,3 +45,45 @@ def test_the_cube_is_that_of_spark_even_with_null_keys_and_repeats(spark):
 
 def test_the_cube_of_no_salaries_has_no_grand_total(spark):
     assert cube(table(spark, [], SALARY)).collect() == []
+
+
+def closest_peers(asked, records):
+    for basis, shared in [("location", 3), ("title", 2), ("level", 1), ("all", 0)]:
+        pay = [
+            record["salary_in_usd"]
+            for record in records
+            if all(record[name] == asked[name] is not None for name in PEER_FIELDS[:shared])
+        ]
+        if len(pay) >= 10 or basis == "all":
+            return basis, len(pay), median(pay)
+
+
+@pytest.mark.parametrize("slice_rows", ["3", "1000000"])
+def test_peer_medians_with_null_keys_repeats_and_equal_pay_elsewhere(spark, configure, slice_rows):
+    configure(SLICE_SETTING, slice_rows)
+    chance = random.Random(4)
+    levels, titles, places = ["SENIOR", "", None], ["Common", "Rare", "", None], ["US", "", None]
+    records = [
+        salary(
+            experience_level=chance.choice(levels),
+            job_title=chance.choices(titles, [20, 1, 10, 10])[0],
+            company_location=chance.choice(places),
+            salary_in_usd=chance.choice([-1, 50, 50, 51, chance.randrange(100)]),
+        )
+        for _ in range(300)
+    ]
+    records += records[:100]
+    questions = [
+        dict(zip(PEER_FIELDS, values, strict=True))
+        for values in product([*levels, "INTERN"], titles, [*places, "DE"])
+    ]
+    numbered = 2 * list(enumerate(questions))
+    requests = table(spark, [request(number, **asked) for number, asked in numbered], REQUEST)
+    expected = Counter((number, *closest_peers(asked, records)) for number, asked in numbered)
+    assert {basis for _, basis, *_ in expected} == {"location", "title", "level", "all"}
+    assert bag(peer_medians(requests, table(spark, records, SALARY))) == expected
+
+
+def test_without_salaries_a_request_has_no_peers(spark):
+    found = peer_medians(table(spark, [request(1)], REQUEST), table(spark, [], SALARY))
+    assert bag(found) == {(1, "all", 0, None): 1}

request_benchmarks: rank the pay histogram without regrouping it

Symptom: request_benchmarks shuffled more than five times as many bytes as it read.
Evidence: Each of the four peer groups aggregated the whole histogram again before ranking it. On 3 million salaries that cost 57 MB by location, where no row was merged, and 49 MB by title, of 298 MB in all.
Fix: Rank locations and titles straight from the histogram, the titles in twice as many tasks to keep their sort small. Only levels roll it up, and the overall median starts from their result.
Effect: at 1 GB of input CPU 746 -> 689 s, shuffle 2.24 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2508 -> 2276 s, shuffle 11.32 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 736 -> 720 s, shuffle 2.12 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,7 +15,11 @@ _MOST_CUTS = 100_000
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the ``running_total`` of ``weight`` up to each row, and its ``group_total``.
 
@@ -25,20 +29,26 @@ def with_running_total(
 
     The ``order`` columns ascend with nulls first and must tell the rows of a group apart. Null
     keys form groups like any other value. ``rows`` is read up to three times, so materialize it
-    if it is costly to compute or may change meanwhile.
+    if it is costly to compute or may change meanwhile. ``tasks`` says how many tasks sort the rows;
+    by default Spark decides.
     """
+
+    def spread(table: DataFrame, *by: str) -> DataFrame:
+        return table if tasks is None else table.repartition(tasks, *by)
+
     cuts, most_cuts = materialize_and_measure(
         _cut_points(rows, keys, order), F.max(F.size("_cuts"))
     )
     if most_cuts is None:
         so_far, total = _window_sums(keys, order, weight)
-        return rows.withColumns({"running_total": so_far, "group_total": total})
+        return spread(rows, *keys).withColumns({"running_total": so_far, "group_total": total})
 
     sliced = _with_slice(rows, keys, order, cuts, most_cuts)
     shifts = _slice_shifts(sliced.where(F.col("_group").isNotNull()), keys, weight)
     so_far, total = _window_sums([*keys, "_slice"], order, weight)
     is_same_piece = F.struct(*keys, "_slice") == F.col("_piece")
-    return sliced.join(F.broadcast(shifts), is_same_piece, "left").select(
+    shifted = sliced.join(F.broadcast(shifts), is_same_piece, "left")
+    return spread(shifted, *keys, "_slice").select(
         *rows.columns,
         (so_far + F.coalesce("_earlier", F.lit(0))).alias("running_total"),
         F.coalesce("_total", total).alias("group_total"),

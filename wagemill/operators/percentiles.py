@@ -30,13 +30,24 @@ def percentile(value: str, fraction: float) -> Column:
 
 
 def summarize_histogram(
-    histogram: DataFrame, keys: Sequence[str], value: str, *measures: Column
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *measures: Column,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate a table that has a ``count`` for each group and distinct non-null ``value``.
 
     ``measures`` are ``percentile`` columns and any ordinary aggregates of the table.
+
+    A value's count may be split over rows that differ in the ``split_by`` columns. They are ranked
+    as they are, which saves the shuffle that would add them up. That leaves more and wider rows to
+    sort, so twice the usual number of tasks share them.
     """
-    return with_running_total(histogram, keys, [value], "count").groupBy(*keys).agg(*measures)
+    usual_tasks = int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 2 * usual_tasks if split_by else None
+    ranked = with_running_total(histogram, keys, [value, *split_by], "count", tasks)
+    return ranked.groupBy(*keys).agg(*measures)
 
 
 def exact_percentiles(

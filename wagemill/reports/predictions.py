@@ -86,12 +86,15 @@ def peer_medians(requests: DataFrame, salaries: DataFrame, least_peers: int = 10
 
     ``basis`` names that group: ``location``, ``title``, ``level`` or, failing those, ``all``.
     """
-    # The wider groups are rolled up from the closest, so the salaries are scanned once.
+    # The wider groups are derived from the closest, so the salaries are scanned once. Titles use
+    # its histogram as it is: a roll-up would shuffle most rows once more before they are ranked.
     peers = salaries.withColumns(normal_labels())
     histogram = materialize(peers.groupBy(*_PEER_GROUPS["location"], "salary_in_usd").count())
-    steps = [partial(_group_medians, histogram, basis, least_peers) for basis in _PEER_GROUPS]
+    by_level = materialize(_rolled_up(histogram, _PEER_GROUPS["level"]))
+    sources = {"location": histogram, "title": histogram, "level": by_level}
+    steps = [partial(_group_medians, sources[basis], basis, least_peers) for basis in _PEER_GROUPS]
     *lookups, (all_peers, overall_median) = run_together(
-        salaries.sparkSession, *steps, partial(_overall_median, histogram)
+        salaries.sparkSession, *steps, partial(_overall_median, by_level)
     )
 
     matched = well_formed_requests(requests).withColumns(normal_labels())
@@ -118,15 +121,21 @@ def _group_medians(histogram: DataFrame, basis: str, least_peers: int) -> Lookup
 
 
 def _overall_median(histogram: DataFrame) -> tuple[int, float | None]:
-    overall = _medians(histogram.withColumn("everyone", F.lit(True)), ["everyone"]).first()
+    everyone = _rolled_up(histogram, []).withColumn("everyone", F.lit(True))
+    overall = _medians(everyone, ["everyone"]).first()
     return (overall.peers, overall.median) if overall else (0, None)
 
 
+def _rolled_up(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return histogram.groupBy(*keys, "salary_in_usd").agg(F.sum("count").alias("count"))
+
+
 def _medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize_histogram(
-        histogram.groupBy(*keys, "salary_in_usd").agg(F.sum("count").alias("count")),
+        histogram,
         keys,
         "salary_in_usd",
         F.sum("count").alias("peers"),
         percentile("salary_in_usd", 0.5).alias("median"),
+        split_by=histogram.drop(*keys, "salary_in_usd", "count").columns,
     )
