@@ -1,13 +1,14 @@
 """The batch jobs: failures, retries and what they leave behind."""
 
 import math
+import re
 from collections import Counter
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, request, salary, table, write_csv
+from tests.support import bag, executed_plans, request, salary, table, write_csv
 from wagemill.errors import EmptyInputError, JobError, RowCountError
 from wagemill.models.scoring import Scorer
 from wagemill.operators.lookup import Lookup
@@ -86,6 +87,31 @@ def test_a_refresh_replaces_the_tables_and_quarantines_misfits(spark, log, tmp_p
     assert bag(warehouse.read("salary_data_quarantine"), "bad_field") == {"work_year": 1}
 
 
+def test_a_refresh_reads_each_snapshot_and_each_staged_copy_once(spark, log, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    written = write_snapshots(table(spark, [salary()], SALARY), log, f"{tmp_path}/snapshots")
+    folders = [f"{tmp_path}/snapshots", f"{tmp_path}/stage"]
+    warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse")
+    plans = executed_plans(spark, lambda: refresh_warehouse(spark, *folders, warehouse))
+    scans = Counter(re.findall(r"Location: \w+ \[file:(.*)\]", "\n".join(plans)))
+    assert [scans[f"{folder}/{name}"] for folder in folders for name in written] == [1] * 6
+
+
+def test_a_refresh_keeps_repeats_takes_an_empty_snapshot_and_clears_misfits(spark, log, tmp_path):
+    work, warehouse = str(tmp_path), FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    extract_and_load(table(spark, [salary(work_year=2**31)] * 2, SALARY), log, work, warehouse)
+    assert bag(warehouse.read("salary_data_quarantine"), "bad_field") == {"work_year": 2}
+    records = [salary(), salary(), salary(job_title=""), salary(job_title=None)]
+    unanswered = table(spark, [salary(predicted_salary=None)], PREDICTION_LOG)
+    report = extract_and_load(table(spark, records, SALARY), unanswered, work, warehouse)
+    assert set(bag(report)) == {
+        ("salary_data", 4, 3, 3, 11, 0, 3e5),
+        ("prediction_data", 1, 0, 0, 7, 0, 0.0),
+        ("transformed_salary_data", 4, 2, 2, 7, 2, 2e5),
+    }
+    assert warehouse.read("salary_data_quarantine").isEmpty()
+
+
 def test_a_staged_export_is_appended_and_no_row_is_lost(spark, awkward_dir, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path))
     export = f"{awkward_dir}/staged_salaries.parquet"

@@ -29,9 +29,28 @@ def conform(
     ``(bad_field, record)``: the first such column, and the whole source row as JSON. Any ``labels``
     come before these two. With ``finite_only``, NaN and infinity fit no column.
     """
+    values, bad_field = _conversions(rows.schema, target, finite_only)
+    return Split(
+        accepted=rows.where(bad_field.isNull()).select(*aliased(values)),
+        rejected=rows.where(bad_field.isNotNull()).select(
+            *labels, bad_field.alias("bad_field"), F.to_json(F.struct("*")).alias("record")
+        ),
+    )
+
+
+def first_misfit(layout: StructType, target: StructType) -> Column:
+    """For rows of this layout, the ``bad_field`` for which ``conform`` rejects them, or null."""
+    _, bad_field = _conversions(layout, target, finite_only=False)
+    return bad_field
+
+
+def _conversions(
+    layout: StructType, target: StructType, finite_only: bool
+) -> tuple[dict[str, Column], Column]:
+    """The value for each column of ``target``, and the name of the first that does not fit."""
     values, misfits = {}, {}
     for field in target:
-        source = _find_column(rows.schema, field.name)
+        source = _find_column(layout, field.name)
         if source is None:
             values[field.name] = F.lit(None).cast(field.dataType)
             continue
@@ -42,14 +61,7 @@ def conform(
             values[field.name] = finite(values[field.name])
         if must_be_finite or source.dataType != field.dataType:
             misfits[field.name] = given.isNotNull() & values[field.name].isNull()
-
-    bad_field = first_that_applies(misfits)
-    return Split(
-        accepted=rows.where(bad_field.isNull()).select(*aliased(values)),
-        rejected=rows.where(bad_field.isNotNull()).select(
-            *labels, bad_field.alias("bad_field"), F.to_json(F.struct("*")).alias("record")
-        ),
-    )
+    return values, first_that_applies(misfits)
 
 
 def _find_column(layout: StructType, name: str) -> StructField | None:

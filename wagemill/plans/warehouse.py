@@ -7,12 +7,12 @@ from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill.errors import JobError, RowCountError
-from wagemill.operators.conform import Split, conform
+from wagemill.operators.conform import Split, conform, first_misfit
 from wagemill.operators.summary import dollar_total
 from wagemill.plans import snapshots
 from wagemill.schemas import (
@@ -216,15 +216,23 @@ def _stack(splits: list[Split]) -> Split:
 def _refresh_table(
     table: Table, snapshot: DataFrame, stage_folder: str, warehouse: Warehouse
 ) -> TableLoad:
-    staged = write_dataset(snapshot, f"{stage_folder}/{table.snapshot}")
-    store(conform(staged, table.layout), warehouse, table.name, "overwrite")
+    # Staging reads every row of the snapshot's files, so neither count needs a scan of its own.
+    read = Observation()
+    misfits = F.count(first_misfit(snapshot.schema, table.layout))
+    counted = snapshot.observe(read, F.count("*").alias("rows"), misfits.alias("misfits"))
+    staged = write_dataset(counted, f"{stage_folder}/{table.snapshot}")
+    snapshot_rows = read.get["rows"]
+
+    split = conform(staged, table.layout)
+    if not read.get["misfits"]:
+        split = split._replace(rejected=split.rejected.limit(0))
+    store(split, warehouse, table.name, "overwrite")
 
     loaded = warehouse.read(table.name)
     null_cells = sum(F.count_if(F.col(name).isNull()) for name in loaded.columns)
     usd_total = dollar_total(snapshots.DOLLAR_COLUMNS[table.snapshot])
-    snapshot_rows, quarantined_rows, (table_rows, *contents) = run_together(
+    quarantined_rows, (table_rows, *contents) = run_together(
         snapshot.sparkSession,
-        snapshot.count,
         warehouse.read(quarantine_of(table.name)).count,
         loaded.agg(F.count("*"), null_cells, usd_total).first,
     )
